@@ -11,17 +11,19 @@ Each step exactly minimises ``sum (r - u t)^2 + reg (sum u^2 + sum t^2)``
 over one side, so the objective never rises.  This differs from MLlib's
 ``ALS``, which scales the regulariser by each row's number of ratings.
 
-Execution plan.  R is hash-partitioned by vehicle and sorted once, then
-checkpointed, so both steps reuse that layout:
+Execution plan.  R is written once as a table bucketed and sorted by
+vehicle, and every new U is written the same way, so both steps reuse
+that layout:
 
 * vehicle step: R joins T (broadcast when its measured size allows) and
-  aggregates by vehicle on R's own partitioning, with no shuffle of R;
-* destination step: R joins U on vehicle, both partitioned alike, and
-  aggregates by destination with a partial aggregate, so only one partial
-  row per destination and task is shuffled.
-
-U and T are checkpointed after every step, which cuts the lineage of the
-loop and keeps each step's plan small.
+  aggregates by vehicle on R's buckets, with no shuffle at all;
+* destination step: R joins U bucket by bucket on vehicle, with no
+  shuffle of either side, and aggregates by destination with a partial
+  aggregate, so only one partial row per destination and task crosses
+  the network.
+
+Writing U and checkpointing T after every step cuts the lineage of the
+loop, keeps each step's plan small and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from pyspark.sql import functions as F
 from stopwise.functions import starting_factor
 from stopwise.operators.joins import fits_broadcast, join_checked
 from stopwise.sources.sinks import Model
-from stopwise.sources.storage import ensure_spark_checkpoint_dir
+from stopwise.sources.storage import ensure_spark_checkpoint_dir, new_run_dir
+from stopwise.sources.tables import write_bucketed
 
 REG = 3.14
 ITERATIONS = 9
@@ -108,13 +111,16 @@ def vehicle_step(
     return _solve(als_sums(joined, "vehicle_id"), "vehicle_id", reg)
 
 
-def objective(visits: DataFrame, u: DataFrame, t: DataFrame, reg: float = REG) -> DataFrame:
+def objective(
+    visits: DataFrame, u: DataFrame, t: DataFrame, reg: float = REG, broadcast_t: bool | None = None
+) -> DataFrame:
     """One row ``objective``: sum over cells of (r - u t)^2 + reg (sum u^2 + sum t^2)."""
-    cells = join_checked(
-        visits.join(u.withColumnRenamed("factor", "u"), "vehicle_id"),
-        t.withColumnRenamed("factor", "t"),
-        "destination",
-    )
+    with_u = visits.join(u.withColumnRenamed("factor", "u"), "vehicle_id")
+    t_side = t.withColumnRenamed("factor", "t")
+    if broadcast_t is None:
+        cells = join_checked(with_u, t_side, "destination")
+    else:
+        cells = with_u.join(F.broadcast(t_side) if broadcast_t else t_side, "destination")
     reg_l = F.lit(float(reg))
     parts = [
         cells.select(((F.col("visits") - F.col("u") * F.col("t")) ** 2).alias("x")),
@@ -126,17 +132,12 @@ def objective(visits: DataFrame, u: DataFrame, t: DataFrame, reg: float = REG) -
     )
 
 
-def prepare_visits(visits: DataFrame, partitions: int | None = None) -> DataFrame:
-    """R laid out for the loop: partitioned by vehicle, sorted, and checkpointed."""
+def prepare_visits(visits: DataFrame, work_dir: str, buckets: int | None = None) -> DataFrame:
+    """R laid out for the loop: a table bucketed and sorted by vehicle under ``work_dir``."""
     spark = visits.sparkSession
-    ensure_spark_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
-        visits.select("vehicle_id", "destination", F.col("visits").cast("bigint").alias("visits"))
-        .repartition(n, "vehicle_id")
-        .sortWithinPartitions("vehicle_id")
-    )
-    return laid_out.checkpoint(eager=True)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = visits.select("vehicle_id", "destination", F.col("visits").cast("bigint").alias("visits"))
+    return write_bucketed(r, f"{work_dir}/R", "vehicle_id", n)
 
 
 class AlsFit:
@@ -165,28 +166,36 @@ def als_fit(
     seed: int = SEED,
     init: DataFrame | None = None,
     trace: bool = False,
-    partitions: int | None = None,
+    buckets: int | None = None,
+    work_dir: str | None = None,
 ) -> AlsFit:
     """Fit one factor per vehicle and destination to R by alternating steps.
 
     ``init`` gives starting vehicle factors (``vehicle_id, factor`` and an
     optional ``weight``); by default they come from
     :func:`starting_vehicle_factors`.  With ``trace`` the objective after
-    each iteration is kept (computed lazily from the checkpointed factors).
+    each iteration is kept (computed lazily from the saved factors).
+    R and every U are written as tables bucketed by vehicle below
+    ``work_dir`` (a new folder under the session's checkpoint folder by
+    default); each T is checkpointed.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    r = prepare_visits(visits, partitions)
+    spark = visits.sparkSession
+    ensure_spark_checkpoint_dir(spark)
+    work = work_dir or new_run_dir(spark, "als")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = prepare_visits(visits, work, n)
     u = init if init is not None else starting_vehicle_factors(r, seed)
     # T always has one row per destination of R, so its size is measured once.
     small_t = fits_broadcast(r.select("destination").distinct())
     t = None
     objectives: list[DataFrame] = []
-    for _ in range(iterations):
+    for i in range(1, iterations + 1):
         t = destination_step(r, u, reg).checkpoint(eager=True)
-        u = vehicle_step(r, t, reg, broadcast_t=small_t).checkpoint(eager=True)
+        u = write_bucketed(vehicle_step(r, t, reg, broadcast_t=small_t), f"{work}/U{i}", "vehicle_id", n)
         if trace:
-            objectives.append(objective(r, u, t, reg))
+            objectives.append(objective(r, u, t, reg, broadcast_t=small_t))
     return AlsFit(Model(vehicles=u, destinations=t, visits=r), objectives)
 
 

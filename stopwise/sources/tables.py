@@ -64,3 +64,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str, stric
 def read_named(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read table ``name`` from a folder of tables with its declared schema."""
     return read_table(spark, table_path(tables_dir, name), schema)
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as a table bucketed and sorted by ``key`` at ``path``, and read it back.
+
+    Joins and aggregations on ``key`` between tables with the same bucket
+    count then run without shuffling either side, and the table (unlike a
+    cached result) survives the loss of an executor.  The table is
+    registered in the session catalog under a fresh name, since bucketing
+    is catalog metadata.
+    """
+    import uuid
+
+    name = f"stopwise_{uuid.uuid4().hex}"
+    (
+        df.repartition(buckets, key)
+        .write.mode("errorifexists")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return df.sparkSession.table(name)
