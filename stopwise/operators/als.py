@@ -22,8 +22,9 @@ that layout:
   aggregate, so only one partial row per destination and task crosses
   the network.
 
-Writing U and checkpointing T after every step cuts the lineage of the
-loop, keeps each step's plan small and survives the loss of executors.
+Writing U after every iteration cuts the lineage of the loop (T is one
+aggregate away from the U it was solved from), keeps each step's plan
+small and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -177,7 +178,7 @@ def als_fit(
     each iteration is kept (computed lazily from the saved factors).
     R and every U are written as tables bucketed by vehicle below
     ``work_dir`` (a new folder under the session's checkpoint folder by
-    default); each T is checkpointed.
+    default).
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -192,7 +193,9 @@ def als_fit(
     t = None
     objectives: list[DataFrame] = []
     for i in range(1, iterations + 1):
-        t = destination_step(r, u, reg).checkpoint(eager=True)
+        # T is small and one aggregate away from the saved U, so it is not
+        # materialised: the U table written below cuts the lineage.
+        t = destination_step(r, u, reg)
         u = write_bucketed(vehicle_step(r, t, reg, broadcast_t=small_t), f"{work}/U{i}", "vehicle_id", n)
         if trace:
             objectives.append(objective(r, u, t, reg, broadcast_t=small_t))

@@ -52,17 +52,22 @@ def top_k_per_group(
 SINGLE_TASK_NUMBERING_ROWS = 1_000_000
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], col: str = "pos") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], col: str = "pos", small: bool | None = None
+) -> DataFrame:
     """Add ``col`` = 1, 2, ... in ``order`` (which must be a total order).
 
     Small inputs, as measured, are numbered in one ordered window.  Larger
     ones are range-sorted across partitions, each row takes its index
     within its partition, and a running sum of the (few) partition sizes
     gives each partition its offset, so no task sees more than its share.
+    ``small`` passes in an earlier measurement of ``df``.
     """
     from stopwise.operators.joins import fits_broadcast
 
-    if fits_broadcast(df, max_rows=SINGLE_TASK_NUMBERING_ROWS):
+    if small is None:
+        small = fits_broadcast(df, max_rows=SINGLE_TASK_NUMBERING_ROWS)
+    if small:
         return df.withColumn(col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     spark = df.sparkSession
     from stopwise.sources.storage import ensure_spark_checkpoint_dir

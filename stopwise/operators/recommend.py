@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.joins import fits_broadcast
-from stopwise.operators.ranking import number_rows, top_k_per_group
+from stopwise.operators.ranking import SINGLE_TASK_NUMBERING_ROWS, number_rows, top_k_per_group
 
 # Decimal places of t used for ranking.
 RANK_DIGITS = 9
@@ -62,8 +62,14 @@ def _kind(u: Column) -> Column:
     return F.when(u > 0, F.lit("pos")).when(u < 0, F.lit("neg")).otherwise(F.lit("zero"))
 
 
-def ranked_destinations(t: DataFrame) -> DataFrame:
-    """``kind, pos, destination, t``: T numbered in the order each sign of u ranks it."""
+def ranked_destinations(t: DataFrame, small: bool | None = None) -> DataFrame:
+    """``kind, pos, destination, t``: T numbered in the order each sign of u ranks it.
+
+    ``small`` says whether T was measured small enough to number in one
+    task and broadcast; when unknown it is measured here.
+    """
+    if small is None:
+        small = fits_broadcast(t, max_rows=SINGLE_TASK_NUMBERING_ROWS)
     rt = F.round(F.col("t"), RANK_DIGITS)
     base = t.select("destination", F.col("factor").alias("t"))
     orders = {
@@ -72,7 +78,7 @@ def ranked_destinations(t: DataFrame) -> DataFrame:
         "zero": [F.col("destination").asc()],
     }
     parts = [
-        number_rows(base, order, "pos").select(F.lit(kind).alias("kind"), "pos", "destination", "t")
+        number_rows(base, order, "pos", small=small).select(F.lit(kind).alias("kind"), "pos", "destination", "t")
         for kind, order in orders.items()
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -88,7 +94,8 @@ def recommend_top_k(u: DataFrame, t: DataFrame, visits: DataFrame, k: int = 1) -
         raise ValueError("k must be at least 1")
     seen = visited_pairs(visits)
     depth = seen.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = ranked_destinations(t)
+    small_t = fits_broadcast(t, max_rows=SINGLE_TASK_NUMBERING_ROWS)
+    ranked = ranked_destinations(t, small=small_t)
     rows = (
         u.select("vehicle_id", F.col("factor").alias("u"))
         .join(depth, "vehicle_id", "left")
@@ -96,10 +103,13 @@ def recommend_top_k(u: DataFrame, t: DataFrame, visits: DataFrame, k: int = 1) -
             "vehicle_id",
             "u",
             _kind(F.col("u")).alias("kind"),
-            F.explode(F.sequence(F.lit(1), F.coalesce(F.col("n"), F.lit(0)) + F.lit(k))).alias("pos"),
+            F.explode(
+                F.sequence(F.lit(1).cast("bigint"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint") + F.lit(k))
+            ).alias("pos"),
         )
     )
-    if fits_broadcast(ranked):
+    if small_t:
+        # Three numbered copies of a T measured small above.
         ranked = F.broadcast(ranked)
     candidates = (
         rows.join(ranked, ["kind", "pos"])
