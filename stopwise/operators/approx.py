@@ -12,7 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.pings import CATCH_ALL, SLOT_WIDTH, exclude_destinations, filter_stops, timed_pings
+from stopwise.operators.counts import per_slot
+from stopwise.operators.pings import CATCH_ALL, SLOT_WIDTH, exclude_destinations, filter_stops
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -32,10 +33,11 @@ def approx_destination_reach(pings: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
 
 def approx_vehicles_per_slot(pings: DataFrame, rsd: float = DISTINCT_RSD, width: int = SLOT_WIDTH) -> DataFrame:
     """``slot, vehicles_est``: estimated distinct active vehicles per slot."""
-    return (
-        timed_pings(pings.where(F.col("vehicle_id").isNotNull()), width)
-        .groupBy("slot")
-        .agg(F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicles_est"))
+    return per_slot(
+        pings.where(F.col("vehicle_id").isNotNull()),
+        [],
+        [F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicles_est")],
+        width,
     )
 
 

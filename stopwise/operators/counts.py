@@ -20,7 +20,7 @@ from stopwise.operators.pings import (
     SLOT_WIDTH,
     exclude_destinations,
     filter_stops,
-    timed_pings,
+    with_slot,
 )
 from stopwise.operators.ranking import top_k, top_k_per_group
 
@@ -40,9 +40,21 @@ def stops_per_location(pings: DataFrame) -> DataFrame:
     return filter_stops(pings).groupBy("coord_a", "coord_b").agg(F.count(F.lit(1)).alias("stops"))
 
 
+def per_slot(pings: DataFrame, keys: list[str], aggs: list, width: int = SLOT_WIDTH) -> DataFrame:
+    """Aggregate pings that have a tick by ``slot`` and ``keys``.
+
+    Pings without a tick fall into a NULL slot, which is dropped after the
+    aggregate by its count of ticks being zero.  Filtering on the tick
+    first would make Spark inline the tick parsing into the filter and
+    parse every tick twice.
+    """
+    grouped = with_slot(pings, width).groupBy("slot", *keys).agg(*aggs, F.count("tick").alias("_timed"))
+    return grouped.where(F.col("_timed") > 0).drop("_timed")
+
+
 def pings_per_slot(pings: DataFrame, width: int = SLOT_WIDTH) -> DataFrame:
     """``slot, pings`` over all pings with a tick, stops or not."""
-    return timed_pings(pings, width).groupBy("slot").agg(F.count(F.lit(1)).alias("pings"))
+    return per_slot(pings, [], [F.count(F.lit(1)).alias("pings")], width)
 
 
 def visit_matrix(pings: DataFrame) -> DataFrame:
@@ -56,11 +68,7 @@ def visit_matrix(pings: DataFrame) -> DataFrame:
 
 def stops_per_destination_per_slot(pings: DataFrame, width: int = SLOT_WIDTH) -> DataFrame:
     """``slot, destination, stops`` for stops with a tick."""
-    return (
-        timed_pings(filter_stops(pings), width)
-        .groupBy("slot", "destination")
-        .agg(F.count(F.lit(1)).alias("stops"))
-    )
+    return per_slot(filter_stops(pings), ["destination"], [F.count(F.lit(1)).alias("stops")], width)
 
 
 def location_destination_mix(pings: DataFrame) -> DataFrame:
@@ -87,10 +95,11 @@ def destination_reach(pings: DataFrame) -> DataFrame:
 
 def vehicles_per_slot(pings: DataFrame, width: int = SLOT_WIDTH) -> DataFrame:
     """``slot, vehicles, pings``: distinct active vehicles and pings per slot."""
-    return (
-        timed_pings(pings.where(F.col("vehicle_id").isNotNull()), width)
-        .groupBy("slot")
-        .agg(F.countDistinct("vehicle_id").alias("vehicles"), F.count(F.lit(1)).alias("pings"))
+    return per_slot(
+        pings.where(F.col("vehicle_id").isNotNull()),
+        [],
+        [F.countDistinct("vehicle_id").alias("vehicles"), F.count(F.lit(1)).alias("pings")],
+        width,
     )
 
 

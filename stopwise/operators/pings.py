@@ -29,18 +29,19 @@ def parse_pings(lines: DataFrame, value_col: str = "value", keep: Iterable[str]
     if keep is None:
         keep = [c for c in lines.columns if c != value_col]
     keep = list(keep)
-    parts = line_fields(F.col(value_col))
-    tick = tick_from_text(field(parts, 3))
-    destination = field(parts, 4)
-    return lines.select(
+    # The line is split once, in its own projection: later filters on a
+    # field then read the array instead of splitting the line again.
+    split = lines.select(*keep, line_fields(F.col(value_col)).alias("_fields"))
+    parts = F.col("_fields")
+    fields = split.select(
         *keep,
         field(parts, 0).alias("vehicle_id"),
         field(parts, 1).alias("coord_a"),
         field(parts, 2).alias("coord_b"),
-        tick.alias("tick"),
-        destination.alias("destination"),
-        (tick.isNull() | destination.isNull()).alias("is_malformed"),
+        tick_from_text(field(parts, 3)).alias("tick"),
+        field(parts, 4).alias("destination"),
     )
+    return fields.withColumn("is_malformed", F.col("tick").isNull() | F.col("destination").isNull())
 
 
 def filter_stops(pings: DataFrame) -> DataFrame:
