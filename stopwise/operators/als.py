@@ -196,7 +196,9 @@ def als_fit(
         # T is small and one aggregate away from the saved U, so it is not
         # materialised: the U table written below cuts the lineage.
         t = destination_step(r, u, reg)
-        u = write_bucketed(vehicle_step(r, t, reg, broadcast_t=small_t), f"{work}/U{i}", "vehicle_id", n)
+        u = write_bucketed(
+            vehicle_step(r, t, reg, broadcast_t=small_t), f"{work}/U{i}", "vehicle_id", n, partitioned=small_t
+        )
         if trace:
             objectives.append(objective(r, u, t, reg, broadcast_t=small_t))
     return AlsFit(Model(vehicles=u, destinations=t, visits=r), objectives)

@@ -66,21 +66,26 @@ def read_named(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return read_table(spark, table_path(tables_dir, name), schema)
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(
+    df: DataFrame, path: str, key: str, buckets: int, partitioned: bool = False
+) -> DataFrame:
     """Write ``df`` as a table bucketed and sorted by ``key`` at ``path``, and read it back.
 
     Joins and aggregations on ``key`` between tables with the same bucket
     count then run without shuffling either side, and the table (unlike a
     cached result) survives the loss of an executor.  The table is
     registered in the session catalog under a fresh name, since bucketing
-    is catalog metadata.
+    is catalog metadata.  ``partitioned`` says ``df`` is already
+    hash-partitioned by ``key`` into ``buckets`` partitions (as an aggregate
+    over a table bucketed the same way is), so each task writes one bucket
+    without another shuffle.
     """
     import uuid
 
     name = f"stopwise_{uuid.uuid4().hex}"
+    laid_out = df if partitioned else df.repartition(buckets, key)
     (
-        df.repartition(buckets, key)
-        .write.mode("errorifexists")
+        laid_out.write.mode("errorifexists")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
