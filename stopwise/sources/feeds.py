@@ -71,15 +71,18 @@ class FeedReplay:
 
     def land(self, start: int, end: int) -> None:
         """Append arrival ranges ``start`` to ``end - 1`` to the landing folder."""
-        micros = F.unix_micros("arrival_ts")
+        ts = F.col("arrival_ts")
         for i in range(max(start, 0), min(end, self.chunks)):
             a, b = self.chunk_range(i)
+            # Bounds are folded to timestamp literals, so the range reaches the scan.
+            lower = ts >= F.timestamp_micros(F.lit(a))
+            upper = ts < F.timestamp_micros(F.lit(b))
             if i == self.chunks - 1:
-                cond = micros >= F.lit(a)
+                cond = lower
             elif i == 0:
-                cond = micros < F.lit(b)
+                cond = upper
             else:
-                cond = (micros >= F.lit(a)) & (micros < F.lit(b))
+                cond = lower & upper
             (
                 self.lines.where(cond)
                 .write.mode("errorifexists")
