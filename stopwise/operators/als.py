@@ -84,9 +84,30 @@ def _solve(sums: DataFrame, key: str, reg: float) -> DataFrame:
     return sums.select(key, (F.col("sum_prod") / (F.col("sum_sq") + F.lit(float(reg)))).alias("factor"))
 
 
+def distinct_visits(visits: DataFrame) -> DataFrame:
+    """R with rows equal in all three columns kept once."""
+    return visits.select("vehicle_id", "destination", "visits").distinct()
+
+
+def join_vehicle_factors(visits: DataFrame, u: DataFrame) -> DataFrame:
+    """Cells of R with their vehicle's factor (and weight, when U has one)."""
+    return visits.join(u, "vehicle_id")
+
+
+def join_destination_factors(visits: DataFrame, t: DataFrame, broadcast_t: bool | None = None) -> DataFrame:
+    """Cells of R with their destination's factor; cells without one drop out.
+
+    ``broadcast_t`` says whether T was measured small enough to broadcast;
+    when unknown it is measured here.
+    """
+    if broadcast_t is None:
+        return join_checked(visits, t, "destination")
+    return visits.join(F.broadcast(t) if broadcast_t else t, "destination")
+
+
 def destination_sums(visits: DataFrame, u: DataFrame) -> DataFrame:
     """The two sums of a destination step, one term per cell of R."""
-    return als_sums(visits.join(u, "vehicle_id"), "destination")
+    return als_sums(join_vehicle_factors(visits, u), "destination")
 
 
 def destination_step(visits: DataFrame, u: DataFrame, reg: float = REG) -> DataFrame:
@@ -103,12 +124,7 @@ def vehicle_step(
     says whether T was measured small enough to broadcast; when unknown it
     is measured here.
     """
-    if broadcast_t is None:
-        joined = join_checked(visits, t, "destination")
-    elif broadcast_t:
-        joined = visits.join(F.broadcast(t), "destination")
-    else:
-        joined = visits.join(t, "destination")
+    joined = join_destination_factors(visits, t, broadcast_t)
     return _solve(als_sums(joined, "vehicle_id"), "vehicle_id", reg)
 
 
@@ -116,12 +132,8 @@ def objective(
     visits: DataFrame, u: DataFrame, t: DataFrame, reg: float = REG, broadcast_t: bool | None = None
 ) -> DataFrame:
     """One row ``objective``: sum over cells of (r - u t)^2 + reg (sum u^2 + sum t^2)."""
-    with_u = visits.join(u.withColumnRenamed("factor", "u"), "vehicle_id")
-    t_side = t.withColumnRenamed("factor", "t")
-    if broadcast_t is None:
-        cells = join_checked(with_u, t_side, "destination")
-    else:
-        cells = with_u.join(F.broadcast(t_side) if broadcast_t else t_side, "destination")
+    with_u = join_vehicle_factors(visits, u.withColumnRenamed("factor", "u"))
+    cells = join_destination_factors(with_u, t.withColumnRenamed("factor", "t"), broadcast_t)
     reg_l = F.lit(float(reg))
     parts = [
         cells.select(((F.col("visits") - F.col("u") * F.col("t")) ** 2).alias("x")),

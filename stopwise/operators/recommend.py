@@ -33,29 +33,37 @@ def visited_pairs(visits: DataFrame) -> DataFrame:
     return visits.select("vehicle_id", "destination").distinct()
 
 
+def filter_vehicle(df: DataFrame, vehicle_id: str) -> DataFrame:
+    """The rows of one vehicle, matched exactly."""
+    return df.where(F.col("vehicle_id") == F.lit(vehicle_id))
+
+
 def known_destinations(visits: DataFrame, vehicle_id: str) -> DataFrame:
     """``destination, visits`` of one vehicle."""
-    return visits.where(F.col("vehicle_id") == F.lit(vehicle_id)).select("destination", "visits")
+    return filter_vehicle(visits, vehicle_id).select("destination", "visits")
 
 
 def unvisited_destinations(t: DataFrame, visits: DataFrame, vehicle_id: str) -> DataFrame:
     """``destination, factor``: the rows of T the vehicle has no visit for."""
-    known = visits.where(F.col("vehicle_id") == F.lit(vehicle_id)).select("destination")
-    return t.join(known, "destination", "left_anti")
+    return t.join(known_destinations(visits, vehicle_id), "destination", "left_anti")
+
+
+def score_candidates(pairs: DataFrame) -> DataFrame:
+    """Add ``score = u * t``, the predicted visits of each candidate."""
+    return pairs.withColumn("score", F.col("u") * F.col("t"))
 
 
 def candidate_scores(u: DataFrame, t: DataFrame, visits: DataFrame, vehicle_id: str) -> DataFrame:
     """``vehicle_id, destination, u, t, score`` for every unvisited destination of one vehicle.
 
-    Each of the vehicle's factor rows gives one candidate per destination.
+    Each of the vehicle's factor rows gives one candidate per destination;
+    the pairing is an equi-join on the vehicle, whose rows are few.
     """
-    mine = u.where(F.col("vehicle_id") == F.lit(vehicle_id)).select("vehicle_id", F.col("factor").alias("u"))
+    mine = filter_vehicle(u, vehicle_id).select("vehicle_id", F.col("factor").alias("u"))
     open_t = unvisited_destinations(t, visits, vehicle_id).select(
         F.lit(vehicle_id).alias("vehicle_id"), "destination", F.col("factor").alias("t")
     )
-    return mine.join(open_t, "vehicle_id").select(
-        "vehicle_id", "destination", "u", "t", (F.col("u") * F.col("t")).alias("score")
-    )
+    return score_candidates(mine.join(open_t, "vehicle_id")).select("vehicle_id", "destination", "u", "t", "score")
 
 
 def _kind(u: Column) -> Column:
@@ -140,5 +148,4 @@ def recommend(u: DataFrame, t: DataFrame, visits: DataFrame, vehicle_id: str) ->
 
     The fleet-wide rule restricted to one vehicle, so the two always agree.
     """
-    mine = F.col("vehicle_id") == F.lit(vehicle_id)
-    return recommend_all(u.where(mine), t, visits.where(mine))
+    return recommend_all(filter_vehicle(u, vehicle_id), t, filter_vehicle(visits, vehicle_id))

@@ -14,17 +14,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopwise import schemas
-from stopwise.operators import als, counts, recommend as rec, snapshots as snap
-from stopwise.operators.pings import label_feed, parse_pings, union_feeds
+from stopwise.operators import als, recommend as rec
 from stopwise.plans import inputs
 from stopwise.plans.inputs import MAIN_FEED, SECOND_FEED, rounded
 from stopwise.sources import sinks, storage
 from stopwise.sources.feeds import FeedReplay, read_lines_stream
-from stopwise.streaming import sinks as stream_sinks
-from stopwise.streaming.runner import run_checkpointed
+from stopwise.streaming import jobs
+from stopwise.streaming.jobs import StreamJob, start
 
 # Arrival-ordered chunks a stored feed is replayed in.
 REPLAY_CHUNKS = 8
@@ -32,24 +30,19 @@ REPLAY_CHUNKS = 8
 # Micro-batches between two retrainings of the continuous recommender.
 RETRAIN_EVERY = 4
 
-PING_COLUMNS = ["line_id", "vehicle_id", "coord_a", "coord_b", "tick", "destination", "is_malformed"]
-
-
 def replay(
     spark: SparkSession,
     tables_dir: str,
     run_dir: str,
     feeds: dict[str, str],
-    build: Callable[[dict[str, DataFrame]], DataFrame],
-    sink: Callable[[DataFrame, int], None],
-    mode: str,
+    build: Callable[[dict[str, DataFrame]], StreamJob],
     chunks: int = REPLAY_CHUNKS,
     files_per_batch: int = 1,
 ) -> None:
     """Replay stored feeds through a streaming job, with one stop and restart.
 
     ``feeds`` maps a feed name to its table; ``build`` turns the streaming
-    lines of each feed into the streaming result handed to ``sink``.
+    lines of each feed into the job to run.
     """
     landings = {
         name: FeedReplay(spark, inputs.lines(spark, tables_dir, table), f"{run_dir}/landing/{name}", chunks)
@@ -57,82 +50,55 @@ def replay(
     }
     checkpoint = f"{run_dir}/checkpoint"
     half = (chunks + 1) // 2
-    for start, end in ((0, half), (half, chunks)):
+    for first, end in ((0, half), (half, chunks)):
         for landing in landings.values():
-            landing.land(start, end)
+            landing.land(first, end)
         streams = {name: read_lines_stream(spark, r.pattern, files_per_batch) for name, r in landings.items()}
-        query = run_checkpointed(build(streams), sink, checkpoint, mode=mode, interval=None)
+        query = start(build(streams), checkpoint, interval=None)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
 
 
-def _main_pings(streams: dict[str, DataFrame]) -> DataFrame:
-    return parse_pings(streams["main"])
-
-
-def _totals_job(
-    spark: SparkSession, tables_dir: str, job: str, build: Callable[[DataFrame], DataFrame], schema
-) -> DataFrame:
-    run = storage.new_run_dir(spark, job)
-    out = f"{run}/output"
-    replay(
-        spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: build(_main_pings(s)),
-        stream_sinks.publish_totals(out), "complete",
-    )
-    return sinks.read_latest(spark, out, schema)
-
-
 def stream_stops_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 1: all-time stops per vehicle over the main feed as a stream."""
-    return _totals_job(
-        spark, tables_dir, "stream_stops_per_vehicle", counts.stops_per_vehicle,
-        "vehicle_id string, stops bigint",
-    )
+    out = storage.new_run_dir(spark, "stream_stops_per_vehicle")
+    replay(spark, tables_dir, out, {"main": MAIN_FEED}, lambda s: jobs.stops_per_vehicle_job(s["main"], f"{out}/output"))
+    return sinks.read_latest(spark, f"{out}/output", "vehicle_id string, stops bigint")
 
 
 def stream_stops_per_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time stops per destination over the main feed as a stream."""
-    return _totals_job(
-        spark, tables_dir, "stream_stops_per_destination", counts.stops_per_destination,
-        "destination string, stops bigint",
+    out = storage.new_run_dir(spark, "stream_stops_per_destination")
+    replay(
+        spark, tables_dir, out, {"main": MAIN_FEED},
+        lambda s: jobs.stops_per_destination_job(s["main"], f"{out}/output"),
     )
+    return sinks.read_latest(spark, f"{out}/output", "destination string, stops bigint")
 
 
 def stream_pings_per_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 4: all-time pings per 500-tick slot; slots never close, late pings count."""
-    return _totals_job(
-        spark, tables_dir, "stream_pings_per_slot", counts.pings_per_slot, "slot bigint, pings bigint"
-    )
+    out = storage.new_run_dir(spark, "stream_pings_per_slot")
+    replay(spark, tables_dir, out, {"main": MAIN_FEED}, lambda s: jobs.pings_per_slot_job(s["main"], f"{out}/output"))
+    return sinks.read_latest(spark, f"{out}/output", "slot bigint, pings bigint")
 
 
-def _two_feed_stops(streams: dict[str, DataFrame]) -> DataFrame:
-    return counts.stops_per_destination(
-        union_feeds(parse_pings(streams["main"]), parse_pings(streams["second"]))
-    )
+RANKING_SCHEMA = "rank int, destination string, stops bigint"
 
 
 def _top_destinations_run(spark: SparkSession, tables_dir: str, job: str) -> str:
     run = storage.new_run_dir(spark, job)
-    out = f"{run}/output"
-
-    def ranked(totals: DataFrame) -> DataFrame:
-        return counts.rank_destinations(totals.where(F.col("destination") != F.lit("Otro")), 3)
-
     replay(
-        spark, tables_dir, run, {"main": MAIN_FEED, "second": SECOND_FEED}, _two_feed_stops,
-        stream_sinks.publish_ranking(out, ranked), "complete",
+        spark, tables_dir, run, {"main": MAIN_FEED, "second": SECOND_FEED},
+        lambda s: jobs.top_destinations_job([s["main"], s["second"]], f"{run}/output"),
     )
-    return out
-
-
-RANKING_SCHEMA = "rank int, destination string, stops bigint"
+    return f"{run}/output"
 
 
 def stream_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 2: the three destinations with the most stops over both feeds, ``Otro`` left out."""
-    out = _top_destinations_run(spark, tables_dir, "stream_top_destinations")
-    return sinks.read_latest(spark, out, RANKING_SCHEMA)
+    return sinks.read_latest(spark, _top_destinations_run(spark, tables_dir, "stream_top_destinations"), RANKING_SCHEMA)
 
 
 def published_ranking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,29 +110,18 @@ def published_ranking_history(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 3: the ten coordinate pairs with the most stops in the main feed as a stream."""
     run = storage.new_run_dir(spark, "stream_top_locations")
-    out = f"{run}/output"
-    replay(
-        spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: counts.stops_per_location(_main_pings(s)),
-        stream_sinks.publish_ranking(out, lambda totals: counts.rank_locations(totals, 10)), "complete",
-    )
-    return sinks.read_latest(spark, out, "rank int, coord_a string, coord_b string, stops bigint")
+    replay(spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: jobs.top_locations_job(s["main"], f"{run}/output"))
+    return sinks.read_latest(spark, f"{run}/output", "rank int, coord_a string, coord_b string, stops bigint")
 
 
 def stream_malformed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of received and malformed lines per feed, both feeds streaming."""
     run = storage.new_run_dir(spark, "stream_malformed_counts")
-    out = f"{run}/output"
-
-    def build(streams: dict[str, DataFrame]) -> DataFrame:
-        main = label_feed(parse_pings(streams["main"]), "main")
-        second = label_feed(parse_pings(streams["second"]), "second")
-        return counts.feed_health(union_feeds(main, second))
-
     replay(
-        spark, tables_dir, run, {"main": MAIN_FEED, "second": SECOND_FEED}, build,
-        stream_sinks.publish_totals(out), "complete",
+        spark, tables_dir, run, {"main": MAIN_FEED, "second": SECOND_FEED},
+        lambda s: jobs.malformed_counts_job(s, f"{run}/output"),
     )
-    return sinks.read_latest(spark, out, "feed string, lines bigint, malformed bigint")
+    return sinks.read_latest(spark, f"{run}/output", "feed string, lines bigint, malformed bigint")
 
 
 def stream_visit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,12 +131,8 @@ def stream_visit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     finished batches).
     """
     run = storage.new_run_dir(spark, "stream_visit_matrix")
-    visits_dir = f"{run}/visits"
-    replay(
-        spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: counts.visit_matrix(_main_pings(s)),
-        stream_sinks.save_visits(visits_dir), "update",
-    )
-    return snap.latest_visits(sinks.read_visit_snapshots(spark, visits_dir))
+    replay(spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: jobs.visit_matrix_job(s["main"], f"{run}/visits"))
+    return sinks.load_visits(spark, f"{run}/visits")
 
 
 def retrain_and_publish(spark: SparkSession, visits_dir: str, models_root: str, published_root: str) -> int | None:
@@ -189,15 +140,15 @@ def retrain_and_publish(spark: SparkSession, visits_dir: str, models_root: str,
 
     The published table gets a new version named after the last batch
     trained on; a version already published is not redone.  Returns that
-    batch id, or None when nothing is saved yet.
+    batch id, or None when nothing is saved yet.  At fleet scale this runs
+    as its own scheduled job, since it reads only the saved folders.
     """
     last = sinks.latest_complete_id(spark, visits_dir)
     if last is None:
         return None
     if last in storage.complete_ids(spark, published_root, sinks.VERSION_KEY):
         return last
-    r = snap.latest_visits(sinks.read_visit_snapshots(spark, visits_dir, as_of=last))
-    model = als.als_fit(r).model
+    model = als.als_fit(sinks.load_visits(spark, visits_dir, as_of=last)).model
     path = sinks.save_model(model, sinks.new_model_dir(models_root))
     saved = sinks.load_model(spark, path)
     sinks.publish_version(rec.recommend_all(saved.vehicles, saved.destinations, saved.visits), published_root, last)
@@ -221,10 +172,7 @@ def stream_refresh_recommendations(
         if (batch_id + 1) % retrain_every == 0:
             retrain_and_publish(spark, visits_dir, models_root, published)
 
-    replay(
-        spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: counts.visit_matrix(_main_pings(s)),
-        stream_sinks.save_visits(visits_dir, after), "update",
-    )
+    replay(spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: jobs.visit_matrix_job(s["main"], visits_dir, after))
     retrain_and_publish(spark, visits_dir, models_root, published)
     return rounded(sinks.read_published(spark, published, schemas.RECOMMENDATIONS))
 
@@ -237,14 +185,10 @@ def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``arrival_ts``) to the quarantine folder.  Returns the typed table.
     """
     run = storage.new_run_dir(spark, "ingest_feed_lines")
-    pings_dir, quarantine = f"{run}/pings", f"{run}/quarantine"
-
-    def build(streams: dict[str, DataFrame]) -> DataFrame:
-        return parse_pings(streams["main"], keep=["line_id", "arrival_ts", "value"])
-
+    pings_dir = f"{run}/pings"
     replay(
-        spark, tables_dir, run, {"main": MAIN_FEED}, build,
-        stream_sinks.split_ingest(pings_dir, quarantine), "append",
+        spark, tables_dir, run, {"main": MAIN_FEED},
+        lambda s: jobs.ingest_job(s["main"], pings_dir, f"{run}/quarantine"),
     )
     typed = sinks.read_all_complete(spark, pings_dir, schemas.PINGS)
     return typed.select(*[f.name for f in schemas.PINGS.fields])

@@ -86,6 +86,15 @@ def read_visit_snapshots(spark: SparkSession, root: str, as_of: int | None = Non
     return read_all_complete(spark, root, schemas.VISITS, BATCH_KEY, as_of)
 
 
+def load_visits(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
+    """The saved visit matrix R as it stood after batch ``as_of`` (default: the last).
+
+    Totals only grow, so each cell's value is its largest saved total.
+    """
+    saved = read_visit_snapshots(spark, root, as_of)
+    return saved.groupBy("vehicle_id", "destination").agg(F.max("visits").alias("visits"))
+
+
 # ---------------------------------------------------------------- models
 
 @dataclass(frozen=True)
