@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions import arrival_window_start, floor_div, is_stop
+from stopwise.operators.joins import join_checked
+from stopwise.sources.storage import ensure_spark_checkpoint_dir
 
 # Micro-batch interval of the streaming jobs, in seconds.
 BATCH_SECONDS = 15
@@ -66,11 +68,17 @@ def late_pings_per_batch(
     arrival windows minus ``late_after``: the rows an event-time watermark
     of that delay would drop.
     """
-    timed = with_arrival_batch(pings.where(F.col("tick").isNotNull()), seconds).select("batch_start", "tick")
+    # Pings without a tick are not filtered out here: a filter on the tick
+    # would make Spark parse every tick twice.  ``max`` skips them, and the
+    # lateness test below is never true for them.
+    timed = with_arrival_batch(pings, seconds).select("batch_start", "tick")
     per_batch = timed.groupBy("batch_start").agg(F.max("tick").alias("batch_max"))
-    prior = _prior_max(per_batch, seconds).where(F.col("prior_max").isNotNull())
+    # One row per arrival window: saved once, measured, and broadcast when
+    # small, so the pings are read twice but never shuffled.
+    ensure_spark_checkpoint_dir(pings.sparkSession)
+    prior = _prior_max(per_batch, seconds).where(F.col("prior_max").isNotNull()).checkpoint(eager=True)
     return (
-        timed.join(prior, "batch_start")
+        join_checked(timed, prior, "batch_start")
         # Compared as decimals so that ticks near the 64-bit limits cannot overflow.
         .where(F.col("tick").cast("decimal(21,0)") < F.col("prior_max").cast("decimal(21,0)") - F.lit(late_after))
         .groupBy("batch_start")
