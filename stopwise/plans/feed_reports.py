@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopwise.operators import approx, arrival, counts, quality
 from stopwise.operators.pings import (

@@ -98,3 +98,17 @@ def ingest_job(lines: DataFrame, pings_dir: str, quarantine_dir: str) -> StreamJ
     """Typed pings of every line, and a copy of each malformed raw line in quarantine."""
     typed = parse_pings(lines, keep=["line_id", "arrival_ts", "value"])
     return StreamJob(typed, "append", sinks.split_ingest(pings_dir, quarantine_dir))
+
+
+def ingest_batch(lines: DataFrame, pings_dir: str, quarantine_dir: str) -> None:
+    """Batch ingest: write the typed pings of ``lines`` and quarantine its malformed lines.
+
+    The same split as :func:`ingest_job`, for a stored table: the typed
+    table holds every row (malformed ones flagged), and the quarantine
+    folder a copy of each malformed raw line with its id and arrival time.
+    """
+    typed = parse_pings(lines, keep=["line_id", "arrival_ts", "value"])
+    typed.drop("value").write.mode("errorifexists").parquet(pings_dir)
+    typed.where("is_malformed").select("line_id", "arrival_ts", "value").write.mode("errorifexists").parquet(
+        quarantine_dir
+    )

@@ -91,3 +91,20 @@ def test_unfinished_batch_folder_is_skipped(spark, work):
     assert [r.stops for r in latest] == [2]
     every = sinks.read_all_complete(spark, out, "vehicle_id string, stops bigint").collect()
     assert sorted(r.batch_id for r in every) == [0, 1]
+
+
+def test_batch_ingest_keeps_every_row(spark, work):
+    from stopwise.streaming.jobs import ingest_batch
+
+    ts = dt.datetime(2026, 3, 2)
+    values = [v for batch in BATCHES for v in batch] + [None, ""]
+    lines = spark.createDataFrame(
+        [(i, ts, v) for i, v in enumerate(values)], "line_id bigint, arrival_ts timestamp, value string"
+    )
+    ingest_batch(lines, f"{work}/pings", f"{work}/quarantine")
+    typed = spark.read.parquet(f"{work}/pings")
+    quarantined = spark.read.parquet(f"{work}/quarantine")
+    assert typed.count() == len(values)
+    malformed = typed.where("is_malformed").count()
+    assert quarantined.count() == malformed == 3
+    assert set(quarantined.columns) == {"line_id", "arrival_ts", "value"}
