@@ -9,6 +9,20 @@ from stopwise import schemas
 from stopwise.sources.tables import read_table
 
 
+def read_feed(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet") -> DataFrame:
+    """A feed as lines: a stored line table (``fmt="parquet"``) or plain text files (``fmt="text"``).
+
+    Text files give one ``value`` row per line, as a socket or log feed
+    would; stored tables also carry ``line_id`` and ``arrival_ts``.  Every
+    operator downstream needs only the ``value`` column.
+    """
+    if fmt == "text":
+        return read_text_stream(spark, path) if streaming else spark.read.text(path)
+    if fmt != "parquet":
+        raise ValueError(f"unknown feed format {fmt!r}")
+    return read_lines_stream(spark, path) if streaming else read_lines(spark, path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A stored feed (``line_id, arrival_ts, value``) as a batch DataFrame."""
     return read_table(spark, path, schemas.FEED_LINES)
