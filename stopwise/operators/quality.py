@@ -23,3 +23,26 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("ids"))
         .where(F.col("copies") >= 2)
     )
+
+
+def malformed_reasons(pings: DataFrame) -> DataFrame:
+    """``feed, reason, lines``: malformed lines counted by why they failed.
+
+    Reasons: ``no line`` (the stored line is NULL), ``short line`` (fewer
+    than five fields, so no destination), ``bad tick`` (a destination but a
+    tick that is not a whole number) and ``bad tick, short line`` (both).
+    Expects labelled pings that still carry the raw ``value``.
+    """
+    short = F.col("destination").isNull()
+    bad_tick = F.col("tick").isNull()
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("no line"))
+        .when(short & bad_tick, F.lit("bad tick, short line"))
+        .when(short, F.lit("short line"))
+        .otherwise(F.lit("bad tick"))
+    )
+    return (
+        pings.where(F.col("is_malformed"))
+        .groupBy("feed", reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )

@@ -58,6 +58,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "repeated_lines": (fr.repeated_lines, frs.REPEATED_LINES_SQL),
     "lines_per_arrival_batch": (fr.lines_per_arrival_batch, frs.LINES_PER_ARRIVAL_BATCH_SQL),
     "late_pings_per_batch": (fr.late_pings_per_batch, frs.LATE_PINGS_PER_BATCH_SQL),
+    "malformed_reasons": (fr.malformed_reasons, frs.MALFORMED_REASONS_SQL),
     "approx_destination_reach": (fr.approx_destination_reach, None),
     "approx_vehicles_per_slot": (fr.approx_vehicles_per_slot, None),
     "approx_top_destinations": (fr.approx_top_destinations, None),
@@ -89,10 +90,15 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "als_objective_trace": (mr.als_objective_trace, mrs.ALS_OBJECTIVE_TRACE_SQL),
     "als_training_error": (mr.als_training_error, mrs.ALS_TRAINING_ERROR_SQL),
     "train_visit_model": (mr.train_visit_model, mrs.TRAIN_VISIT_MODEL_SQL),
+    "retrained_fleet_recommendations": (
+        mr.retrained_fleet_recommendations,
+        mrs.RETRAINED_FLEET_RECOMMENDATIONS_SQL,
+    ),
     "refresh_recommendations": (mr.refresh_recommendations, mrs.REFRESH_RECOMMENDATIONS_SQL),
     "stream_stops_per_vehicle": (sj.stream_stops_per_vehicle, sjs.STREAM_STOPS_PER_VEHICLE_SQL),
     "stream_stops_per_destination": (sj.stream_stops_per_destination, sjs.STREAM_STOPS_PER_DESTINATION_SQL),
     "stream_pings_per_slot": (sj.stream_pings_per_slot, sjs.STREAM_PINGS_PER_SLOT_SQL),
+    "stream_stops_per_location": (sj.stream_stops_per_location, sjs.STREAM_STOPS_PER_LOCATION_SQL),
     "stream_top_destinations": (sj.stream_top_destinations, sjs.STREAM_TOP_DESTINATIONS_SQL),
     "stream_top_locations": (sj.stream_top_locations, sjs.STREAM_TOP_LOCATIONS_SQL),
     "stream_malformed_counts": (sj.stream_malformed_counts, sjs.STREAM_MALFORMED_COUNTS_SQL),

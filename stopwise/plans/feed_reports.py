@@ -10,6 +10,7 @@ from stopwise.operators.pings import (
     filter_stops,
     label_feed,
     malformed_lines as malformed_of,
+    parse_pings,
     timed_pings,
     union_feeds,
 )
@@ -186,3 +187,12 @@ def approx_top_destinations(spark: SparkSession, tables_dir: str, k: int = 3) ->
     return approx.approx_top_destinations(_main(spark, tables_dir), k)
 
 
+
+
+def malformed_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed lines of both feeds counted by why they failed."""
+    labelled = [
+        label_feed(parse_pings(inputs.lines(spark, tables_dir, table), keep=["value"]), name)
+        for name, table in (("main", MAIN_FEED), ("second", SECOND_FEED))
+    ]
+    return quality.malformed_reasons(union_feeds(*labelled))

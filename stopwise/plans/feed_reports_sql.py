@@ -179,3 +179,17 @@ SELECT t.batch_start, count(*) AS late_pings, min(t.tick) AS oldest_tick
 FROM timed t JOIN prior p ON t.batch_start = p.batch_start
 WHERE p.prior_max IS NOT NULL AND CAST(t.tick AS HUGEINT) < CAST(p.prior_max AS HUGEINT) - 3600
 GROUP BY t.batch_start"""
+
+MALFORMED_REASONS_SQL = f"""{BOTH}
+, labelled AS (
+    SELECT 'main' AS feed, value, tick, destination, is_malformed FROM pings_flagged
+    UNION ALL
+    SELECT 'second' AS feed, value, tick, destination, is_malformed FROM second_flagged
+)
+SELECT feed,
+       CASE WHEN value IS NULL THEN 'no line'
+            WHEN destination IS NULL AND tick IS NULL THEN 'bad tick, short line'
+            WHEN destination IS NULL THEN 'short line'
+            ELSE 'bad tick' END AS reason,
+       count(*) AS lines
+FROM labelled WHERE is_malformed GROUP BY 1, 2"""

@@ -191,6 +191,16 @@ def als_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def retrained_fleet_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the latest saved visit matrix, then recommend one destination per vehicle of R.
+
+    Jobs 5b and 5c chained on the saved matrix: the nine-iteration model's
+    U and T, with R as the visit history.
+    """
+    model = als.als_fit(_latest(spark, tables_dir)).model
+    return rounded(rec.recommend_all(model.vehicles, model.destinations, model.visits))
+
+
 def train_visit_model(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
     """Train on the latest saved visit matrix and save the model in a new folder.
 

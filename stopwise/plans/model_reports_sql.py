@@ -166,3 +166,8 @@ REFRESH_RECOMMENDATIONS_SQL = f"""{FEED_R},
 {als_ctes("r")},
 {_ranked_candidates("u9", "t9", "r")}
 SELECT vehicle_id, destination, round(score, 6) AS score FROM ranked WHERE rn = 1"""
+
+RETRAINED_FLEET_RECOMMENDATIONS_SQL = f"""{SNAPSHOT_R},
+{als_ctes("r")},
+{_ranked_candidates("u9", "t9", "r")}
+SELECT vehicle_id, destination, round(score, 6) AS score FROM ranked WHERE rn = 1"""

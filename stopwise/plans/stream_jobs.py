@@ -77,6 +77,16 @@ def stream_stops_per_destination(spark: SparkSession, tables_dir: str) -> DataFr
     return sinks.read_latest(spark, f"{out}/output", "destination string, stops bigint")
 
 
+def stream_stops_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time stops per coordinate pair over the main feed as a stream, ``Otro`` included."""
+    out = storage.new_run_dir(spark, "stream_stops_per_location")
+    replay(
+        spark, tables_dir, out, {"main": MAIN_FEED},
+        lambda s: jobs.stops_per_location_job(s["main"], f"{out}/output"),
+    )
+    return sinks.read_latest(spark, f"{out}/output", "coord_a string, coord_b string, stops bigint")
+
+
 def stream_pings_per_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 4: all-time pings per 500-tick slot; slots never close, late pings count."""
     out = storage.new_run_dir(spark, "stream_pings_per_slot")

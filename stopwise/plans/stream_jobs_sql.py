@@ -9,6 +9,7 @@ from stopwise.plans.feed_reports_sql import (
     MAIN,
     PINGS_PER_SLOT_SQL,
     STOPS_PER_DESTINATION_SQL,
+    STOPS_PER_LOCATION_SQL,
     STOPS_PER_VEHICLE_SQL,
     TOP_LOCATIONS_SQL,
     VISIT_MATRIX_SQL,
@@ -21,6 +22,8 @@ STREAM_STOPS_PER_DESTINATION_SQL = STOPS_PER_DESTINATION_SQL
 
 STREAM_PINGS_PER_SLOT_SQL = PINGS_PER_SLOT_SQL
 
+STREAM_STOPS_PER_LOCATION_SQL = STOPS_PER_LOCATION_SQL
+
 STREAM_TOP_LOCATIONS_SQL = TOP_LOCATIONS_SQL
 
 STREAM_VISIT_MATRIX_SQL = VISIT_MATRIX_SQL

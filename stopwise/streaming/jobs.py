@@ -52,6 +52,11 @@ def stops_per_destination_job(lines: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(counts.stops_per_destination(parse_pings(lines)), "complete", sinks.publish_totals(output_dir))
 
 
+def stops_per_location_job(lines: DataFrame, output_dir: str) -> StreamJob:
+    """All-time stops per coordinate pair: the totals behind job 3's ranking."""
+    return StreamJob(counts.stops_per_location(parse_pings(lines)), "complete", sinks.publish_totals(output_dir))
+
+
 def pings_per_slot_job(lines: DataFrame, output_dir: str, width: int = SLOT_WIDTH) -> StreamJob:
     """Job 4: all-time pings per slot; slots never close."""
     return StreamJob(counts.pings_per_slot(parse_pings(lines), width), "complete", sinks.publish_totals(output_dir))
