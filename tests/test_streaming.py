@@ -108,3 +108,17 @@ def test_batch_ingest_keeps_every_row(spark, work):
     malformed = typed.where("is_malformed").count()
     assert quarantined.count() == malformed == 3
     assert set(quarantined.columns) == {"line_id", "arrival_ts", "value"}
+
+
+def test_replayed_batch_keeps_finished_output_and_replaces_unfinished(spark, work):
+    import os
+
+    out = f"{work}/out"
+    schema = "vehicle_id string, stops bigint"
+    sinks.write_batch(spark.createDataFrame([("a", 1)], schema), out, 0)
+    sinks.write_batch(spark.createDataFrame([("a", 5)], schema), out, 0)
+    assert [r.stops for r in sinks.read_latest(spark, out, schema).collect()] == [1]
+    spark.createDataFrame([("a", 99)], schema).write.parquet(f"{out}/batch_id=1")
+    os.remove(f"{out}/batch_id=1/_SUCCESS")
+    sinks.write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)
+    assert [r.stops for r in sinks.read_latest(spark, out, schema).collect()] == [2]
