@@ -49,7 +49,9 @@ def read_text_stream(spark: SparkSession, path: str) -> DataFrame:
 class FeedReplay:
     """Replays a stored feed into a landing folder in arrival order.
 
-    The arrival span of the feed is cut into ``chunks`` equal time ranges.
+    The arrival span of the feed is cut into ``chunks`` equal time ranges
+    whose edges fall on ``window_seconds`` boundaries (counted from the
+    epoch), so each range holds whole arrival windows of the live trigger.
     Each :meth:`land` call appends the next ranges, one write per range and
     in order, so a file stream over the landing folder sees the lines
     arrive in the order the collector received them.  Each write reads only
@@ -57,9 +59,12 @@ class FeedReplay:
     table is stored roughly in arrival order.
     """
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, landing_dir: str, chunks: int = 8):
+    def __init__(
+        self, spark: SparkSession, lines: DataFrame, landing_dir: str, chunks: int = 8, window_seconds: int = 15
+    ):
         if chunks < 1:
             raise ValueError("chunks must be at least 1")
+        self.window = window_seconds * 1_000_000
         self.spark = spark
         self.lines = lines
         self.landing_dir = landing_dir.rstrip("/")
@@ -75,12 +80,13 @@ class FeedReplay:
             ).first()
             lo = row["lo"] if row["lo"] is not None else 0
             hi = row["hi"] if row["hi"] is not None else 0
-            self._bounds = (lo, hi + 1)
+            self._bounds = (lo - lo % self.window, hi + 1)
         return self._bounds
 
     def chunk_range(self, i: int) -> tuple[int, int]:
         lo, hi = self._span()
-        step = -(-(hi - lo) // self.chunks)
+        windows = -(-(hi - lo) // self.window)
+        step = -(-windows // self.chunks) * self.window
         return lo + i * step, lo + (i + 1) * step
 
     def land(self, start: int, end: int) -> None:
