@@ -28,10 +28,15 @@ def visit_changes_per_batch(snapshots: DataFrame) -> DataFrame:
 
     For each cell the batches that wrote it are ordered, and the visits
     added in a batch are its total minus the cell's largest earlier total
-    (zero before the first write).  A cell has at most one row per batch,
-    so a window over one cell is bounded by the number of batches.
+    (zero before the first write).  Rows are spread by cell once; the
+    removal of replayed rows and the per-cell window then reuse that
+    layout, so the rows cross the network once before the final per-batch
+    sums.  A cell has at most one row per batch, so a window over one cell
+    is bounded by the number of batches.
     """
-    rows = distinct_snapshot_rows(snapshots)
+    by_cell = snapshots.repartition("vehicle_id", "destination")
+    # Rows equal in (batch, vehicle, destination) are replays of one write.
+    rows = by_cell.groupBy("vehicle_id", "destination", "batch_id").agg(F.max("visits").alias("visits"))
     earlier = (
         Window.partitionBy("vehicle_id", "destination")
         .orderBy("batch_id")

@@ -43,3 +43,16 @@ def test_vehicle_step_does_not_shuffle_r(spark, tmp_path):
     t = inputs.destination_factors(spark, d)
     plan = _plan(als.vehicle_step(r, t, broadcast_t=True))
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
+
+
+def test_candidate_scores_pair_without_a_product(spark):
+    from stopwise.plans import model_reports as mr
+
+    plan = _plan(mr.candidate_scores(spark, f"{data_root()}/sf0.001"))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_visit_changes_shuffle_rows_once(spark):
+    d = f"{data_root()}/sf0.001"
+    plan = _plan(snapshots.visit_changes_per_batch(inputs.snapshots(spark, d)))
+    assert plan.count("Exchange hashpartitioning") == 2
