@@ -25,14 +25,33 @@ from stopwise.operators.pings import (
 from stopwise.operators.ranking import top_k, top_k_per_group
 
 
+def count_stops_by(pings: DataFrame, keys: list[str], name: str = "stops", exclude: Iterable[str] = ()) -> DataFrame:
+    """Stops per ``keys``, counted inside the aggregate instead of filtered first.
+
+    Spark pushes a filter on the destination below the projection that
+    parses the line, which splits every line twice; a conditional count
+    splits it once.  Groups without a stop are dropped after the
+    aggregate.  Use this for keys with few non-stop values (vehicles,
+    destinations); keys that moving pings spread widely, such as
+    coordinates, are cheaper filtered first.  ``exclude`` names
+    destinations that do not count.
+    """
+    dest = F.col("destination")
+    counted = is_stop(dest)
+    exclude = list(exclude)
+    if exclude:
+        counted = counted & ~dest.isin(exclude)
+    return pings.groupBy(*keys).agg(F.count(F.when(counted, F.lit(1))).alias(name)).where(F.col(name) > 0)
+
+
 def stops_per_vehicle(pings: DataFrame) -> DataFrame:
     """``vehicle_id, stops``."""
-    return filter_stops(pings).groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("stops"))
+    return count_stops_by(pings, ["vehicle_id"])
 
 
-def stops_per_destination(pings: DataFrame) -> DataFrame:
-    """``destination, stops``, the catch-all included."""
-    return filter_stops(pings).groupBy("destination").agg(F.count(F.lit(1)).alias("stops"))
+def stops_per_destination(pings: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+    """``destination, stops``, the catch-all included unless excluded."""
+    return count_stops_by(pings, ["destination"], exclude=exclude)
 
 
 def stops_per_location(pings: DataFrame) -> DataFrame:
@@ -66,9 +85,17 @@ def visit_matrix(pings: DataFrame) -> DataFrame:
     )
 
 
-def stops_per_destination_per_slot(pings: DataFrame, width: int = SLOT_WIDTH) -> DataFrame:
-    """``slot, destination, stops`` for stops with a tick."""
-    return per_slot(filter_stops(pings), ["destination"], [F.count(F.lit(1)).alias("stops")], width)
+def stops_per_destination_per_slot(
+    pings: DataFrame, width: int = SLOT_WIDTH, exclude: Iterable[str] = ()
+) -> DataFrame:
+    """``slot, destination, stops`` for stops with a tick (see :func:`count_stops_by`)."""
+    dest = F.col("destination")
+    counted = is_stop(dest)
+    exclude = list(exclude)
+    if exclude:
+        counted = counted & ~dest.isin(exclude)
+    stops = F.count(F.when(counted, F.lit(1))).alias("stops")
+    return per_slot(pings, ["destination"], [stops], width).where(F.col("stops") > 0)
 
 
 def location_destination_mix(pings: DataFrame) -> DataFrame:
@@ -122,7 +149,7 @@ def vehicle_activity_summary(pings: DataFrame) -> DataFrame:
 
 def top_destinations(pings: DataFrame, k: int = 3, exclude: Iterable[str] = (CATCH_ALL,)) -> DataFrame:
     """``rank, destination, stops``: the k destinations with the most stops."""
-    counts = stops_per_destination(exclude_destinations(pings, exclude))
+    counts = stops_per_destination(pings, exclude)
     return top_k(counts, k, [F.col("stops").desc(), F.col("destination").asc()])
 
 
@@ -145,7 +172,7 @@ def top_destinations_per_slot(
     pings: DataFrame, k: int = 3, exclude: Iterable[str] = (CATCH_ALL,), width: int = SLOT_WIDTH
 ) -> DataFrame:
     """``slot, rank, destination, stops``: the k busiest destinations of every slot."""
-    counts = stops_per_destination_per_slot(exclude_destinations(pings, exclude), width)
+    counts = stops_per_destination_per_slot(pings, width, exclude)
     return top_k_per_group(counts, ["slot"], k, [F.col("stops").desc(), F.col("destination").asc()])
 
 
