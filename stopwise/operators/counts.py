@@ -113,10 +113,16 @@ def destination_reach(pings: DataFrame) -> DataFrame:
     The distinct count is planned in two shuffles, first on
     (destination, vehicle) and then on destination, so a destination
     visited by many vehicles never has its vehicles gathered in one task.
+    Stops are counted inside the aggregate (see :func:`count_stops_by`).
     """
-    return filter_stops(pings).groupBy("destination").agg(
-        F.countDistinct("vehicle_id").alias("vehicles"),
-        F.count(F.lit(1)).alias("stops"),
+    stop = is_stop(F.col("destination"))
+    return (
+        pings.groupBy("destination")
+        .agg(
+            F.countDistinct(F.when(stop, F.col("vehicle_id"))).alias("vehicles"),
+            F.count(F.when(stop, F.lit(1))).alias("stops"),
+        )
+        .where(F.col("stops") > 0)
     )
 
 
