@@ -144,3 +144,25 @@ def test_large_table_numbering_matches_window(spark, monkeypatch):
     monkeypatch.setattr(ranking, "SINGLE_TASK_NUMBERING_ROWS", 10)
     got = {x.k: x.pos for x in ranking.number_rows(df, [F.col("k").desc()], "pos").collect()}
     assert got == {k: 5000 - k for k in range(5000)}
+
+
+def test_large_side_paths_give_the_same_answers(spark, r, ones, given, monkeypatch):
+    """With the size limits set to zero every join shuffles and T is numbered across tasks."""
+    from stopwise.operators import joins, ranking
+
+    small_fit = als.als_fit(r, init=ones)
+    small_u, small_t = _factors(small_fit)
+    u, t = given
+    small_recs = sorted(tuple(x) for x in rec.recommend_top_k(u, t, r, 2).collect())
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(ranking, "SINGLE_TASK_NUMBERING_ROWS", 0)
+    monkeypatch.setattr(rec, "SINGLE_TASK_NUMBERING_ROWS", 0)
+    monkeypatch.setattr(als, "fits_broadcast", lambda df, *a, **k: False)
+    monkeypatch.setattr(rec, "fits_broadcast", lambda df, *a, **k: False)
+    big_u, big_t = _factors(als.als_fit(r, init=ones))
+    assert big_u == pytest.approx(small_u, abs=1e-12) and big_t == pytest.approx(small_t, abs=1e-12)
+    big_recs = sorted(tuple(x) for x in rec.recommend_top_k(u, t, r, 2).collect())
+    assert big_recs == small_recs
+    scores = sorted((x.destination, x.score) for x in rec.candidate_scores(u, t, r, "25").collect())
+    assert scores == [("ID_D1", 5.0), ("ID_D3", 7.0)]
