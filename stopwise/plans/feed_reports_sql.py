@@ -36,8 +36,11 @@ PING_COLUMNS = "line_id, vehicle_id, coord_a, coord_b, tick, destination, is_mal
 PARSE_FEED_LINES_SQL = f"""{MAIN}
 SELECT {PING_COLUMNS} FROM pings_flagged"""
 
+# Arrival times as UTC wall-clock timestamps, the way Spark shows them in a UTC session.
+ARRIVAL_UTC = "arrival_ts AT TIME ZONE 'UTC'"
+
 MALFORMED_LINES_SQL = f"""{MAIN}
-SELECT line_id, arrival_ts, value, tick IS NOT NULL AS tick_ok, destination IS NOT NULL AS destination_ok
+SELECT line_id, {ARRIVAL_UTC} AS arrival_ts, value, tick IS NOT NULL AS tick_ok, destination IS NOT NULL AS destination_ok
 FROM pings_flagged WHERE is_malformed"""
 
 STOP_PINGS_SQL = f"""{MAIN}
@@ -157,8 +160,8 @@ SELECT destination, CAST(sum(m) AS BIGINT) AS main_stops, CAST(sum(s) AS BIGINT)
 REPEATED_LINES_SQL = """SELECT value, count(*) AS copies, count(DISTINCT line_id) AS ids
 FROM feed_lines WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2"""
 
-# Start of the 15-second arrival window, from exact microseconds.
-BATCH_START = "make_timestamptz(epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 15000000) + 15000000) % 15000000)"
+# Start of the 15-second arrival window, from exact microseconds, as a UTC wall-clock timestamp.
+BATCH_START = "make_timestamp(epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 15000000) + 15000000) % 15000000)"
 
 LINES_PER_ARRIVAL_BATCH_SQL = f"""{MAIN}
 SELECT {BATCH_START} AS batch_start,

@@ -5,6 +5,7 @@ query over that feed, whatever the micro-batch boundaries or restarts.
 """
 
 from stopwise.plans.feed_reports_sql import (
+    ARRIVAL_UTC,
     BOTH,
     MAIN,
     PINGS_PER_SLOT_SQL,
@@ -45,4 +46,5 @@ UNION ALL
 SELECT 'second' AS feed, count(*) AS lines, count(*) FILTER (WHERE is_malformed) AS malformed FROM second_flagged"""
 
 INGEST_FEED_LINES_SQL = f"""{MAIN}
-SELECT line_id, arrival_ts, vehicle_id, coord_a, coord_b, tick, destination, is_malformed FROM pings_flagged"""
+SELECT line_id, {ARRIVAL_UTC} AS arrival_ts, vehicle_id, coord_a, coord_b, tick, destination, is_malformed
+FROM pings_flagged"""
