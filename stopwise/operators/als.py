@@ -145,12 +145,29 @@ def objective(
     )
 
 
-def prepare_visits(visits: DataFrame, work_dir: str, buckets: int | None = None) -> DataFrame:
-    """R laid out for the loop: a table bucketed and sorted by vehicle under ``work_dir``."""
+# Cells of R per bucket when the bucket count is chosen from R's size.
+CELLS_PER_BUCKET = 4_000_000
+
+
+def bucket_count(cells: int, most: int) -> int:
+    """Buckets for R: one per ``CELLS_PER_BUCKET`` cells, at least 1 and at most ``most``."""
+    return max(1, min(most, -(-cells // CELLS_PER_BUCKET)))
+
+
+def prepare_visits(visits: DataFrame, work_dir: str, buckets: int | None = None) -> tuple[DataFrame, int]:
+    """R laid out for the loop: a table bucketed and sorted by vehicle under ``work_dir``.
+
+    Without ``buckets``, R is checkpointed once (so it is computed once),
+    counted, and given one bucket per ``CELLS_PER_BUCKET`` cells, up to
+    ``spark.sql.shuffle.partitions``.  Returns the table and its bucket count.
+    """
     spark = visits.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     r = visits.select("vehicle_id", "destination", F.col("visits").cast("bigint").alias("visits"))
-    return write_bucketed(r, f"{work_dir}/R", "vehicle_id", n)
+    if buckets is None:
+        ensure_spark_checkpoint_dir(spark)
+        r = r.checkpoint(eager=True)
+        buckets = bucket_count(r.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return write_bucketed(r, f"{work_dir}/R", "vehicle_id", buckets), buckets
 
 
 class AlsFit:
@@ -197,8 +214,7 @@ def als_fit(
     spark = visits.sparkSession
     ensure_spark_checkpoint_dir(spark)
     work = work_dir or new_run_dir(spark, "als")
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    r = prepare_visits(visits, work, n)
+    r, n = prepare_visits(visits, work, buckets)
     u = init if init is not None else starting_vehicle_factors(r, seed)
     # T always has one row per destination of R, so its size is measured once.
     small_t = fits_broadcast(r.select("destination").distinct())

@@ -39,7 +39,7 @@ def test_fleet_recommendation_has_no_product(spark):
 
 def test_vehicle_step_does_not_shuffle_r(spark, tmp_path):
     d = f"{data_root()}/sf0.001"
-    r = als.prepare_visits(snapshots.latest_visits(inputs.snapshots(spark, d)), str(tmp_path))
+    r, _ = als.prepare_visits(snapshots.latest_visits(inputs.snapshots(spark, d)), str(tmp_path), buckets=4)
     t = inputs.destination_factors(spark, d)
     plan = _plan(als.vehicle_step(r, t, broadcast_t=True))
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
