@@ -42,6 +42,20 @@ def start(job: StreamJob, checkpoint: str, interval: str | None = BATCH_INTERVAL
     return run_checkpointed(job.result, job.sink, checkpoint, mode=job.mode, interval=interval)
 
 
+def publish_totals(
+    totals: DataFrame, output_dir: str, checkpoint: str, interval: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Start a streaming aggregate that publishes all its current rows after every batch."""
+    return start(StreamJob(totals, "complete", sinks.publish_totals(output_dir)), checkpoint, interval)
+
+
+def save_visits(
+    visits: DataFrame, visits_dir: str, checkpoint: str, interval: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Start a streaming visit matrix that saves the cells each batch changed."""
+    return start(StreamJob(visits, "update", sinks.save_visits(visits_dir)), checkpoint, interval)
+
+
 def stops_per_vehicle_job(lines: DataFrame, output_dir: str) -> StreamJob:
     """Job 1: all-time stops per vehicle, all totals published after every batch."""
     return StreamJob(counts.stops_per_vehicle(parse_pings(lines)), "complete", sinks.publish_totals(output_dir))

@@ -122,3 +122,15 @@ def test_replayed_batch_keeps_finished_output_and_replaces_unfinished(spark, wor
     os.remove(f"{out}/batch_id=1/_SUCCESS")
     sinks.write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)
     assert [r.stops for r in sinks.read_latest(spark, out, schema).collect()] == [2]
+
+
+def test_publish_totals_query(spark, work):
+    from stopwise.streaming import jobs
+
+    landing, out = f"{work}/landing", f"{work}/out"
+    everything = _land(spark, landing, 0, BATCHES[0]).unionByName(_land(spark, landing, 1, BATCHES[1]))
+    stream = read_lines_stream(spark, f"{landing}/chunk-*", max_files_per_trigger=1)
+    q = jobs.publish_totals(counts.pings_per_slot(parse_pings(stream)), out, f"{work}/ckpt", interval=None)
+    q.awaitTermination()
+    got = {r.slot: r.pings for r in sinks.read_latest(spark, out, "slot bigint, pings bigint").collect()}
+    assert got == {r.slot: r.pings for r in counts.pings_per_slot(parse_pings(everything)).collect()}
