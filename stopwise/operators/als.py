@@ -221,7 +221,7 @@ def als_fit(
     t = None
     objectives: list[DataFrame] = []
     for i in range(1, iterations + 1):
-        # T is small and one aggregate away from the saved U, so it is not
+        # T is one aggregate away from the saved U, so it is not
         # materialised: the U table written below cuts the lineage.
         t = destination_step(r, u, reg)
         u = write_bucketed(
