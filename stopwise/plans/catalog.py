@@ -100,6 +100,10 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "stream_pings_per_slot": (sj.stream_pings_per_slot, sjs.STREAM_PINGS_PER_SLOT_SQL),
     "stream_stops_per_location": (sj.stream_stops_per_location, sjs.STREAM_STOPS_PER_LOCATION_SQL),
     "stream_top_destinations": (sj.stream_top_destinations, sjs.STREAM_TOP_DESTINATIONS_SQL),
+    "stream_top_destinations_per_slot": (
+        sj.stream_top_destinations_per_slot,
+        sjs.STREAM_TOP_DESTINATIONS_PER_SLOT_SQL,
+    ),
     "stream_top_locations": (sj.stream_top_locations, sjs.STREAM_TOP_LOCATIONS_SQL),
     "stream_malformed_counts": (sj.stream_malformed_counts, sjs.STREAM_MALFORMED_COUNTS_SQL),
     "stream_visit_matrix": (sj.stream_visit_matrix, sjs.STREAM_VISIT_MATRIX_SQL),

@@ -117,6 +117,16 @@ def published_ranking_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return sinks.read_all_complete(spark, out, RANKING_SCHEMA)
 
 
+def stream_top_destinations_per_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job 2 per 500-tick slot: the three busiest destinations of every slot over both feeds, ``Otro`` left out."""
+    run = storage.new_run_dir(spark, "stream_top_destinations_per_slot")
+    replay(
+        spark, tables_dir, run, {"main": MAIN_FEED, "second": SECOND_FEED},
+        lambda s: jobs.top_destinations_per_slot_job([s["main"], s["second"]], f"{run}/output"),
+    )
+    return sinks.read_latest(spark, f"{run}/output", "slot bigint, rank int, destination string, stops bigint")
+
+
 def stream_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 3: the ten coordinate pairs with the most stops in the main feed as a stream."""
     run = storage.new_run_dir(spark, "stream_top_locations")

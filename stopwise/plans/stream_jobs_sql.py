@@ -8,6 +8,7 @@ from stopwise.plans.feed_reports_sql import (
     ARRIVAL_UTC,
     BOTH,
     MAIN,
+    SLOT,
     PINGS_PER_SLOT_SQL,
     STOPS_PER_DESTINATION_SQL,
     STOPS_PER_LOCATION_SQL,
@@ -40,6 +41,17 @@ STREAM_TOP_DESTINATIONS_SQL = f"""{BOTH}
 SELECT CAST(row_number() OVER (ORDER BY stops DESC, destination) AS INTEGER) AS rank, destination, stops
 FROM counted ORDER BY stops DESC, destination LIMIT 3"""
 
+STREAM_TOP_DESTINATIONS_PER_SLOT_SQL = f"""{BOTH}
+, stops AS (
+    SELECT tick, destination FROM pings_stops UNION ALL SELECT tick, destination FROM second_stops
+), counted AS (
+    SELECT {SLOT} AS slot, destination, count(*) AS stops FROM stops
+    WHERE tick IS NOT NULL AND destination <> 'Otro' GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY slot ORDER BY stops DESC, destination) AS rn FROM counted
+)
+SELECT slot, CAST(rn AS INTEGER) AS rank, destination, stops FROM ranked WHERE rn <= 3"""
+
 STREAM_MALFORMED_COUNTS_SQL = f"""{BOTH}
 SELECT 'main' AS feed, count(*) AS lines, count(*) FILTER (WHERE is_malformed) AS malformed FROM pings_flagged
 UNION ALL

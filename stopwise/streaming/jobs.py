@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopwise.operators import counts
 from stopwise.operators.pings import CATCH_ALL, SLOT_WIDTH, label_feed, parse_pings, union_feeds
+from stopwise.operators.ranking import top_k_per_group
 from stopwise.streaming import sinks
 from stopwise.streaming.runner import BATCH_INTERVAL, run_checkpointed
 
@@ -94,6 +95,22 @@ def top_destinations_job(
     return StreamJob(totals, "complete", sinks.publish_ranking(output_dir, ranked))
 
 
+def top_destinations_per_slot_job(
+    feeds: Iterable[DataFrame],
+    output_dir: str,
+    k: int = 3,
+    exclude: Iterable[str] = (CATCH_ALL,),
+    width: int = SLOT_WIDTH,
+) -> StreamJob:
+    """The k busiest destinations of every slot over merged feeds, re-ranked after every batch."""
+    totals = counts.stops_per_destination_per_slot(union_feeds(*[parse_pings(f) for f in feeds]), width, exclude)
+
+    def ranked(batch: DataFrame) -> DataFrame:
+        return top_k_per_group(batch, ["slot"], k, [F.col("stops").desc(), F.col("destination").asc()])
+
+    return StreamJob(totals, "complete", sinks.publish_ranking(output_dir, ranked))
+
+
 def top_locations_job(lines: DataFrame, output_dir: str, k: int = 10) -> StreamJob:
     """Job 3: the k coordinate pairs with the most stops."""
     totals = counts.stops_per_location(parse_pings(lines))
