@@ -12,6 +12,7 @@ result, read back from its output folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,8 +52,11 @@ def replay(
     checkpoint = f"{run_dir}/checkpoint"
     half = (chunks + 1) // 2
     for first, end in ((0, half), (half, chunks)):
-        for landing in landings.values():
-            landing.land(first, end)
+        # Feeds land side by side (Spark runs jobs from several threads);
+        # within a feed the chunks land in order.
+        with ThreadPoolExecutor(max_workers=len(landings)) as pool:
+            for done in [pool.submit(landing.land, first, end) for landing in landings.values()]:
+                done.result()
         streams = {name: read_lines_stream(spark, r.pattern, files_per_batch) for name, r in landings.items()}
         query = start(build(streams), checkpoint, interval=None)
         query.awaitTermination()
