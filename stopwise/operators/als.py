@@ -55,7 +55,7 @@ def cells_per_vehicle(visits: DataFrame) -> DataFrame:
 
 
 def duplicated_start(visits: DataFrame, seed: int = SEED) -> DataFrame:
-    """The original trainer's start: a vehicle's factor counts once per cell it has.
+    """The duplicated start: a vehicle's starting factor counts once per cell it has.
 
     Returned as one row per vehicle with a ``weight`` column (its number of
     cells) instead of that many copies, so the first step costs the same

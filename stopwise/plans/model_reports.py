@@ -166,7 +166,7 @@ def fit_visit_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_factors_duplicated_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nine ALS iterations from the original trainer's duplicated start."""
+    """Nine ALS iterations from the duplicated start, where each vehicle's factor counts once per cell."""
     r = _latest(spark, tables_dir)
     return rounded(als.als_fit(r, init=als.duplicated_start(r)).model.factors())
 

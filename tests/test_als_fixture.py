@@ -1,4 +1,4 @@
-"""ALS and recommendation on the five-cell visit matrix of the original trainer."""
+"""ALS and recommendation on a five-cell visit matrix with known answers."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -91,7 +91,7 @@ def test_visit_matrix(a, ab):
 
 
 def test_ties_break_by_name(spark):
-    # Destination totals shaped like the original job's example comment.
+    # Destination totals with a tie at the cut and a tie below it.
     totals = spark.createDataFrame(
         [("escuela", 10), ("farmacia", 32), ("plaza", 32), ("kiosko", 7), ("planetario", 10)],
         "destination string, stops bigint",
