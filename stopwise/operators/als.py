@@ -24,7 +24,8 @@ that layout:
 
 Writing U after every iteration cuts the lineage of the loop (T is one
 aggregate away from the U it was solved from), keeps each step's plan
-small and survives the loss of executors.
+small and survives the loss of executors.  When R fits a single bucket,
+U is checkpointed instead, which saves the catalog work of a table.
 """
 
 from __future__ import annotations
@@ -224,9 +225,13 @@ def als_fit(
         # T is one aggregate away from the saved U, so it is not
         # materialised: the U table written below cuts the lineage.
         t = destination_step(r, u, reg)
-        u = write_bucketed(
-            vehicle_step(r, t, reg, broadcast_t=small_t), f"{work}/U{i}", "vehicle_id", n, partitioned=small_t
-        )
+        step = vehicle_step(r, t, reg, broadcast_t=small_t)
+        if n == 1:
+            # R fits one bucket: any layout of U joins it without a shuffle of
+            # R, so U is checkpointed rather than written as a catalog table.
+            u = step.checkpoint(eager=True)
+        else:
+            u = write_bucketed(step, f"{work}/U{i}", "vehicle_id", n, partitioned=small_t)
         if trace:
             objectives.append(objective(r, u, t, reg, broadcast_t=small_t))
     return AlsFit(Model(vehicles=u, destinations=t, visits=r), objectives)

@@ -166,3 +166,11 @@ def test_large_side_paths_give_the_same_answers(spark, r, ones, given, monkeypat
     assert big_recs == small_recs
     scores = sorted((x.destination, x.score) for x in rec.candidate_scores(u, t, r, "25").collect())
     assert scores == [("ID_D1", 5.0), ("ID_D3", 7.0)]
+
+
+def test_bucket_count_does_not_change_the_fit(r, ones):
+    one_u, one_t = _factors(als.als_fit(r, init=ones))
+    many_u, many_t = _factors(als.als_fit(r, init=ones, buckets=3))
+    assert many_u == pytest.approx(one_u, abs=1e-12) and many_t == pytest.approx(one_t, abs=1e-12)
+    assert als.bucket_count(0, 8) == 1 and als.bucket_count(als.CELLS_PER_BUCKET * 3 + 1, 8) == 4
+    assert als.bucket_count(als.CELLS_PER_BUCKET * 100, 8) == 8
