@@ -147,7 +147,7 @@ def objective(
 
 
 # Cells of R per bucket when the bucket count is chosen from R's size.
-CELLS_PER_BUCKET = 4_000_000
+CELLS_PER_BUCKET = 250_000
 
 
 def bucket_count(cells: int, most: int) -> int:
