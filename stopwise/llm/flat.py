@@ -95,16 +95,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+# Everything but letters, digits and the bytes of characters beyond ASCII.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+# ASCII capitals as small letters.
+SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
 class Words:
-    """The words of a column of texts: runs of characters other than white space.
+    """The words of a column of texts: runs of bytes outside ``between``, by default white space.
 
     ``start`` and ``end`` are byte ranges in ``raw``; the words of text ``i``
     are those from ``first[i]`` to ``first[i + 1]``.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, between: np.ndarray = SPACES):
         self.raw, self.at = text_bytes(column)
-        inside = ~SPACES[self.raw]
+        inside = ~between[self.raw]
         before = np.zeros(len(inside) + 1, bool)
         before[1:] = inside
         after = np.zeros(len(inside) + 1, bool)
@@ -115,5 +121,6 @@ class Words:
         self.end = np.flatnonzero(inside & ~after[1:]) + 1
         self.first = np.searchsorted(self.start, self.at)
 
-    def hashes(self) -> np.ndarray:
-        return RangeHash(self.raw).of(self.start, self.end)
+    def hashes(self, letters: np.ndarray | None = None) -> np.ndarray:
+        """Hash of every word, after mapping its bytes by the table ``letters`` if given."""
+        return RangeHash(self.raw if letters is None else letters[self.raw]).of(self.start, self.end)
