@@ -124,3 +124,11 @@ class Words:
     def hashes(self, letters: np.ndarray | None = None) -> np.ndarray:
         """Hash of every word, after mapping its bytes by the table ``letters`` if given."""
         return RangeHash(self.raw if letters is None else letters[self.raw]).of(self.start, self.end)
+
+    def runs(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Text and hash of each run of ``k`` words; a shorter text has one run, of all its words."""
+        count = np.diff(self.first)
+        runs = np.where(count > 0, np.maximum(count - k + 1, 1), 0)
+        text = np.repeat(np.arange(len(count)), runs)
+        start = self.first[:-1][text] + np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
+        return text, RangeHash(self.hashes()).of(start, np.minimum(start + k, self.first[1:][text]))

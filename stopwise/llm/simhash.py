@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.flat import RangeHash, Words, mix, slices
+from stopwise.llm.flat import Words, mix, slices
 
 BITS = 256
 TERM_WORDS = 3
@@ -33,12 +33,8 @@ def fingerprints(texts: pa.Array) -> list[str]:
     occurs twice weighs two, one that occurs four times three, and so on.
     """
     words = Words(texts)
-    ranges = RangeHash(words.hashes())
     count = np.diff(words.first)
-    terms = np.where(count > 0, np.maximum(count - TERM_WORDS + 1, 1), 0)
-    text = np.repeat(np.arange(len(count)), terms)
-    start = words.first[:-1][text] + np.arange(len(text)) - np.repeat(np.cumsum(terms) - terms, terms)
-    hashes = ranges.of(start, np.minimum(start + TERM_WORDS, words.first[1:][text]))
+    text, hashes = words.runs(TERM_WORDS)
     # Text and term in one number, so that one sort brings equal terms of a text together.
     key = np.sort((text.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
     new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
