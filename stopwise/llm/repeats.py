@@ -24,8 +24,8 @@ from stopwise.llm.flat import Words, slices, text_bytes
 from stopwise.llm.stored import keyed, stored
 from stopwise.llm.windows import segments
 
-_SEGMENTS = "id bigint, version bigint, start bigint, run bigint, label bigint, content bigint"
-_PIECES = "shard bigint, label bigint, content bigint, times bigint, id bigint, run bigint, piece binary"
+_SEGMENTS = "id bigint, version int, start int, run int, label bigint, content bigint"
+_PIECES = "shard bigint, label bigint, content bigint, times bigint, id bigint, run int, piece binary"
 _VERDICTS = "label bigint, content bigint, first_id bigint, spans array<struct<a:bigint,b:bigint>>"
 
 
@@ -63,9 +63,8 @@ def _find(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 found = segments(symbols, first, unit.width, unit.gram)
                 text = found.pop("text")
                 keys = {c: part[c].to_numpy(zero_copy_only=False)[text] for c in ("id", "version")}
-                yield pa.RecordBatch.from_pydict(
-                    keys | {c: found[c].astype(np.int64) for c in ("start", "run", "label", "content")}
-                )
+                places = {c: found[c].astype(np.int32) for c in ("start", "run")}
+                yield pa.RecordBatch.from_pydict(keys | places | {c: found[c] for c in ("label", "content")})
 
     return run
 
@@ -129,25 +128,26 @@ def covered(units: int, spans: list[dict]) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> DataFrame:
-    """The documents of :func:`keyed`, with ``spans`` of units covered by repeated windows (or null).
+    """``row`` (all input columns), ``text`` and ``spans`` of units covered by repeated windows (or null).
 
     With ``later_copies_only`` a window counts as repeated where an earlier
     document (by id) has it too, else wherever it occurs twice.
     """
-    rows = keyed(docs)
+    # Beside the id, a short hash of the text is enough to tell rows apart.
+    rows = keyed(docs).withColumn("version", F.hash("text"))
     texts = rows.select("id", "version", "text")
-    found = stored(texts.mapInArrow(_find(unit), _SEGMENTS), f"{unit.name}-stretches")
+    found = texts.mapInArrow(_find(unit), _SEGMENTS)
+    twice = found.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("label")
+    # Most labels occur once; finding them again costs less than keeping them all.
+    found = stored(found.join(twice, "label"), f"{unit.name}-stretches")
     windows = found.agg(F.sum("run")).first()[0] or 0
     shards = 1 + windows // unit.shard_units
 
     different = found.groupBy("label", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "version", "start", "run")).alias("at")
     )
-    twice = found.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("label")
-    wanted = (
-        different.join(twice, "label")
-        .groupBy("at.id", "at.version")
-        .agg(F.collect_list(F.struct("label", "content", "times", "at.start", "at.run")).alias("wanted"))
+    wanted = different.groupBy("at.id", "at.version").agg(
+        F.collect_list(F.struct("label", "content", "times", "at.start", "at.run")).alias("wanted")
     )
     # Rows of one document with one text need cutting once.
     pieces = (
@@ -157,7 +157,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> Data
     )
     verdicts = pieces.groupBy("shard").applyInPandas(_judge(unit), _VERDICTS)
 
-    whole: Column = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("run").alias("b")))
+    whole: Column = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("run").cast("bigint").alias("b")))
     spans = F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("spans")) if later_copies_only else F.col("spans")
     placed = F.transform(
         spans,
@@ -172,4 +172,9 @@ def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> Data
         .groupBy("id", "version")
         .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
-    return rows.join(by_document, ["id", "version"], "left")
+    # The text travels once, inside its row.
+    return (
+        rows.drop("text")
+        .join(by_document, ["id", "version"], "left")
+        .select("row", F.coalesce("row.text", F.lit("")).alias("text"), "spans")
+    )

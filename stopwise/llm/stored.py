@@ -17,7 +17,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that outlive any executor.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

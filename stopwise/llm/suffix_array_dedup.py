@@ -90,7 +90,7 @@ def _solve(shard: pd.DataFrame) -> list[np.ndarray]:
     return [runs_of(repeated[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
-BYTES = Unit("byte", MIN_BYTES, 100, 4_000_000, _solve)
+BYTES = Unit("byte", MIN_BYTES, 100, 2_000_000, _solve)
 
 _CLEANED = (
     "text string, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
@@ -128,7 +128,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     one, and a row that is there twice counts as two documents.  Input columns
     with the name of a result are replaced, others are kept.
     """
-    spans = repeated_spans(docs, BYTES, later_copies_only=False).select("row", "text", "spans")
+    spans = repeated_spans(docs, BYTES, later_copies_only=False)
     schema = f"row {docs.schema.simpleString()}, cleaned struct<{', '.join(':'.join(c.split()) for c in _CLEANED.split(', '))}>"
     cleaned = spans.mapInArrow(_remove, schema)
     names = [c.split()[0] for c in _CLEANED.split(", ")]

@@ -116,7 +116,7 @@ def _solve(shard: pd.DataFrame) -> list[np.ndarray]:
     return out
 
 
-WORDS = Unit("word", MIN_WORDS, 16, 500_000, _solve)
+WORDS = Unit("word", MIN_WORDS, 8, 150_000, _solve)
 
 _CLEANED = "text string, n_words bigint, n_removed bigint, kept_sha256 string"
 
@@ -155,7 +155,7 @@ def remove_known_passages(docs: DataFrame) -> DataFrame:
     text has no words.  Rows with one id do not remove each other's passages.
     Input columns with the name of a result are replaced, others are kept.
     """
-    spans = repeated_spans(docs, WORDS, later_copies_only=True).select("row", "text", "spans")
+    spans = repeated_spans(docs, WORDS, later_copies_only=True)
     schema = f"row {docs.schema.simpleString()}, cleaned struct<{', '.join(':'.join(c.split()) for c in _CLEANED.split(', '))}>"
     cleaned = spans.mapInArrow(_remove, schema)
     names = [c.split()[0] for c in _CLEANED.split(", ")]
