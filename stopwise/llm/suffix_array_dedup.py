@@ -90,7 +90,7 @@ def _solve(shard: pd.DataFrame) -> list[np.ndarray]:
     return [runs_of(repeated[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
-BYTES = Unit("byte", MIN_BYTES, 100, 2_000_000, _solve)
+BYTES = Unit("byte", MIN_BYTES, 100, 500_000, _solve)
 
 _CLEANED = (
     "text string, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
