@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.joins import BROADCAST_MAX_TEXT_BYTES, fits_broadcast, measure
+from stopwise.operators.joins import fits_broadcast, join_checked
 from stopwise.operators.ranking import SINGLE_TASK_NUMBERING_ROWS, number_rows, top_k_per_group
 
 # Decimal places of t used for ranking.
@@ -56,24 +56,17 @@ def score_candidates(pairs: DataFrame) -> DataFrame:
 def candidate_scores(u: DataFrame, t: DataFrame, visits: DataFrame, vehicle_id: str) -> DataFrame:
     """``vehicle_id, destination, u, t, score`` for every unvisited destination of one vehicle.
 
-    Each of the vehicle's factor rows gives one candidate per destination.
-    T is numbered once (by name), and each factor row is paired with
-    positions 1..|T| and joined on the position: an equi-join, so the
-    planner never falls back to a nested-loop product.
+    Each of the vehicle's (few) factor rows gives one candidate per
+    destination.  The unvisited destinations stay where they are, and the
+    factor rows are copied to them once their size is checked.
     """
-    size, text_bytes = measure(t)
-    small_t = size <= SINGLE_TASK_NUMBERING_ROWS and text_bytes <= BROADCAST_MAX_TEXT_BYTES
-    numbered = number_rows(
-        t.select("destination", F.col("factor").alias("t")), [F.col("destination").asc()], "pos", small=small_t
+    rows = filter_vehicle(u, vehicle_id).select("vehicle_id", F.col("factor").alias("u"))
+    unvisited = unvisited_destinations(t, visits, vehicle_id).select(
+        F.lit(vehicle_id).alias("vehicle_id"), "destination", F.col("factor").alias("t")
     )
-    positions = F.sequence(F.lit(1).cast("bigint"), F.lit(size).cast("bigint"))
-    rows = filter_vehicle(u, vehicle_id).select(
-        "vehicle_id", F.col("factor").alias("u"), F.explode(positions).alias("pos")
+    return score_candidates(join_checked(unvisited, rows, "vehicle_id")).select(
+        "vehicle_id", "destination", "u", "t", "score"
     )
-    if small_t:
-        numbered = F.broadcast(numbered)
-    pairs = rows.join(numbered, "pos").join(known_destinations(visits, vehicle_id), "destination", "left_anti")
-    return score_candidates(pairs).select("vehicle_id", "destination", "u", "t", "score")
 
 
 def _kind(u: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopwise import schemas
 from stopwise.operators.pings import parse_pings
@@ -16,10 +15,6 @@ SNAPSHOTS = "visit_snapshots"
 VEHICLE_FACTORS = "vehicle_factors"
 DESTINATION_FACTORS = "destination_factors"
 
-# Decimal places of doubles in reports.
-REPORT_DIGITS = 6
-
-
 def lines(spark: SparkSession, tables_dir: str, feed: str = MAIN_FEED) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, feed))
 
@@ -39,13 +34,3 @@ def vehicle_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def destination_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, DESTINATION_FACTORS, schemas.DESTINATION_FACTORS)
-
-
-def rounded(df: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:
-    """Round every double column for reporting."""
-    return df.select(
-        *[
-            F.round(F.col(f.name), digits).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )

@@ -9,7 +9,7 @@ from stopwise import schemas
 from stopwise.operators import als, recommend as rec, snapshots as snap
 from stopwise.operators.counts import visit_matrix as count_visits
 from stopwise.plans import inputs
-from stopwise.plans.inputs import MAIN_FEED, rounded
+from stopwise.plans.inputs import MAIN_FEED
 from stopwise.sources import sinks, storage
 from stopwise.sources.tables import read_table, table_path
 
@@ -71,7 +71,7 @@ def unvisited_destinations(spark: SparkSession, tables_dir: str, vehicle_id: str
 
 def candidate_scores(spark: SparkSession, tables_dir: str, vehicle_id: str = DEFAULT_VEHICLE) -> DataFrame:
     """Every unvisited destination of one vehicle scored as u * t."""
-    return rounded(
+    return (
         rec.candidate_scores(
             inputs.vehicle_factors(spark, tables_dir),
             inputs.destination_factors(spark, tables_dir),
@@ -86,7 +86,7 @@ def visits_with_saved_factors(spark: SparkSession, tables_dir: str) -> DataFrame
     u = inputs.vehicle_factors(spark, tables_dir).withColumnRenamed("factor", "u")
     t = inputs.destination_factors(spark, tables_dir).withColumnRenamed("factor", "t")
     cells = _latest(spark, tables_dir).join(u, "vehicle_id").join(t, "destination")
-    return rounded(
+    return (
         cells.select(
             "vehicle_id", "destination", "visits", "u", "t", (F.col("u") * F.col("t")).alias("predicted")
         )
@@ -97,7 +97,7 @@ def recommend_from_saved_model(
     spark: SparkSession, tables_dir: str, vehicle_id: str = DEFAULT_VEHICLE
 ) -> DataFrame:
     """The best-scoring unvisited destination of one vehicle."""
-    return rounded(
+    return (
         rec.recommend(
             inputs.vehicle_factors(spark, tables_dir),
             inputs.destination_factors(spark, tables_dir),
@@ -122,12 +122,12 @@ def recommend_fleet_from_saved_model(spark: SparkSession, tables_dir: str) -> Da
     _fleet(spark, tables_dir, 1).select("vehicle_id", "destination", "score").write.mode(
         "errorifexists"
     ).parquet(out)
-    return rounded(read_table(spark, out, schemas.RECOMMENDATIONS))
+    return read_table(spark, out, schemas.RECOMMENDATIONS)
 
 
 def recommend_fleet_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to three unvisited destinations per vehicle, ranked."""
-    return rounded(_fleet(spark, tables_dir, 3))
+    return _fleet(spark, tables_dir, 3)
 
 
 def recommended_destination_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,35 +145,35 @@ def starting_vehicle_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def als_sums_per_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two sums of the first destination step, per destination."""
     r = _latest(spark, tables_dir)
-    return rounded(als.destination_sums(r, als.starting_vehicle_factors(r)))
+    return als.destination_sums(r, als.starting_vehicle_factors(r))
 
 
 def destination_factor_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destination factors solved once from the starting vehicle factors."""
     r = _latest(spark, tables_dir)
-    return rounded(als.destination_step(r, als.starting_vehicle_factors(r)))
+    return als.destination_step(r, als.starting_vehicle_factors(r))
 
 
 def vehicle_factor_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle factors solved once from the saved destination factors."""
-    return rounded(als.vehicle_step(_latest(spark, tables_dir), inputs.destination_factors(spark, tables_dir)))
+    return als.vehicle_step(_latest(spark, tables_dir), inputs.destination_factors(spark, tables_dir))
 
 
 def fit_visit_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine ALS iterations on the visit matrix of the main feed."""
     r = count_visits(inputs.pings(spark, tables_dir, MAIN_FEED))
-    return rounded(als.als_fit(r).model.factors())
+    return als.als_fit(r).model.factors()
 
 
 def fit_factors_duplicated_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nine ALS iterations from the duplicated start, where each vehicle's factor counts once per cell."""
     r = _latest(spark, tables_dir)
-    return rounded(als.als_fit(r, init=als.duplicated_start(r)).model.factors())
+    return als.als_fit(r, init=als.duplicated_start(r)).model.factors()
 
 
 def als_objective_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ALS objective after each of the nine iterations on the saved visit matrix."""
-    return rounded(als.als_fit(_latest(spark, tables_dir), trace=True).objective_trace())
+    return als.als_fit(_latest(spark, tables_dir), trace=True).objective_trace()
 
 
 def als_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def als_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = model.visits.join(model.vehicles.withColumnRenamed("factor", "u"), "vehicle_id").join(
         model.destinations.withColumnRenamed("factor", "t"), "destination"
     )
-    return rounded(
+    return (
         cells.agg(
             F.count(F.lit(1)).alias("cells"),
             F.sqrt(F.avg((F.col("visits") - F.col("u") * F.col("t")) ** 2)).alias("rmse"),
@@ -198,7 +198,7 @@ def retrained_fleet_recommendations(spark: SparkSession, tables_dir: str) -> Dat
     U and T, with R as the visit history.
     """
     model = als.als_fit(_latest(spark, tables_dir)).model
-    return rounded(rec.recommend_all(model.vehicles, model.destinations, model.visits))
+    return rec.recommend_all(model.vehicles, model.destinations, model.visits)
 
 
 def train_visit_model(spark: SparkSession, tables_dir: str, models_root: str | None = None) -> DataFrame:
@@ -209,7 +209,7 @@ def train_visit_model(spark: SparkSession, tables_dir: str, models_root: str | N
     model = als.als_fit(_latest(spark, tables_dir)).model
     root = models_root or storage.new_run_dir(spark, "models")
     path = sinks.save_model(model, sinks.new_model_dir(root))
-    return rounded(sinks.load_model(spark, path).factors())
+    return sinks.load_model(spark, path).factors()
 
 
 def refresh_recommendations(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -230,4 +230,4 @@ def refresh_recommendations(spark: SparkSession, tables_dir: str, work_dir: str
     rec.recommend_all(saved.vehicles, saved.destinations, saved.visits).write.mode("errorifexists").parquet(
         recs_dir
     )
-    return rounded(read_table(spark, recs_dir, schemas.RECOMMENDATIONS))
+    return read_table(spark, recs_dir, schemas.RECOMMENDATIONS)

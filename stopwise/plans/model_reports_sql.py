@@ -4,8 +4,7 @@ Self-contained queries over the tables registered as views under their
 own names.  The ALS statements unroll the nine iterations into chained
 materialised CTEs, and the recommendation statements score every vehicle
 against every destination by brute force, so they check the distributed
-plans by a different route.  Doubles are rounded to 6 places, as the
-jobs report them.
+plans by a different route.
 """
 
 from stopwise.plans.feed_reports_sql import MAIN
@@ -45,15 +44,15 @@ SELECT 'destination' AS side, destination AS id, factor FROM destination_factors
 UNVISITED_DESTINATIONS_SQL = f"""SELECT destination, factor FROM destination_factors
 WHERE destination NOT IN (SELECT destination FROM visit_snapshots WHERE vehicle_id = {V})"""
 
-CANDIDATE_SCORES_SQL = f"""SELECT u.vehicle_id, d.destination, round(u.factor, 6) AS u, round(d.factor, 6) AS t,
-       round(u.factor * d.factor, 6) AS score
+CANDIDATE_SCORES_SQL = f"""SELECT u.vehicle_id, d.destination, u.factor AS u, d.factor AS t,
+       u.factor * d.factor AS score
 FROM vehicle_factors u
 JOIN destination_factors d ON d.destination NOT IN (SELECT destination FROM visit_snapshots WHERE vehicle_id = {V})
 WHERE u.vehicle_id = {V}"""
 
 VISITS_WITH_SAVED_FACTORS_SQL = f"""WITH r AS ({LATEST})
-SELECT r.vehicle_id, r.destination, r.visits, round(u.factor, 6) AS u, round(d.factor, 6) AS t,
-       round(u.factor * d.factor, 6) AS predicted
+SELECT r.vehicle_id, r.destination, r.visits, u.factor AS u, d.factor AS t,
+       u.factor * d.factor AS predicted
 FROM r JOIN vehicle_factors u ON u.vehicle_id = r.vehicle_id JOIN destination_factors d ON d.destination = r.destination"""
 
 
@@ -72,13 +71,13 @@ def _ranked_candidates(u: str, t: str, visited: str) -> str:
 SAVED_RANKED = "WITH " + _ranked_candidates("vehicle_factors", "destination_factors", "visit_snapshots")
 
 RECOMMEND_FROM_SAVED_MODEL_SQL = f"""{SAVED_RANKED}
-SELECT vehicle_id, destination, round(score, 6) AS score FROM ranked WHERE rn = 1 AND vehicle_id = {V}"""
+SELECT vehicle_id, destination, score AS score FROM ranked WHERE rn = 1 AND vehicle_id = {V}"""
 
 RECOMMEND_FLEET_FROM_SAVED_MODEL_SQL = f"""{SAVED_RANKED}
-SELECT vehicle_id, destination, round(score, 6) AS score FROM ranked WHERE rn = 1"""
+SELECT vehicle_id, destination, score AS score FROM ranked WHERE rn = 1"""
 
 RECOMMEND_FLEET_TOP3_SQL = f"""{SAVED_RANKED}
-SELECT vehicle_id, CAST(rn AS INTEGER) AS rank, destination, round(score, 6) AS score FROM ranked WHERE rn <= 3"""
+SELECT vehicle_id, CAST(rn AS INTEGER) AS rank, destination, score AS score FROM ranked WHERE rn <= 3"""
 
 RECOMMENDED_DESTINATION_COUNTS_SQL = f"""{SAVED_RANKED}
 SELECT destination, count(*) AS vehicles FROM ranked WHERE rn = 1 GROUP BY destination"""
@@ -88,16 +87,16 @@ FROM (SELECT DISTINCT vehicle_id FROM visit_snapshots)"""
 
 ALS_SUMS_PER_DESTINATION_SQL = f"""WITH r AS ({LATEST}),
 u AS (SELECT vehicle_id, {START} AS factor FROM (SELECT DISTINCT vehicle_id FROM r))
-SELECT r.destination, round(sum(u.factor * u.factor), 6) AS sum_sq, round(sum(r.visits * u.factor), 6) AS sum_prod
+SELECT r.destination, sum(u.factor * u.factor) AS sum_sq, sum(r.visits * u.factor) AS sum_prod
 FROM r JOIN u USING (vehicle_id) GROUP BY r.destination"""
 
 DESTINATION_FACTOR_STEP_SQL = f"""WITH r AS ({LATEST}),
 u AS (SELECT vehicle_id, {START} AS factor FROM (SELECT DISTINCT vehicle_id FROM r))
-SELECT r.destination, round(sum(r.visits * u.factor) / (sum(u.factor * u.factor) + {REG}), 6) AS factor
+SELECT r.destination, sum(r.visits * u.factor) / (sum(u.factor * u.factor) + {REG}) AS factor
 FROM r JOIN u USING (vehicle_id) GROUP BY r.destination"""
 
 VEHICLE_FACTOR_STEP_SQL = f"""WITH r AS ({LATEST})
-SELECT r.vehicle_id, round(sum(r.visits * t.factor) / (sum(t.factor * t.factor) + {REG}), 6) AS factor
+SELECT r.vehicle_id, sum(r.visits * t.factor) / (sum(t.factor * t.factor) + {REG}) AS factor
 FROM r JOIN destination_factors t USING (destination) GROUP BY r.vehicle_id"""
 
 
@@ -122,16 +121,16 @@ def als_ctes(r: str, iterations: int = 9, duplicated_start: bool = False) -> str
 
 
 def _factors(i: int) -> str:
-    return f"""SELECT 'vehicle' AS side, vehicle_id AS id, round(factor, 6) AS factor FROM u{i}
+    return f"""SELECT 'vehicle' AS side, vehicle_id AS id, factor AS factor FROM u{i}
 UNION ALL
-SELECT 'destination' AS side, destination AS id, round(factor, 6) AS factor FROM t{i}"""
+SELECT 'destination' AS side, destination AS id, factor AS factor FROM t{i}"""
 
 
 def _objective(r: str, i: int) -> str:
-    return f"""SELECT CAST({i} AS INTEGER) AS iteration, round(
+    return f"""SELECT CAST({i} AS INTEGER) AS iteration, 
     (SELECT sum(power(x.visits - u.factor * t.factor, 2)) FROM {r} x
         JOIN u{i} u USING (vehicle_id) JOIN t{i} t USING (destination))
-    + {REG} * ((SELECT sum(factor * factor) FROM u{i}) + (SELECT sum(factor * factor) FROM t{i})), 6) AS objective"""
+    + {REG} * ((SELECT sum(factor * factor) FROM u{i}) + (SELECT sum(factor * factor) FROM t{i})) AS objective"""
 
 
 FEED_R = f"""{MAIN}, r AS (
@@ -158,16 +157,16 @@ ALS_OBJECTIVE_TRACE_SQL = f"""{SNAPSHOT_R},
 
 ALS_TRAINING_ERROR_SQL = f"""{SNAPSHOT_R},
 {als_ctes("r")}
-SELECT count(*) AS cells, round(sqrt(avg(power(x.visits - u.factor * t.factor, 2))), 6) AS rmse,
-       round(avg(x.visits), 6) AS mean_visits
+SELECT count(*) AS cells, sqrt(avg(power(x.visits - u.factor * t.factor, 2))) AS rmse,
+       avg(x.visits) AS mean_visits
 FROM r x JOIN u9 u USING (vehicle_id) JOIN t9 t USING (destination)"""
 
 REFRESH_RECOMMENDATIONS_SQL = f"""{FEED_R},
 {als_ctes("r")},
 {_ranked_candidates("u9", "t9", "r")}
-SELECT vehicle_id, destination, round(score, 6) AS score FROM ranked WHERE rn = 1"""
+SELECT vehicle_id, destination, score AS score FROM ranked WHERE rn = 1"""
 
 RETRAINED_FLEET_RECOMMENDATIONS_SQL = f"""{SNAPSHOT_R},
 {als_ctes("r")},
 {_ranked_candidates("u9", "t9", "r")}
-SELECT vehicle_id, destination, round(score, 6) AS score FROM ranked WHERE rn = 1"""
+SELECT vehicle_id, destination, score AS score FROM ranked WHERE rn = 1"""

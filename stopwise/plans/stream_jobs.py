@@ -3,9 +3,9 @@
 A live deployment points :func:`stopwise.sources.feeds.read_lines_stream`
 at the collector's landing folder and runs with the 15-second trigger.
 Here a stored feed is replayed: :class:`~stopwise.sources.feeds.FeedReplay`
-lands it in arrival-ordered chunks, the first half is processed, the job
-stops, the second half lands and the job resumes from its checkpoint.  So
-every run also exercises a restart.  Each job returns its final published
+lands it in arrival-ordered chunks.  After each chunk the job resumes from its
+checkpoint, takes all that landed as one micro-batch, however many files it
+is, and stops.  Each job returns its final published
 result, read back from its output folder.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stopwise import schemas
 from stopwise.operators import als, recommend as rec
 from stopwise.plans import inputs
-from stopwise.plans.inputs import MAIN_FEED, SECOND_FEED, rounded
+from stopwise.plans.inputs import MAIN_FEED, SECOND_FEED
 from stopwise.sources import sinks, storage
 from stopwise.sources.feeds import FeedReplay, read_lines_stream
 from stopwise.streaming import jobs
@@ -38,9 +38,8 @@ def replay(
     feeds: dict[str, str],
     build: Callable[[dict[str, DataFrame]], StreamJob],
     chunks: int = REPLAY_CHUNKS,
-    files_per_batch: int = 1,
 ) -> None:
-    """Replay stored feeds through a streaming job, with one stop and restart.
+    """Replay stored feeds through a streaming job, one micro-batch for each chunk.
 
     ``feeds`` maps a feed name to its table; ``build`` turns the streaming
     lines of each feed into the job to run.
@@ -50,14 +49,13 @@ def replay(
         for name, table in feeds.items()
     }
     checkpoint = f"{run_dir}/checkpoint"
-    half = (chunks + 1) // 2
-    for first, end in ((0, half), (half, chunks)):
+    for chunk in range(chunks):
         # Feeds land side by side (Spark runs jobs from several threads);
         # within a feed the chunks land in order.
         with ThreadPoolExecutor(max_workers=len(landings)) as pool:
-            for done in [pool.submit(landing.land, first, end) for landing in landings.values()]:
+            for done in [pool.submit(landing.land, chunk, chunk + 1) for landing in landings.values()]:
                 done.result()
-        streams = {name: read_lines_stream(spark, r.pattern, files_per_batch) for name, r in landings.items()}
+        streams = {name: read_lines_stream(spark, r.pattern) for name, r in landings.items()}
         query = start(build(streams), checkpoint, interval=None)
         query.awaitTermination()
         if query.exception() is not None:
@@ -198,7 +196,7 @@ def stream_refresh_recommendations(
 
     replay(spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: jobs.visit_matrix_job(s["main"], visits_dir, after))
     retrain_and_publish(spark, visits_dir, models_root, published)
-    return rounded(sinks.read_published(spark, published, schemas.RECOMMENDATIONS))
+    return sinks.read_published(spark, published, schemas.RECOMMENDATIONS)
 
 
 def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,10 +3,8 @@
 Every writer puts one write into its own ``key=N`` folder.  Spark's commit
 protocol leaves a ``_SUCCESS`` marker only when the write finished, and
 every reader here skips folders without it, so a reader never sees half a
-batch.  Re-running a batch (as ``foreachBatch`` may after a failure) finds
-its folder finished and leaves it, since a replayed batch carries the same
-rows; only a folder left unfinished by a failed attempt of that same batch
-is replaced.
+batch.  Running a batch again (as ``foreachBatch`` may after a failure)
+computes it again and replaces its own folder, and no other.
 """
 
 from __future__ import annotations
@@ -28,17 +26,12 @@ VERSION_KEY = "version"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, key: str = BATCH_KEY) -> None:
-    """Write ``df`` as folder ``key=batch_id`` under ``root``, once.
+    """Write ``df`` as folder ``key=batch_id`` under ``root``, replacing an earlier attempt of this batch.
 
-    A finished folder is kept as it is; an unfinished one (from an attempt
-    of this batch that failed while writing) is replaced.
+    The rows are always computed: a streaming aggregate commits its state only
+    for a batch whose output was read.
     """
-    spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{key}={int(batch_id)}"
-    if storage.exists(spark, f"{path}/{storage.SUCCESS_MARKER}"):
-        return
-    mode = "overwrite" if storage.exists(spark, path) else "errorifexists"
-    df.write.mode(mode).parquet(path)
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{key}={int(batch_id)}")
 
 
 def latest_complete_id(spark: SparkSession, root: str, key: str = BATCH_KEY) -> int | None:

@@ -7,6 +7,7 @@ cluster's shared file system (HDFS, object stores) as well as locally.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,11 +55,15 @@ def work_root(spark: SparkSession) -> str:
     Jobs keep their checkpoints, landing folders and outputs below it, so a
     lost executor or a restarted driver finds them again.  The setting is
     ``spark.checkpoint.dir``, or the folder set by
-    ``SparkContext.setCheckpointDir``.
+    ``SparkContext.setCheckpointDir``.  Only a session that runs in one local
+    process gets a new temporary folder where both are unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stopwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise MissingWorkDirError(
             "set spark.checkpoint.dir to a folder on the cluster's shared file system"

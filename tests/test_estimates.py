@@ -6,7 +6,7 @@ from stopwise.plans import feed_reports as fr
 from tests.conftest import data_root
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
 def test_destination_reach_within_five_percent(spark, folder):
     tables = f"{data_root()}/{folder}"
     exact = {r.destination: r.vehicles for r in fr.destination_reach(spark, tables).collect()}
@@ -16,7 +16,7 @@ def test_destination_reach_within_five_percent(spark, folder):
         assert abs(est[d] - n) <= 0.05 * n, d
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
 def test_vehicles_per_slot_within_five_percent(spark, folder):
     tables = f"{data_root()}/{folder}"
     exact = {r.slot: r.vehicles for r in fr.vehicles_per_slot(spark, tables).collect()}
@@ -26,7 +26,7 @@ def test_vehicles_per_slot_within_five_percent(spark, folder):
         assert abs(est[s] - n) <= 0.05 * n, s
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
 def test_approx_top_destinations_bounds(spark, folder):
     tables = f"{data_root()}/{folder}"
     stops = fr.stops_without_catch_all(spark, tables)

@@ -12,6 +12,7 @@ from stopwise.sources import sinks
 from stopwise.sources.feeds import read_lines_stream
 from stopwise.streaming import sinks as stream_sinks
 from stopwise.streaming.runner import run_checkpointed
+from tests.conftest import data_root
 
 # Made-up feed lines for the test, including repeats and a late tick.
 BATCHES = [
@@ -110,14 +111,14 @@ def test_batch_ingest_keeps_every_row(spark, work):
     assert set(quarantined.columns) == {"line_id", "arrival_ts", "value"}
 
 
-def test_replayed_batch_keeps_finished_output_and_replaces_unfinished(spark, work):
+def test_replayed_batch_replaces_its_own_output_only(spark, work):
     import os
 
     out = f"{work}/out"
     schema = "vehicle_id string, stops bigint"
     sinks.write_batch(spark.createDataFrame([("a", 1)], schema), out, 0)
     sinks.write_batch(spark.createDataFrame([("a", 5)], schema), out, 0)
-    assert [r.stops for r in sinks.read_latest(spark, out, schema).collect()] == [1]
+    assert [r.stops for r in sinks.read_latest(spark, out, schema).collect()] == [5]
     spark.createDataFrame([("a", 99)], schema).write.parquet(f"{out}/batch_id=1")
     os.remove(f"{out}/batch_id=1/_SUCCESS")
     sinks.write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)
@@ -134,3 +135,47 @@ def test_publish_totals_query(spark, work):
     q.awaitTermination()
     got = {r.slot: r.pings for r in sinks.read_latest(spark, out, "slot bigint, pings bigint").collect()}
     assert got == {r.slot: r.pings for r in counts.pings_per_slot(parse_pings(everything)).collect()}
+
+
+@pytest.mark.parametrize("kind", ["totals", "visits"])
+def test_restart_after_a_crash_between_write_and_commit(spark, work, kind):
+    from dataclasses import replace
+
+    from stopwise.streaming import jobs
+
+    landing, out, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    everything = _land(spark, landing, 0, BATCHES[0]).unionByName(_land(spark, landing, 1, BATCHES[1]))
+
+    def job():
+        lines = read_lines_stream(spark, f"{landing}/chunk-*", max_files_per_trigger=1)
+        return jobs.stops_per_vehicle_job(lines, out) if kind == "totals" else jobs.visit_matrix_job(lines, out)
+
+    def crash(batch, batch_id):
+        job().sink(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("lost between write and commit")
+
+    with pytest.raises(Exception, match="lost between write and commit"):
+        jobs.start(replace(job(), sink=crash), checkpoint, interval=None).awaitTermination()
+    jobs.start(job(), checkpoint, interval=None).awaitTermination()
+    pings = parse_pings(everything)
+    if kind == "totals":
+        got, exact = sinks.read_latest(spark, out, "vehicle_id string, stops bigint"), counts.stops_per_vehicle(pings)
+    else:
+        got, exact = sinks.load_visits(spark, out), counts.visit_matrix(pings)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exact.collect()))
+
+    with pytest.raises(jobs.ExistingOutputError):
+        jobs.start(job(), f"{work}/other", interval=None)
+
+
+def test_micro_batches_do_not_depend_on_the_number_of_files(spark, work):
+    from stopwise.plans.stream_jobs import replay
+    from stopwise.sources import storage
+    from stopwise.streaming import jobs
+
+    tables = f"{data_root()}/sf0.001"
+    many = f"{work}/tables"
+    spark.read.parquet(f"{tables}/feed_lines.parquet").repartition(24).write.parquet(f"{many}/feed_lines.parquet")
+    replay(spark, many, f"{work}/run", {"main": "feed_lines"}, lambda s: jobs.pings_per_slot_job(s["main"], f"{work}/out"), chunks=3)
+    assert storage.complete_ids(spark, f"{work}/out", sinks.BATCH_KEY) == [0, 1, 2]
