@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
@@ -75,6 +76,11 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
             yield batch.slice(a, b - a)
 
 
+def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with the text inside its ``row`` as a column, so that texts travel once."""
+    return batch.append_column("text", pc.fill_null(pc.struct_field(batch["row"], "text"), ""))
+
+
 def offsets(column: pa.Array) -> np.ndarray:
     kind = np.int64 if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else np.int32
     if not len(column):

@@ -128,7 +128,7 @@ def covered(units: int, spans: list[dict]) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> DataFrame:
-    """``row`` (all input columns), ``text`` and ``spans`` of units covered by repeated windows (or null).
+    """``row`` (all input columns) and ``spans`` of units covered by repeated windows (or null).
 
     With ``later_copies_only`` a window counts as repeated where an earlier
     document (by id) has it too, else wherever it occurs twice.
@@ -176,5 +176,5 @@ def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> Data
     return (
         rows.drop("text")
         .join(by_document, ["id", "version"], "left")
-        .select("row", F.coalesce("row.text", F.lit("")).alias("text"), "spans")
+        .select("row", "spans")
     )

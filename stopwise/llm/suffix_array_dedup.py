@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm.flat import slices, text_bytes
+from stopwise.llm.flat import slices, text_bytes, with_text
 from stopwise.llm.repeats import Unit, covered, repeated_spans, runs_of
 from stopwise.llm.stored import with_results
 from stopwise.sources.tables import table_path
@@ -99,7 +99,7 @@ _CLEANED = (
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(with_text(batch), "text"):
             raw, at = text_bytes(part["text"])
             out = {c: [] for c in ("text", "n_bytes", "n_removed", "n_spans", "kept_sha256")}
             for i, spans in enumerate(part["spans"].to_pylist()):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm.flat import Words, slices
+from stopwise.llm.flat import Words, slices, with_text
 from stopwise.llm.repeats import Unit, covered, repeated_spans, runs_of
 from stopwise.llm.stored import with_results
 from stopwise.sources.tables import table_path
@@ -123,7 +123,7 @@ _CLEANED = "text string, n_words bigint, n_removed bigint, kept_sha256 string"
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(with_text(batch), "text"):
             words = Words(part["text"])
             data = words.raw.tobytes()
             out = {c: [] for c in ("text", "n_words", "n_removed", "kept_sha256")}

@@ -23,7 +23,7 @@ from stopwise.sources.tables import table_path
 
 KEYS = ["source", "lang", "tokenizer"]
 _DELTA = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _count(path: str):

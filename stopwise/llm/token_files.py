@@ -36,7 +36,7 @@ _BLOCK = 512
 FILE_TOKENS = 8_000_000
 # Tokens decoded at a time when files are read from end to end.
 READ_TOKENS = 2_000_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _FILES = "part bigint, number bigint, path string, documents bigint, tokens bigint"
 _READ = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"

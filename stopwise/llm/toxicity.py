@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm.flat import SIGNS, SMALL, Words, slices
+from stopwise.llm.flat import SIGNS, SMALL, Words, slices, with_text
 from stopwise.llm.stored import NO_ID, keyed, stored
 from stopwise.sources.tables import table_path
 
@@ -197,7 +197,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         index = shared.value
         done: dict[bytes, tuple[float, list[int]]] = {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(with_text(batch), "text"):
                 text, terms, times = term_counts(part)
                 place = np.searchsorted(index.terms, terms)
                 place[place == len(index.terms)] = 0
@@ -220,7 +220,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     schema = f"row {docs.schema.simpleString()}, score double, evidence array<bigint>"
     return (
         keyed(docs)
-        .select("row", "text")
+        .select("row")
         .mapInArrow(run, schema)
         .select("row", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
     )
