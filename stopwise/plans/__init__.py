@@ -12,6 +12,6 @@ session's checkpoint folder and return what they wrote, read back.
   training and recommendations.
 * :mod:`stopwise.plans.stream_jobs` - the streaming jobs, replaying a
   stored feed in arrival order.
-* :mod:`stopwise.plans.sql` - DuckDB statements of what the exact jobs
+* the ``*_sql`` modules beside them - DuckDB statements of what the exact jobs
   return, used to cross-check them.
 """
