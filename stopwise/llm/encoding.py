@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pieces remembered in each Python worker, at about 200 bytes each.
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 450_000
 
 # A space before anything but a letter, digit or ASCII sign may belong to the piece before it.
 _UNSAFE_SPACE = r" ([^\p{L}\p{N}!-~]|$)"
