@@ -12,32 +12,32 @@ over one side, so the objective never rises.  This differs from MLlib's
 ``ALS``, which scales the regulariser by each row's number of ratings.
 
 Execution plan.  R is written once as a table bucketed and sorted by
-vehicle, and every new U is written the same way, so both steps reuse
-that layout:
+vehicle, and both steps reuse that layout:
 
 * vehicle step: R joins T (broadcast when its measured size allows) and
   aggregates by vehicle on R's buckets, with no shuffle at all;
-* destination step: R joins U bucket by bucket on vehicle, with no
-  shuffle of either side, and aggregates by destination with a partial
-  aggregate, so only one partial row per destination and task crosses
-  the network.
-
-Writing U after every iteration cuts the lineage of the loop (T is one
-aggregate away from the U it was solved from), keeps each step's plan
-small and survives the loss of executors.  When R fits a single bucket,
-U is checkpointed instead, which saves the catalog work of a table.
+* destination step: U, one row per vehicle, is sent to R's buckets.  R stays
+  where it is and is aggregated by destination with a partial aggregate, so
+  only one partial row per destination and task crosses the network.
+
+T and U are checkpointed in every iteration.  This cuts the lineage of the
+loop, keeps each step's plan small and survives the loss of executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopwise import schemas
 from stopwise.functions import starting_factor
 from stopwise.operators.joins import fits_broadcast, join_checked
 from stopwise.sources.sinks import Model
 from stopwise.sources.storage import ensure_spark_checkpoint_dir, new_run_dir
-from stopwise.sources.tables import write_bucketed
+from stopwise.sources.tables import bucketed_table, read_table
 
 REG = 3.14
 ITERATIONS = 9
@@ -85,11 +85,6 @@ def _solve(sums: DataFrame, key: str, reg: float) -> DataFrame:
     return sums.select(key, (F.col("sum_prod") / (F.col("sum_sq") + F.lit(float(reg)))).alias("factor"))
 
 
-def distinct_visits(visits: DataFrame) -> DataFrame:
-    """R with rows equal in all three columns kept once."""
-    return visits.select("vehicle_id", "destination", "visits").distinct()
-
-
 def join_vehicle_factors(visits: DataFrame, u: DataFrame) -> DataFrame:
     """Cells of R with their vehicle's factor (and weight, when U has one)."""
     return visits.join(u, "vehicle_id")
@@ -155,39 +150,41 @@ def bucket_count(cells: int, most: int) -> int:
     return max(1, min(most, -(-cells // CELLS_PER_BUCKET)))
 
 
-def prepare_visits(visits: DataFrame, work_dir: str, buckets: int | None = None) -> tuple[DataFrame, int]:
+@contextmanager
+def visits_by_vehicle(
+    visits: DataFrame, work_dir: str, buckets: int | None = None, stored: bool = False
+) -> Iterator[tuple[DataFrame, int]]:
     """R laid out for the loop: a table bucketed and sorted by vehicle under ``work_dir``.
 
-    Without ``buckets``, R is checkpointed once (so it is computed once),
-    counted, and given one bucket per ``CELLS_PER_BUCKET`` cells, up to
-    ``spark.sql.shuffle.partitions``.  Returns the table and its bucket count.
+    Without ``buckets``, R is counted and given one bucket per
+    ``CELLS_PER_BUCKET`` cells, up to the number that Spark allows a table.
+    R is checkpointed first, so that it is computed once, unless ``stored``
+    says that it is read straight from files.  Gives the table and its bucket
+    count; the files outlive the block.
     """
     spark = visits.sparkSession
     r = visits.select("vehicle_id", "destination", F.col("visits").cast("bigint").alias("visits"))
     if buckets is None:
-        ensure_spark_checkpoint_dir(spark)
-        r = r.checkpoint(eager=True)
-        buckets = bucket_count(r.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return write_bucketed(r, f"{work_dir}/R", "vehicle_id", buckets), buckets
+        if not stored:
+            ensure_spark_checkpoint_dir(spark)
+            r = r.checkpoint(eager=True)
+        buckets = bucket_count(r.count(), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with bucketed_table(r, f"{work_dir}/R", "vehicle_id", buckets) as table:
+        yield table, buckets
 
 
 class AlsFit:
     """The result of :func:`als_fit`: the final model and one objective per iteration."""
 
-    def __init__(self, model: Model, objectives: list[DataFrame]):
+    def __init__(self, model: Model, objectives: list[float]):
         self.model = model
-        self._objectives = objectives
+        self.objectives = objectives
 
     def objective_trace(self) -> DataFrame:
         """``iteration, objective`` after each iteration."""
-        rows = [
-            o.select(F.lit(i + 1).cast("int").alias("iteration"), "objective")
-            for i, o in enumerate(self._objectives)
-        ]
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out
+        return self.model.visits.sparkSession.createDataFrame(
+            list(enumerate(self.objectives, start=1)), "iteration int, objective double"
+        )
 
 
 def als_fit(
@@ -199,44 +196,32 @@ def als_fit(
     trace: bool = False,
     buckets: int | None = None,
     work_dir: str | None = None,
+    stored: bool = False,
 ) -> AlsFit:
     """Fit one factor per vehicle and destination to R by alternating steps.
 
     ``init`` gives starting vehicle factors (``vehicle_id, factor`` and an
     optional ``weight``); by default they come from
     :func:`starting_vehicle_factors`.  With ``trace`` the objective after
-    each iteration is kept (computed lazily from the saved factors).
-    R and every U are written as tables bucketed by vehicle below
-    ``work_dir`` (a new folder under the session's checkpoint folder by
-    default).
+    each iteration is kept.  R is written below ``work_dir`` (a new folder
+    under the session's checkpoint folder by default); ``stored`` says that
+    ``visits`` is read straight from files and needs no copy before that.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     spark = visits.sparkSession
     ensure_spark_checkpoint_dir(spark)
     work = work_dir or new_run_dir(spark, "als")
-    r, n = prepare_visits(visits, work, buckets)
-    u = init if init is not None else starting_vehicle_factors(r, seed)
-    # T always has one row per destination of R, so its size is measured once.
-    small_t = fits_broadcast(r.select("destination").distinct())
-    t = None
-    objectives: list[DataFrame] = []
-    for i in range(1, iterations + 1):
-        # T is one aggregate away from the saved U, so it is not
-        # materialised: the U table written below cuts the lineage.
-        t = destination_step(r, u, reg)
-        step = vehicle_step(r, t, reg, broadcast_t=small_t)
-        if n == 1:
-            # R fits one bucket: any layout of U joins it without a shuffle of
-            # R, so U is checkpointed rather than written as a catalog table.
-            u = step.checkpoint(eager=True)
-        else:
-            u = write_bucketed(step, f"{work}/U{i}", "vehicle_id", n, partitioned=small_t)
-        if trace:
-            objectives.append(objective(r, u, t, reg, broadcast_t=small_t))
-    return AlsFit(Model(vehicles=u, destinations=t, visits=r), objectives)
-
-
-def train(visits: DataFrame, **kwargs) -> Model:
-    """Fit with the default settings and return the model."""
-    return als_fit(visits, **kwargs).model
+    objectives: list[float] = []
+    with visits_by_vehicle(visits, work, buckets, stored) as (r, n):
+        u = init if init is not None else starting_vehicle_factors(r, seed)
+        small_t = None
+        for _ in range(iterations):
+            t = destination_step(r, u.repartition(n, "vehicle_id"), reg).checkpoint(eager=True)
+            if small_t is None:
+                # T always has one row per destination of R, so it is measured once.
+                small_t = fits_broadcast(t)
+            u = vehicle_step(r, t, reg, broadcast_t=small_t).checkpoint(eager=True)
+            if trace:
+                objectives.append(objective(r, u, t, reg, broadcast_t=small_t).first()["objective"])
+    return AlsFit(Model(vehicles=u, destinations=t, visits=read_table(spark, f"{work}/R", schemas.VISITS)), objectives)

@@ -67,6 +67,21 @@ def timed_pings(pings: DataFrame, width: int = SLOT_WIDTH) -> DataFrame:
     return with_slot(pings.where(F.col("tick").isNotNull()), width)
 
 
+def current_positions(pings: DataFrame) -> DataFrame:
+    """``vehicle_id, coord_a, coord_b, tick, destination`` of each vehicle's ping with the largest tick.
+
+    Among equal ticks the later arrival wins, then the larger ``line_id``.
+    Pings without a vehicle or a tick are left out.  One aggregate with a
+    partial step, so a vehicle with very many pings costs no more than others.
+    """
+    order = ["tick", "arrival_ts", "line_id"]
+    known = pings.where(F.col("vehicle_id").isNotNull() & F.col("tick").isNotNull())
+    last = F.max(F.struct(*order, "coord_a", "coord_b", "destination")).alias("last")
+    return known.groupBy("vehicle_id").agg(last).select(
+        "vehicle_id", "last.coord_a", "last.coord_b", "last.tick", "last.destination"
+    )
+
+
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """Merge feeds by column name, keeping every row (``UNION ALL``)."""
     if not feeds:

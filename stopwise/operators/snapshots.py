@@ -53,6 +53,24 @@ def visit_changes_per_batch(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def visit_differences(saved: DataFrame, counted: DataFrame) -> DataFrame:
+    """Cells whose visits differ between two visit matrices, a missing cell counting as 0.
+
+    Both sides are added up per cell in one aggregation, with no join.
+    """
+    none = F.lit(0).cast("bigint")
+    cell = ["vehicle_id", "destination"]
+    both = saved.select(*cell, F.col("visits").alias("saved_visits"), none.alias("counted_visits")).unionByName(
+        counted.select(*cell, none.alias("saved_visits"), F.col("visits").alias("counted_visits"))
+    )
+    return (
+        both.groupBy(*cell)
+        .agg(F.sum("saved_visits").alias("saved_visits"), F.sum("counted_visits").alias("counted_visits"))
+        .withColumn("difference", F.col("saved_visits") - F.col("counted_visits"))
+        .where("difference <> 0")
+    )
+
+
 def vehicle_history(visits: DataFrame, vehicle_id: str) -> DataFrame:
     """``destination, visits``: what one vehicle has visited."""
     return visits.where(F.col("vehicle_id") == F.lit(vehicle_id)).select("destination", "visits")

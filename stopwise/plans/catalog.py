@@ -65,6 +65,8 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "latest_visit_matrix": (mr.latest_visit_matrix, mrs.LATEST_VISIT_MATRIX_SQL),
     "visits_as_of": (mr.visits_as_of, mrs.VISITS_AS_OF_SQL),
     "distinct_snapshot_rows": (mr.distinct_snapshot_rows, mrs.DISTINCT_SNAPSHOT_ROWS_SQL),
+    "compact_saved_visits": (mr.compact_saved_visits, mrs.COMPACT_SAVED_VISITS_SQL),
+    "audit_saved_visits": (mr.audit_saved_visits, mrs.AUDIT_SAVED_VISITS_SQL),
     "visit_changes_per_batch": (mr.visit_changes_per_batch, mrs.VISIT_CHANGES_PER_BATCH_SQL),
     "vehicle_history": (mr.vehicle_history, mrs.VEHICLE_HISTORY_SQL),
     "load_saved_model": (mr.load_saved_model, mrs.LOAD_SAVED_MODEL_SQL),
@@ -105,6 +107,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
         sjs.STREAM_TOP_DESTINATIONS_PER_SLOT_SQL,
     ),
     "stream_top_locations": (sj.stream_top_locations, sjs.STREAM_TOP_LOCATIONS_SQL),
+    "stream_current_positions": (sj.stream_current_positions, sjs.STREAM_CURRENT_POSITIONS_SQL),
     "stream_malformed_counts": (sj.stream_malformed_counts, sjs.STREAM_MALFORMED_COUNTS_SQL),
     "stream_visit_matrix": (sj.stream_visit_matrix, sjs.STREAM_VISIT_MATRIX_SQL),
     "stream_refresh_recommendations": (

@@ -41,6 +41,27 @@ def distinct_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.distinct_snapshot_rows(inputs.snapshots(spark, tables_dir))
 
 
+def compact_saved_visits(spark: SparkSession, tables_dir: str, up_to: int = DEFAULT_AS_OF) -> DataFrame:
+    """The saved visit matrix after merging its batches through ``up_to`` into one.
+
+    The merged batch is written to a new folder and read back; later batches
+    stay as they are, with replayed writes removed.
+    """
+    saved = inputs.snapshots(spark, tables_dir)
+    last = saved.where(F.col("batch_id") <= up_to).agg(F.max("batch_id")).first()[0]
+    rows = snap.distinct_snapshot_rows(saved)
+    if last is None:
+        return rows
+    root = storage.new_run_dir(spark, "compact_saved_visits")
+    sinks.write_merged(saved, root, last)
+    return sinks.read_visit_snapshots(spark, root).unionByName(rows.where(F.col("batch_id") > last))
+
+
+def audit_saved_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells whose saved visits differ from a recount of the main feed."""
+    return snap.visit_differences(_latest(spark, tables_dir), count_visits(inputs.pings(spark, tables_dir, MAIN_FEED)))
+
+
 def visit_changes_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells written and visits added by each saved micro-batch."""
     return snap.visit_changes_per_batch(inputs.snapshots(spark, tables_dir))
@@ -223,7 +244,7 @@ def refresh_recommendations(spark: SparkSession, tables_dir: str, work_dir: str
     matrix_dir = f"{work}/visit_matrix"
     count_visits(inputs.pings(spark, tables_dir, MAIN_FEED)).write.mode("errorifexists").parquet(matrix_dir)
     r = read_table(spark, matrix_dir, schemas.VISITS)
-    model = als.als_fit(r).model
+    model = als.als_fit(r, stored=True).model
     model_dir = sinks.save_model(model, sinks.new_model_dir(f"{work}/models"))
     saved = sinks.load_model(spark, model_dir)
     recs_dir = f"{work}/recommendations"

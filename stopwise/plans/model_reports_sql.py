@@ -25,6 +25,22 @@ WHERE batch_id <= {AS_OF} GROUP BY vehicle_id, destination"""
 
 DISTINCT_SNAPSHOT_ROWS_SQL = "SELECT DISTINCT batch_id, vehicle_id, destination, visits FROM visit_snapshots"
 
+COMPACT_SAVED_VISITS_SQL = f"""WITH merged AS (SELECT max(batch_id) AS last FROM visit_snapshots WHERE batch_id <= {AS_OF})
+SELECT last AS batch_id, vehicle_id, destination, max(visits) AS visits
+FROM visit_snapshots, merged WHERE batch_id <= last GROUP BY last, vehicle_id, destination
+UNION ALL
+SELECT DISTINCT batch_id, vehicle_id, destination, visits
+FROM visit_snapshots, merged WHERE last IS NULL OR batch_id > last"""
+
+AUDIT_SAVED_VISITS_SQL = f"""{MAIN}
+, saved AS ({LATEST}),
+counted AS (SELECT vehicle_id, destination, count(*) AS visits FROM pings_stops GROUP BY vehicle_id, destination)
+SELECT coalesce(s.vehicle_id, c.vehicle_id) AS vehicle_id, coalesce(s.destination, c.destination) AS destination,
+       coalesce(s.visits, 0) AS saved_visits, coalesce(c.visits, 0) AS counted_visits,
+       coalesce(s.visits, 0) - coalesce(c.visits, 0) AS difference
+FROM saved s FULL JOIN counted c ON s.vehicle_id = c.vehicle_id AND s.destination = c.destination
+WHERE coalesce(s.visits, 0) <> coalesce(c.visits, 0)"""
+
 VISIT_CHANGES_PER_BATCH_SQL = """WITH rows AS (SELECT DISTINCT batch_id, vehicle_id, destination, visits FROM visit_snapshots),
 changes AS (
     SELECT batch_id, visits - coalesce(max(visits) OVER (

@@ -136,6 +136,18 @@ def stream_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_latest(spark, f"{run}/output", "rank int, coord_a string, coord_b string, stops bigint")
 
 
+def stream_current_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest known position of every vehicle, both feeds streaming."""
+    run = storage.new_run_dir(spark, "stream_current_positions")
+    replay(
+        spark, tables_dir, run, {"main": MAIN_FEED, "second": SECOND_FEED},
+        lambda s: jobs.current_positions_job([s["main"], s["second"]], f"{run}/output"),
+    )
+    return sinks.read_latest(
+        spark, f"{run}/output", "vehicle_id string, coord_a string, coord_b string, tick bigint, destination string"
+    )
+
+
 def stream_malformed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of received and malformed lines per feed, both feeds streaming."""
     run = storage.new_run_dir(spark, "stream_malformed_counts")
@@ -165,7 +177,7 @@ def retrain_and_publish(spark: SparkSession, visits_dir: str, models_root: str,
     batch id, or None when nothing is saved yet.  At fleet scale this runs
     as its own scheduled job, since it reads only the saved folders.
     """
-    last = sinks.latest_complete_id(spark, visits_dir)
+    last = sinks.latest_visit_batch(spark, visits_dir)
     if last is None:
         return None
     if last in storage.complete_ids(spark, published_root, sinks.VERSION_KEY):

@@ -32,6 +32,13 @@ STREAM_VISIT_MATRIX_SQL = VISIT_MATRIX_SQL
 
 STREAM_REFRESH_RECOMMENDATIONS_SQL = REFRESH_RECOMMENDATIONS_SQL
 
+STREAM_CURRENT_POSITIONS_SQL = f"""{BOTH}
+SELECT vehicle_id, coord_a, coord_b, tick, destination
+FROM (SELECT * FROM pings UNION ALL SELECT * FROM second)
+WHERE vehicle_id IS NOT NULL AND tick IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vehicle_id
+    ORDER BY tick DESC, arrival_ts DESC NULLS LAST, line_id DESC NULLS LAST) = 1"""
+
 STREAM_TOP_DESTINATIONS_SQL = f"""{BOTH}
 , counted AS (
     SELECT destination, count(*) AS stops FROM (

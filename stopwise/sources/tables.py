@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,29 +70,25 @@ def read_named(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return read_table(spark, table_path(tables_dir, name), schema)
 
 
-def write_bucketed(
-    df: DataFrame, path: str, key: str, buckets: int, partitioned: bool = False
-) -> DataFrame:
-    """Write ``df`` as a table bucketed and sorted by ``key`` at ``path``, and read it back.
+@contextmanager
+def bucketed_table(df: DataFrame, path: str, key: str, buckets: int) -> Iterator[DataFrame]:
+    """``df`` written at ``path`` as a table bucketed and sorted by ``key``.
 
-    Joins and aggregations on ``key`` between tables with the same bucket
-    count then run without shuffling either side, and the table (unlike a
-    cached result) survives the loss of an executor.  The table is
-    registered in the session catalog under a fresh name, since bucketing
-    is catalog metadata.  ``partitioned`` says ``df`` is already
-    hash-partitioned by ``key`` into ``buckets`` partitions (as an aggregate
-    over a table bucketed the same way is), so each task writes one bucket
-    without another shuffle.
+    Joins and aggregations on ``key`` then leave the table's rows where they
+    are, and the table (unlike a cached result) survives the loss of an
+    executor.  Bucketing is catalog metadata, so the table is registered under
+    a fresh name, which is dropped after the block; the files stay.
     """
-    import uuid
-
     name = f"stopwise_{uuid.uuid4().hex}"
-    laid_out = df if partitioned else df.repartition(buckets, key)
     (
-        laid_out.write.mode("errorifexists")
+        df.repartition(buckets, key)
+        .write.mode("errorifexists")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
         .saveAsTable(name)
     )
-    return df.sparkSession.table(name)
+    try:
+        yield df.sparkSession.table(name)
+    finally:
+        df.sparkSession.sql(f"DROP TABLE {name}")

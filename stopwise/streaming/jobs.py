@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopwise.operators import counts
-from stopwise.operators.pings import CATCH_ALL, SLOT_WIDTH, label_feed, parse_pings, union_feeds
+from stopwise.operators.pings import CATCH_ALL, SLOT_WIDTH, current_positions, label_feed, parse_pings, union_feeds
 from stopwise.operators.ranking import top_k_per_group
 from stopwise.sources import storage
 from stopwise.sources.sinks import BATCH_KEY
@@ -140,6 +140,12 @@ def visit_matrix_job(
     return StreamJob(counts.visit_matrix(parse_pings(lines)), "update", sinks.save_visits(visits_dir, after), visits_dir)
 
 
+def current_positions_job(feeds: Iterable[DataFrame], output_dir: str) -> StreamJob:
+    """The latest known position of every vehicle over merged feeds, all published after every batch."""
+    positions = current_positions(union_feeds(*[parse_pings(f) for f in feeds]))
+    return StreamJob(positions, "complete", sinks.publish_totals(output_dir), output_dir)
+
+
 def malformed_counts_job(feeds: dict[str, DataFrame], output_dir: str) -> StreamJob:
     """Received and malformed lines per named feed."""
     labelled = [label_feed(parse_pings(lines), name) for name, lines in feeds.items()]

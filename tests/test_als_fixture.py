@@ -174,3 +174,10 @@ def test_bucket_count_does_not_change_the_fit(r, ones):
     assert many_u == pytest.approx(one_u, abs=1e-12) and many_t == pytest.approx(one_t, abs=1e-12)
     assert als.bucket_count(0, 8) == 1 and als.bucket_count(als.CELLS_PER_BUCKET * 3 + 1, 8) == 4
     assert als.bucket_count(als.CELLS_PER_BUCKET * 100, 8) == 8
+
+
+def test_fit_leaves_no_table_and_keeps_its_visits(spark, r, ones):
+    before = {t.name for t in spark.catalog.listTables()}
+    fit = als.als_fit(r, init=ones, iterations=1)
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert sorted(map(tuple, fit.model.visits.collect())) == sorted(CELLS)

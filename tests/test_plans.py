@@ -37,12 +37,18 @@ def test_fleet_recommendation_has_no_product(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_vehicle_step_does_not_shuffle_r(spark, tmp_path):
+def test_als_steps_do_not_shuffle_r(spark, tmp_path):
     d = f"{data_root()}/sf0.001"
-    r, _ = als.prepare_visits(snapshots.latest_visits(inputs.snapshots(spark, d)), str(tmp_path), buckets=4)
+    visits = snapshots.latest_visits(inputs.snapshots(spark, d))
     t = inputs.destination_factors(spark, d)
-    plan = _plan(als.vehicle_step(r, t, broadcast_t=True))
-    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+    u = inputs.vehicle_factors(spark, d)
+    with als.visits_by_vehicle(visits, str(tmp_path), buckets=4) as (r, n):
+        plan = _plan(als.vehicle_step(r, t, broadcast_t=True))
+        assert "Exchange" not in plan.replace("BroadcastExchange", "")
+        plan = _plan(als.destination_step(r, u.repartition(n, "vehicle_id").hint("merge")))
+        # One exchange moves U to R's buckets, the other the partial sums per destination.
+        assert plan.count("Exchange hashpartitioning(vehicle_id") == 1
+        assert plan.count("Exchange hashpartitioning(") == 2
 
 
 def test_candidate_scores_copy_only_the_vehicles_rows(spark):

@@ -78,6 +78,39 @@ def test_saved_visit_cells_rebuild_the_matrix(spark, work):
     assert as_of_0 == {("1", "Escuela"): 1, ("2", "Escuela"): 1}
 
 
+def test_merged_batches_give_the_same_matrix(spark, work):
+    import os
+
+    landing, out, ckpt = f"{work}/landing", f"{work}/visits", f"{work}/ckpt"
+
+    def save(batch_no):
+        _land(spark, landing, batch_no, BATCHES[batch_no])
+        _run(spark, landing, counts.visit_matrix, stream_sinks.save_visits(out), ckpt, "update")
+
+    def matrix(as_of=None):
+        return sorted(map(tuple, sinks.load_visits(spark, out, as_of).collect()))
+
+    save(0)
+    save(1)
+    first, before = matrix(as_of=0), matrix()
+    # A merge that was interrupted has no success marker; readers pass over it and it is written again.
+    sinks.compact_visits(spark, out, up_to=1)
+    os.remove(f"{out}/_merged/batch_id=1/_SUCCESS")
+    assert matrix() == before
+    sinks.compact_visits(spark, out, up_to=1)
+    assert matrix() == before and matrix(as_of=0) == first
+    saved = sinks.read_visit_snapshots(spark, out)
+    assert {x.batch_id for x in saved.collect()} == {1} and saved.count() == len(before)
+    # The streaming job goes on, and its later batches are read after the merged one.
+    save(2)
+    assert sinks.latest_visit_batch(spark, out) == 2
+    everything = spark.createDataFrame([(v,) for b in BATCHES for v in b], "value string")
+    assert matrix() == sorted(map(tuple, counts.visit_matrix(parse_pings(everything)).collect()))
+    assert matrix(as_of=1) == before
+    sinks.compact_visits(spark, out, up_to=10)
+    assert {x.batch_id for x in sinks.read_visit_snapshots(spark, out).collect()} == {2}
+
+
 def test_unfinished_batch_folder_is_skipped(spark, work):
     out = f"{work}/out"
     df = spark.createDataFrame([("a", 1)], "vehicle_id string, stops bigint")
