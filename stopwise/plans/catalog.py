@@ -59,6 +59,8 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "lines_per_arrival_batch": (fr.lines_per_arrival_batch, frs.LINES_PER_ARRIVAL_BATCH_SQL),
     "late_pings_per_batch": (fr.late_pings_per_batch, frs.LATE_PINGS_PER_BATCH_SQL),
     "malformed_reasons": (fr.malformed_reasons, frs.MALFORMED_REASONS_SQL),
+    "destination_flows": (fr.destination_flows, frs.DESTINATION_FLOWS_SQL),
+    "destination_name_repairs": (fr.destination_name_repairs, frs.DESTINATION_NAME_REPAIRS_SQL),
     "approx_destination_reach": (fr.approx_destination_reach, None),
     "approx_vehicles_per_slot": (fr.approx_vehicles_per_slot, None),
     "approx_top_destinations": (fr.approx_top_destinations, None),
@@ -97,6 +99,8 @@ JOBS: dict[str, tuple[Job, str | None]] = {
         mrs.RETRAINED_FLEET_RECOMMENDATIONS_SQL,
     ),
     "refresh_recommendations": (mr.refresh_recommendations, mrs.REFRESH_RECOMMENDATIONS_SQL),
+    "recommendation_backtest": (mr.recommendation_backtest, mrs.RECOMMENDATION_BACKTEST_SQL),
+    "vehicle_recommendation_history": (mr.vehicle_recommendation_history, None),
     "stream_stops_per_vehicle": (sj.stream_stops_per_vehicle, sjs.STREAM_STOPS_PER_VEHICLE_SQL),
     "stream_stops_per_destination": (sj.stream_stops_per_destination, sjs.STREAM_STOPS_PER_DESTINATION_SQL),
     "stream_pings_per_slot": (sj.stream_pings_per_slot, sjs.STREAM_PINGS_PER_SLOT_SQL),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.operators import approx, arrival, counts, quality
+from stopwise.operators import approx, arrival, counts, names, quality, trips
 from stopwise.operators.pings import (
     exclude_destinations,
     filter_stops,
@@ -188,7 +188,6 @@ def approx_top_destinations(spark: SparkSession, tables_dir: str, k: int = 3) ->
 
 
 
-
 def malformed_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed lines of both feeds counted by why they failed."""
     labelled = [
@@ -196,3 +195,13 @@ def malformed_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, table in (("main", MAIN_FEED), ("second", SECOND_FEED))
     ]
     return quality.malformed_reasons(union_feeds(*labelled))
+
+
+def destination_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips from each destination to the next over both feeds, and how long they take."""
+    return trips.destination_flows(_both_feeds(spark, tables_dir))
+
+
+def destination_name_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination texts of both feeds that the saved model lacks, with the known name each stands for."""
+    return names.name_repairs(_both_feeds(spark, tables_dir), inputs.destination_factors(spark, tables_dir))

@@ -196,3 +196,27 @@ SELECT feed,
             ELSE 'bad tick' END AS reason,
        count(*) AS lines
 FROM labelled WHERE is_malformed GROUP BY 1, 2"""
+
+DESTINATION_FLOWS_SQL = f"""{BOTH}
+, stops AS (
+    SELECT vehicle_id, tick, destination FROM pings_stops UNION SELECT vehicle_id, tick, destination FROM second_stops
+), steps AS (
+    SELECT vehicle_id, destination, lag(destination) OVER w AS origin,
+           CAST(tick AS HUGEINT) - lag(tick) OVER w AS ticks
+    FROM stops WHERE tick IS NOT NULL WINDOW w AS (PARTITION BY vehicle_id ORDER BY tick, destination)
+)
+SELECT origin, destination, count(*) AS trips, count(DISTINCT vehicle_id) AS vehicles,
+       CAST(sum(ticks) AS DOUBLE) / count(*) AS mean_ticks
+FROM steps WHERE origin <> destination GROUP BY origin, destination"""
+
+DESTINATION_NAME_REPAIRS_SQL = f"""{BOTH}
+, received AS (
+    SELECT destination AS received, count(*) AS stops
+    FROM (SELECT destination FROM pings_stops UNION ALL SELECT destination FROM second_stops) GROUP BY 1
+), names AS (
+    SELECT lower(trim(nfc_normalize(destination), ' ')) AS name, min(destination) AS known_name
+    FROM destination_factors GROUP BY 1
+)
+SELECT received, known_name, stops
+FROM received LEFT JOIN names ON name = lower(trim(nfc_normalize(received), ' '))
+WHERE received NOT IN (SELECT destination FROM destination_factors)"""

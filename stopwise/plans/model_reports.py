@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise import schemas
+from stopwise.functions import floor_div
 from stopwise.operators import als, recommend as rec, snapshots as snap
+from stopwise.operators.backtest import backtest
 from stopwise.operators.counts import visit_matrix as count_visits
 from stopwise.plans import inputs
 from stopwise.plans.inputs import MAIN_FEED
@@ -19,6 +23,12 @@ DEFAULT_VEHICLE = "ID_V00000003"
 # The micro-batch the as-of view stops at unless told otherwise.
 DEFAULT_AS_OF = 86399
 
+# Saved micro-batches between two trainings: those of one day, at one every 15 seconds.
+BATCHES_PER_VERSION = 5760
+
+# Versions trained at the same time; each alone leaves most of a cluster idle between its short steps.
+VERSIONS_AT_ONCE = 8
+
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.latest_visits(inputs.snapshots(spark, tables_dir))
@@ -252,3 +262,58 @@ def refresh_recommendations(spark: SparkSession, tables_dir: str, work_dir: str
         recs_dir
     )
     return read_table(spark, recs_dir, schemas.RECOMMENDATIONS)
+
+
+def recommendation_backtest(
+    spark: SparkSession, tables_dir: str, batch_id: int = DEFAULT_AS_OF, k: int = 3
+) -> DataFrame:
+    """How many of the destinations recommended after micro-batch ``batch_id`` were visited later.
+
+    The model stands beside plain popularity, so its use shows in the difference.
+    """
+    model = als.als_fit(visits_as_of(spark, tables_dir, batch_id)).model
+    return backtest(model, inputs.snapshots(spark, tables_dir), k)
+
+
+def vehicle_recommendation_history(
+    spark: SparkSession, tables_dir: str, period: int = BATCHES_PER_VERSION, work_dir: str | None = None
+) -> DataFrame:
+    """The fleet recommendations as published after each ``period`` of saved micro-batches.
+
+    Every version is trained on the visit matrix as it stood after the last
+    batch of its period.  Its model and its recommendations go to folders of
+    their own below ``work_dir`` (a new folder by default), which are never
+    written again.
+    """
+    work = work_dir or storage.new_run_dir(spark, "recommendation_history")
+    storage.ensure_spark_checkpoint_dir(spark)
+    saved = inputs.snapshots(spark, tables_dir)
+    periods = saved.groupBy(floor_div(F.col("batch_id"), period).alias("period")).agg(F.max("batch_id").alias("last"))
+    trained = [row["last"] for row in periods.orderBy("period").collect()]
+
+    # Each matrix continues from the one before, so saved cells are read once.
+    matrices: list[DataFrame] = []
+    for version, last in enumerate(trained, start=1):
+        cells = saved.where(F.col("batch_id") <= last)
+        if matrices:
+            cells = cells.where(F.col("batch_id") > trained[version - 2])
+        cells = cells.select(*schemas.VISITS.names)
+        if matrices:
+            cells = cells.unionByName(matrices[-1])
+        path = f"{work}/visits/{sinks.VERSION_KEY}={version}"
+        snap.latest_visits(cells).write.mode("errorifexists").parquet(path)
+        matrices.append(read_table(spark, path, schemas.VISITS))
+
+    def publish(version: int) -> None:
+        fitted = als.als_fit(matrices[version - 1], stored=True).model
+        model = sinks.load_model(spark, sinks.save_model(fitted, f"{work}/models/{sinks.VERSION_KEY}={version}"))
+        best = rec.recommend_all(model.vehicles, model.destinations, model.visits)
+        best.withColumn("trained_batch", F.lit(trained[version - 1]).cast("bigint")).write.mode("errorifexists").parquet(
+            f"{work}/recommendations/{sinks.VERSION_KEY}={version}"
+        )
+
+    with ThreadPoolExecutor(VERSIONS_AT_ONCE) as pool:
+        list(pool.map(publish, range(1, len(trained) + 1)))
+    columns = "trained_batch bigint, vehicle_id string, destination string, score double"
+    history = sinks.read_all_complete(spark, f"{work}/recommendations", columns, sinks.VERSION_KEY)
+    return history.withColumn("version", F.col("version").cast("int"))

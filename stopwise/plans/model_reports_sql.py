@@ -72,15 +72,15 @@ SELECT r.vehicle_id, r.destination, r.visits, u.factor AS u, d.factor AS t,
 FROM r JOIN vehicle_factors u ON u.vehicle_id = r.vehicle_id JOIN destination_factors d ON d.destination = r.destination"""
 
 
-def _ranked_candidates(u: str, t: str, visited: str) -> str:
-    """CTE ``ranked``: every unvisited (vehicle row, destination) pair, numbered per vehicle."""
-    return f"""candidates AS (
+def _ranked_candidates(u: str, t: str, visited: str, name: str = "ranked") -> str:
+    """CTE ``name``: every unvisited (vehicle row, destination) pair, numbered per vehicle."""
+    return f"""{name}_candidates AS (
     SELECT u.vehicle_id, t.destination, u.factor * round(t.factor, 9) AS key, u.factor * t.factor AS score
     FROM {u} u CROSS JOIN {t} t
     WHERE NOT EXISTS (SELECT 1 FROM {visited} s WHERE s.vehicle_id = u.vehicle_id AND s.destination = t.destination)
-), ranked AS (
+), {name} AS (
     SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY key DESC, destination, score DESC) AS rn
-    FROM candidates
+    FROM {name}_candidates
 )"""
 
 
@@ -186,3 +186,29 @@ RETRAINED_FLEET_RECOMMENDATIONS_SQL = f"""{SNAPSHOT_R},
 {als_ctes("r")},
 {_ranked_candidates("u9", "t9", "r")}
 SELECT vehicle_id, destination, score AS score FROM ranked WHERE rn = 1"""
+
+
+def fleet_recommendations_as_of(batch_id: int) -> str:
+    """Statement of the fleet recommendations of a model trained after one saved batch."""
+    return f"""WITH r AS (
+    SELECT vehicle_id, destination, max(visits) AS visits FROM visit_snapshots
+    WHERE batch_id <= {batch_id} GROUP BY vehicle_id, destination
+),
+{als_ctes("r")},
+{_ranked_candidates("u9", "t9", "r")}
+SELECT vehicle_id, destination, score FROM ranked WHERE rn = 1"""
+
+
+RECOMMENDATION_BACKTEST_SQL = f"""WITH r AS ({VISITS_AS_OF_SQL}),
+{als_ctes("r")},
+{_ranked_candidates("u9", "t9", "r")},
+everyone AS (SELECT DISTINCT vehicle_id, 1 AS factor FROM r),
+popularity AS (SELECT destination, CAST(sum(visits) AS DOUBLE) AS factor FROM r GROUP BY destination),
+{_ranked_candidates("everyone", "popularity", "r", "popular")},
+recommended AS (
+    SELECT 'model' AS method, vehicle_id, destination, rn FROM ranked WHERE rn <= 3
+    UNION ALL
+    SELECT 'popular' AS method, vehicle_id, destination, rn FROM popular WHERE rn <= 3
+), visited AS (SELECT DISTINCT vehicle_id, destination, 1 AS hit FROM visit_snapshots)
+SELECT method, CAST(rn AS INTEGER) AS rank, count(*) AS recommended, count(hit) AS hits
+FROM recommended LEFT JOIN visited USING (vehicle_id, destination) GROUP BY method, rn"""
