@@ -26,7 +26,10 @@ from stopwise.llm.windows import segments
 
 _SEGMENTS = "id bigint, version int, start int, run int, label bigint, content bigint"
 _PIECES = "shard bigint, label bigint, content bigint, times bigint, id bigint, run int, piece binary"
-_VERDICTS = "label bigint, content bigint, first_id bigint, spans array<struct<a:bigint,b:bigint>>"
+_VERDICTS = "label bigint, content bigint, n bigint, first_id bigint, spans array<struct<a:bigint,b:bigint>>"
+
+# Tasks that share the rows of a key that very many stretches have.
+_SHARES = 200
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,10 @@ def _judge(unit: Unit) -> Callable[[pd.DataFrame], pd.DataFrame]:
         shard = shard.sort_values(["id", "label", "content"], ignore_index=True)
         spans = [[{"a": int(a), "b": int(b)} for a, b in s] for s in unit.solve(shard)]
         return pd.DataFrame(
-            {"label": shard["label"], "content": shard["content"], "first_id": shard["id"], "spans": spans}
+            {
+                "label": shard["label"], "content": shard["content"], "n": shard["times"],
+                "first_id": shard["id"], "spans": spans,
+            }
         )
 
     return run
@@ -127,6 +133,22 @@ def covered(units: int, spans: list[dict]) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
+def _join_spread(stretches: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``stretches`` joined with the one row of ``keys`` for each; its ``n`` counts the stretches it meets.
+
+    The stretches of a key that has over a thousandth of all are dealt over many
+    tasks.  There are fewer than a thousand such keys, few enough to copy.
+    """
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    crowded = F.col("n") * 1000 > total
+    shares = F.broadcast(keys.where(crowded).select(*on, F.lit(_SHARES).alias("shares")))
+    dealt = stretches.join(shares, on, "left").withColumn(
+        "share", F.pmod(F.hash("id", "start"), F.coalesce("shares", F.lit(1)))
+    )
+    copies = keys.withColumn("share", F.explode(F.sequence(F.lit(0), F.when(crowded, _SHARES - 1).otherwise(0))))
+    return dealt.join(copies.drop("n"), [*on, "share"]).drop("share", "shares")
+
+
 def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> DataFrame:
     """``row`` (all input columns) and ``spans`` of units covered by repeated windows (or null).
 
@@ -137,9 +159,9 @@ def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> Data
     rows = keyed(docs).withColumn("version", F.hash("text"))
     texts = rows.select("id", "version", "text")
     found = texts.mapInArrow(_find(unit), _SEGMENTS)
-    twice = found.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("label")
+    twice = stored(found.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{unit.name}-labels")
     # Most labels occur once; finding them again costs less than keeping them all.
-    found = stored(found.join(twice, "label"), f"{unit.name}-stretches")
+    found = stored(_join_spread(found, twice, ["label"]), f"{unit.name}-stretches")
     windows = found.agg(F.sum("run")).first()[0] or 0
     shards = 1 + windows // unit.shard_units
 
@@ -155,7 +177,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> Data
         .select("id", "text", "wanted")
         .mapInArrow(_cut(unit, shards), _PIECES)
     )
-    verdicts = pieces.groupBy("shard").applyInPandas(_judge(unit), _VERDICTS)
+    verdicts = stored(pieces.groupBy("shard").applyInPandas(_judge(unit), _VERDICTS), f"{unit.name}-verdicts")
 
     whole: Column = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), F.col("run").cast("bigint").alias("b")))
     spans = F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("spans")) if later_copies_only else F.col("spans")
@@ -166,7 +188,7 @@ def repeated_spans(docs: DataFrame, unit: Unit, later_copies_only: bool) -> Data
         ),
     )
     by_document = (
-        found.join(verdicts, ["label", "content"])
+        _join_spread(found, verdicts, ["label", "content"])
         .select("id", "version", placed.alias("spans"))
         .where(F.size("spans") > 0)
         .groupBy("id", "version")

@@ -29,38 +29,45 @@ _GRAM = 8
 
 def _pointers(bucket: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort within buckets by ``later``: the order, each one's new pointer, and which share it."""
-    key = (bucket.astype(np.uint64) << np.uint64(32)) | later.astype(np.uint64)
-    order = np.argsort(key)
+    key = bucket.astype(np.uint64)
+    key <<= np.uint64(32)
+    key |= later.astype(np.uint64)
+    order = np.argsort(key).astype(np.int32)
     key = key[order]
-    bucket = bucket[order]
-    place = np.arange(len(key))
     new = np.ones(len(key), bool)
     new[1:] = key[1:] != key[:-1]
-    outer = np.ones(len(key), bool)
+    del key
+    bucket = bucket[order]
+    outer = np.ones(len(bucket), bool)
     outer[1:] = bucket[1:] != bucket[:-1]
-    begin = np.maximum.accumulate(np.where(new, place, 0))
-    within = begin - np.maximum.accumulate(np.where(outer, place, 0))
+    place = np.arange(len(bucket), dtype=np.int32)
+    bucket += np.maximum.accumulate(np.where(new, place, np.int32(0)))
+    bucket -= np.maximum.accumulate(np.where(outer, place, np.int32(0)))
     single = new & np.append(new[1:], True)
-    return order, bucket + within, ~single
+    return order, bucket, ~single
 
 
 def window_buckets(text: np.ndarray, left: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places whose next ``width`` bytes occur at another place too, and the bucket of each.
 
     ``left`` is the number of bytes from each place to the end of its piece of text.
+    Places and pointers have 32 bits, which keeps a shard of many stretches small.
     """
     reach = min(_GRAM, width)
     padded = np.concatenate((text, np.zeros(_GRAM, np.uint8)))
     grams = np.ndarray((len(text),), "<u8", padded.data, strides=(1,)).copy()
     if reach < _GRAM:
         grams &= np.uint64((1 << (8 * reach)) - 1)
-    active = np.flatnonzero(left >= reach)
-    order = active[np.argsort(grams[active])]
-    ranked = grams[order]
+    active = np.flatnonzero(left >= reach).astype(np.int32)
+    grams = grams[active]
+    order = np.argsort(grams).astype(np.int32)
+    grams = grams[order]
+    order = active[order]
     new = np.ones(len(order), bool)
-    new[1:] = ranked[1:] != ranked[:-1]
-    pointer = np.zeros(len(text), np.int64)
-    pointer[order] = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    new[1:] = grams[1:] != grams[:-1]
+    del grams
+    pointer = np.zeros(len(text), np.int32)
+    pointer[order] = np.maximum.accumulate(np.where(new, np.arange(len(order), dtype=np.int32), np.int32(0)))
     active = order[~(new & np.append(new[1:], True))]
     while reach < width:
         step = min(reach, width - reach)
@@ -80,13 +87,11 @@ def _solve(shard: pd.DataFrame) -> list[np.ndarray]:
     sizes = np.array([len(p) for p in pieces])
     first = np.concatenate(([0], np.cumsum(sizes)))
     text = np.frombuffer(b"".join(pieces), np.uint8)
-    left = np.repeat(first[1:], sizes) - np.arange(len(text))
-    piece = np.repeat(np.arange(len(pieces)), sizes)
+    left = np.repeat(first[1:].astype(np.int32), sizes) - np.arange(len(text), dtype=np.int32)
     repeated = np.zeros(len(text), bool)
-    places, _ = window_buckets(text, left, MIN_BYTES)
-    repeated[places] = True
+    repeated[window_buckets(text, left, MIN_BYTES)[0]] = True
     # A stretch that stands for several occurrences repeats all its windows.
-    repeated |= (shard["times"].to_numpy() > 1)[piece] & (left >= MIN_BYTES)
+    repeated |= np.repeat(shard["times"].to_numpy() > 1, sizes) & (left >= MIN_BYTES)
     return [runs_of(repeated[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
