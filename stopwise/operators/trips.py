@@ -16,8 +16,12 @@ def _steps(stops: DataFrame) -> DataFrame:
     """
     stop = F.struct("tick", "destination")
     within = Window.partitionBy("vehicle_id", "slot").orderBy("tick", "destination")
-    inside = stops.select("vehicle_id", F.lag(stop).over(within).alias("before"), stop.alias("after"))
-    slots = stops.groupBy("vehicle_id", "slot").agg(F.min(stop).alias("after"), F.max(stop).alias("last"))
+    placed = stops.select(
+        "vehicle_id", "slot", F.lag(stop).over(within).alias("before"), stop.alias("after"), F.lead("tick").over(within).alias("next")
+    )
+    inside = placed.select("vehicle_id", "before", "after")
+    ends = placed.where("before is null or next is null")
+    slots = ends.groupBy("vehicle_id", "slot").agg(F.min("after").alias("after"), F.max("after").alias("last"))
     by_slot = Window.partitionBy("vehicle_id").orderBy("slot")
     between = slots.select("vehicle_id", F.lag("last").over(by_slot).alias("before"), "after")
     return inside.unionByName(between).where("before is not null")
