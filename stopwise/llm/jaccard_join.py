@@ -142,11 +142,13 @@ def _compare_all(task: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``id``, ``version``, ``row``, ``class_id`` and ``n_links`` of every document.
+    """``id``, ``version``, ``row``, ``class_id``, ``class_key``, ``class_version`` and ``n_links`` of every document.
 
     ``n_links`` is the number of other documents with a similarity of 0.8 or more,
     copies included.  Documents connected by links have one class, named by the
-    least id in it.  A text of fewer than five words is one shingle; texts without
+    least id in it.  Unrelated documents may share an id, so ``class_key``, a hash
+    of content, tells classes apart, and ``class_version`` is the version of the
+    document with the least id.  A text of fewer than five words is one shingle; texts without
     words, nulls among them, are copies of each other.  A missing id is the least
     64-bit number.
     """
@@ -184,10 +186,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(compared, "links")
     classes = components(links.select(F.col("node").alias("a"), F.col("linked_to").alias("b")))
     named = texts.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("id").alias("class_id"))
+    least = named.groupBy("component").agg(F.min(F.struct("id", "version")).alias("least"))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     verdict = named.join(least, "component").join(counted, "node", "left").select(
-        F.col("node").alias("content"), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        F.col("node").alias("content"), F.col("least.id").alias("class_id"), F.col("component").alias("class_key"),
+        F.col("least.version").alias("class_version"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     documents = sketches.select("id", "version", "content").dropDuplicates(["id", "version"]).join(verdict, "content").drop("content")
     return rows.drop("text").join(documents, ["id", "version"])
@@ -195,7 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one of each class of near duplicates: that with the least id, once."""
-    kept = near_duplicates(docs).where("id = class_id").dropDuplicates(["id"])
+    kept = near_duplicates(docs).where("id = class_id and version = class_version").dropDuplicates(["class_key"])
     return with_results(kept, {})
 
 

@@ -119,10 +119,21 @@ def test_near_duplicates(docs, rows, empty):
         label = [min([label[i], *(label[j] for j in near[i])]) for i in range(len(sets))]
     got = jaccard_join.near_duplicates(docs).select("id", "class_id", "n_links").collect()
     assert sorted(map(tuple, got)) == sorted((i, label[k], len(near[k])) for k, (i, _) in enumerate(sets))
-    assert jaccard_join.without_near_duplicates(docs).count() == len(set(label))
+    # Unrelated texts may share an id, so classes are counted by their rows.
+    group = list(range(len(sets)))
+    for _ in sets:
+        group = [min([group[i], *(group[j] for j in near[i])]) for i in range(len(sets))]
+    assert jaccard_join.without_near_duplicates(docs).count() == len(set(group)) > len(set(label))
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_unrelated_texts_with_one_id_are_all_kept(spark):
+    texts = [" ".join(_words(seed, 50)) for seed in range(6)]
+    made = [(None if i < 3 else 7, t) for i, t in enumerate(texts)] + [(7, texts[3]), (8, texts[0])]
+    kept = jaccard_join.without_near_duplicates(spark.createDataFrame(made, "doc_id bigint, text string"))
+    assert kept.count() == 6
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     # One base text with a different word changed in each copy: every pair is near.
     base = _words(9, 400)
