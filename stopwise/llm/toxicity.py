@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled documents.
 
-Documents are compared by the exact cosine of their TF-IDF vectors over the terms that
-mark toxic examples.  The labelled examples lie in an inverted index cut into blocks of
+Documents are compared by the exact cosine of their TF-IDF vectors, in which each term
+also weighs as much as it surely marks toxic examples.  A term that is no more frequent
+in them weighs nothing, and how rare a term or its language is makes no other difference.  The labelled examples lie in an inverted index cut into blocks of
 neighbours.  The largest weight of a term in a block bounds what any example there can
 score, so blocks are opened in the order of their bounds until none can hold a nearer
-one.  The examples found vote with their cosines.
+one; where bounds leave many blocks, all are scored in one go.  The examples found vote with their cosines.
 """
 
 from __future__ import annotations
@@ -24,15 +25,12 @@ from stopwise.sources.tables import table_path
 
 # Labelled rows of either label that the index is made of; more are sampled down by a hash of their id.
 EXAMPLES_PER_LABEL = 10_000
-# Terms of the vectors, the most telling first.
-TERMS = 1000
-# A term is telling if its share among toxic examples is this many times that among others,
-LIFT = 10.0
-# and if at least this many toxic examples, and this share of them, have it.
-LEAST_EXAMPLES = 10
-LEAST_SHARE = 0.03
+# Standard errors taken off the log-odds of a term between toxic and other examples.
+DOUBT = 2.5
 NEIGHBOURS = 15
 BLOCK = 64
+# Blocks opened one by one before all others are scored at once.
+SINGLE_BLOCKS = 3
 # Weight of the overall share of toxic rows beside the neighbours' votes.
 PRIOR_WEIGHT = 0.5
 
@@ -66,18 +64,42 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
+def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """Number of documents with each of the sorted ``terms``."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = shared.value
+        total = np.zeros(len(terms), np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = term_counts(part)[1]
+                place = np.searchsorted(terms, found)
+                place[place == len(terms)] = 0
+                total += np.bincount(place[terms[place] == found], minlength=len(terms))
+        had = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": had, "n": total[had]})
+
+    frequency = np.zeros(len(terms), np.int64)
+    if len(terms):
+        counted = keyed(docs).select("text").mapInArrow(run, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+        frequency[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    return frequency
+
+
 @dataclass
 class ExampleIndex:
     """Labelled vectors by term and block, with the largest weight of each."""
 
     terms: np.ndarray  # sorted
-    idf: np.ndarray
+    worth: np.ndarray  # inverse document frequency times how surely a term marks toxic examples
     examples: np.ndarray  # ids, in blocks of neighbours
     votes: np.ndarray  # rows of the labelled table that an example stands for
     toxic: np.ndarray
     largest: np.ndarray  # term by block
     begin: np.ndarray  # where a term's weights in a block begin, and the end
-    places: np.ndarray
+    places: np.ndarray  # in the block
+    at: np.ndarray  # among all examples
     weights: np.ndarray
     prior: float
     blank: float  # share of toxic rows among examples without any of the terms
@@ -88,9 +110,17 @@ class ExampleIndex:
         blocks = self.largest.shape[1]
         found, scores, least = [], [], 0.0
         best = np.zeros(0)
-        for block in np.argsort(-bound, kind="stable").tolist():
+        for opened, block in enumerate(np.argsort(-bound, kind="stable").tolist()):
             if bound[block] <= least or bound[block] <= 0:
                 break
+            if opened == SINGLE_BLOCKS:
+                score = np.zeros(blocks * BLOCK)
+                for term, weight in zip(terms.tolist(), weights.tolist()):
+                    a, b = self.begin[term * blocks], self.begin[(term + 1) * blocks]
+                    score[self.at[a:b]] += weight * self.weights[a:b]
+                hit = np.flatnonzero(score > least)
+                found, scores = [hit], [score[hit]]
+                break
             score = np.zeros(BLOCK)
             for term, weight in zip(terms.tolist(), weights.tolist()):
                 a, b = self.begin[term * blocks + block], self.begin[term * blocks + block + 1]
@@ -109,7 +139,7 @@ class ExampleIndex:
 
     def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
         """Toxicity of a document with these terms (places in ``terms``), and its nearest examples' ids."""
-        weights = (1 + np.log(times)) * self.idf[terms]
+        weights = (1 + np.log(times)) * self.worth[terms]
         size = np.sqrt((weights**2).sum())
         found, cosine = self.nearest(terms, weights / size) if size else (np.zeros(0, np.int64), np.zeros(0))
         if not len(found):
@@ -122,8 +152,8 @@ class ExampleIndex:
 def _index(rows: pd.DataFrame, terms: pd.DataFrame, sampled: dict[int, float], blank: float, prior: float) -> ExampleIndex:
     terms = terms.sort_values("term", ignore_index=True)
     term = np.searchsorted(terms["term"].to_numpy(), rows["term"].to_numpy())
-    idf = terms["idf"].to_numpy()
-    rows = rows.assign(term=term, weight=(1 + np.log(rows["times"].to_numpy())) * idf[term])
+    worth = terms["worth"].to_numpy()
+    rows = rows.assign(term=term, weight=(1 + np.log(rows["times"].to_numpy())) * worth[term])
     rows["weight"] /= np.sqrt((rows["weight"] ** 2).groupby(rows["example"]).transform("sum"))
     # Examples with the same leading term stand together, so that few blocks hold it.
     lead = rows.sort_values(["weight", "term"], ascending=False).drop_duplicates("example")
@@ -138,9 +168,9 @@ def _index(rows: pd.DataFrame, terms: pd.DataFrame, sampled: dict[int, float], b
     np.maximum.at(largest, cell, weight)
     toxic = lead["toxic"].to_numpy()
     return ExampleIndex(
-        terms["term"].to_numpy(), idf, lead["example"].to_numpy(), np.array([1 / sampled[t] for t in toxic.tolist()]), toxic,
+        terms["term"].to_numpy(), worth, lead["example"].to_numpy(), np.array([1 / sampled[t] for t in toxic.tolist()]), toxic,
         largest.reshape(len(terms), blocks), np.searchsorted(cell, np.arange(len(terms) * blocks + 1)),
-        at[order] % BLOCK, weight, prior, blank,
+        at[order] % BLOCK, at[order], weight, prior, blank,
     )
 
 
@@ -163,21 +193,19 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
 
     weight = {t: 1 / s for t, s in sampled.items()}
     total = {t: rows.get(t, 0) for t in (0, 1)}
-    toxic = F.sum(F.when(F.col("toxic") == 1, weight.get(1, 1.0)).otherwise(0.0))
-    other = F.sum(F.when(F.col("toxic") == 0, weight.get(0, 1.0)).otherwise(0.0))
+    # Shares are compared within each label's sample, with half a row added so that none is zero.
+    size = {t: rows.get(t, 0) * sampled.get(t, 1.0) for t in (0, 1)}
+    toxic, other = F.sum("toxic") + 0.5, F.sum(1 - F.col("toxic")) + 0.5
+    log_odds = F.log(toxic / (size[1] + 1)) - F.log(other / (size[0] + 1))
     marks = (
         counts.groupBy("term")
-        .agg(toxic.alias("in_toxic"), other.alias("in_other"))
-        .where(F.col("in_toxic") >= max(LEAST_EXAMPLES, LEAST_SHARE * total[1]))
-        .where(F.col("in_toxic") / max(1, total[1]) >= LIFT * F.col("in_other") / max(1, total[0]))
-        .withColumn("idf", F.log((1.0 + sum(total.values())) / (F.col("in_toxic") + F.col("in_other"))))
-        .withColumn("gain", F.col("in_toxic") / max(1, total[1]) - F.col("in_other") / max(1, total[0]))
-        .orderBy(F.desc("gain"), "term")
-        .limit(TERMS)
-        .select("term", "idf")
-    ).toPandas()
-    telling = docs.sparkSession.createDataFrame(marks, "term bigint, idf double").select("term")
-    vectors = counts.join(F.broadcast(telling), "term").toPandas()
+        .agg((log_odds - DOUBT * F.sqrt(1 / toxic + 1 / other)).alias("surely"))
+        .where("surely > 0")
+    ).toArrow().to_pandas().sort_values("term", ignore_index=True)
+    frequency = document_frequencies(docs, marks["term"].to_numpy())
+    marks["worth"] = marks.pop("surely") * np.log((1 + docs.count()) / np.maximum(frequency, 1))
+    telling = docs.sparkSession.createDataFrame(marks, "term bigint, worth double").select("term")
+    vectors = counts.join(F.broadcast(telling), "term").toArrow().to_pandas()
     seen = vectors.drop_duplicates("example")["toxic"].value_counts()
     without = {t: max(0.0, total[t] - seen.get(t, 0) * weight.get(t, 1.0)) for t in (0, 1)}
     blank = (without[1] + prior) / (without[0] + without[1] + 1)

@@ -260,6 +260,16 @@ def test_toxicity_from_examples(spark, docs, empty):
     assert {r.predicted for r in toxicity.score_toxicity(docs, nothing).collect()} == {0}
 
 
+def test_toxicity_in_a_rare_language(spark):
+    # "vile" and "ruin" stand for abuse in two languages; few of these made-up examples are in the second.
+    made = [(i, " ".join(_words(i, 30) + (["vile"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(1600)]
+    made += [(2000 + i, " ".join(f"o{w}" for w in _words(i, 30)) + (" ruin" if i < 9 else ""), int(i < 9)) for i in range(60)]
+    frame = spark.createDataFrame(made, "doc_id bigint, text string, toxic int")
+    index = toxicity.fit_examples(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "such a ruin"), (2, "such a vile"), (3, "such a day")], "doc_id bigint, text string")
+    assert {r.row.doc_id: r.predicted for r in toxicity.score_toxicity(new, index).collect()} == {1: 1, 2: 1, 3: 0}
+
+
 def test_quality(docs, rows, empty):
     def measures(text):
         words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
