@@ -1,11 +1,11 @@
 """Documents of many sources interleaved at target weights, by proportionate-fair scheduling.
 
-A source's documents form blocks.  In each cycle every source has as many blocks as its
-weight, and the windows of fair scheduling: its ``j``-th block may not come before its
-share of the cycle reaches ``j`` blocks, and is due when it reaches ``j + 1``.  Filling
-each slot with the released block that is due first keeps every source within one block
-of its target at any time.  When a source runs out, the others share its slots in
-proportion.  Built from Spark's own functions.
+A source's documents form blocks, and each block has a window: it may not come before
+the source's share of the run reaches the blocks ahead of it, and is due when it reaches
+one more.  Shares follow from the exact weights over the whole run.  Filling each slot
+with the released block that is due first keeps every source within one block of its
+target at any time.  When a source runs out, the others share its slots in proportion.
+Built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -13,29 +13,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopwise.llm.stored import keyed
+from stopwise.llm.stored import keyed, stored, with_results
 from stopwise.sources.tables import table_path
 
 BLOCK_DOCUMENTS = 16
-# Blocks in a cycle, before rounding every source up to one at least.
-CYCLE_BLOCKS = 100
+# Slots that are listed together, once the blocks placed before them are known.
+STRETCH_SLOTS = 500
+# Share of a source without a weight: it comes when the others have run out.
+NO_WEIGHT = 1e-9
 # Without given weights, a source weighs its number of documents to this power.
 TEMPERATURE = 0.5
 # Documents numbered in one task.
 BUCKET_DOCUMENTS = 10_000
 
-# State: blocks placed by source so far, and the sources and blocks of the slots filled.
-_EARLIEST_DUE_FIRST = """
+# Time runs so that a source is due ``weight * time`` blocks until it runs out.  A phase begins
+# at ``time``, when ``filled`` slots are due, and lasts until the next source runs out.
+_PHASES = """
+transform(array_sort(array_distinct(concat(array(0D), transform(all, s -> s.blocks / s.weight)))), time -> named_struct(
+  'time', time,
+  'filled', aggregate(all, 0D, (n, s) -> n + if(s.blocks / s.weight <= time, cast(s.blocks as double), s.weight * time)),
+  'weight', aggregate(all, 0D, (w, s) -> w + if(s.blocks / s.weight > time, s.weight, 0D))))
+"""
+# Place of the source whose block fills ``slot``, after ``done`` blocks of each.  The margin keeps
+# rounding from releasing a block a slot too early.
+_NEXT = """
+transform(
+  transform(array(element_at(filter(phases, p -> p.filled <= slot + 1), -1)),
+            p -> p.time + coalesce(try_divide(slot + 1 - p.filled, p.weight), 0D)),
+  time -> array_min(transform({done}, (n, i) ->
+    if(n < all[i].blocks and n + 1e-6D < all[i].weight * time, named_struct('due', (n + 1) / all[i].weight, 'place', i), null))).place)
+"""
+_STRETCHES = f"""
 aggregate(
-  sequence(0, total - 1),
-  named_struct('done', transform(shares, s -> 0L), 'slots', cast(array() as array<struct<place:int,block:bigint>>)),
-  (state, slot) -> transform(
-    array(array_min(transform(state.done, (block, i) ->
-      if(block < shares[i] and floor(block * total / shares[i]) <= slot,
-         named_struct('due', cast(ceil((block + 1) * total / shares[i]) as bigint), 'place', i, 'block', block), null)))),
-    next -> named_struct(
-      'done', transform(state.done, (block, i) -> if(i = next.place, block + 1, block)),
-      'slots', concat(state.slots, array(named_struct('place', next.place, 'block', next.block)))))[0],
+  sequence(0L, (total - 1) div {STRETCH_SLOTS}),
+  named_struct('done', transform(all, s -> 0L), 'starts', cast(array() as array<struct<first:bigint,done:array<bigint>>>)),
+  (state, k) -> named_struct(
+    'done', aggregate(sequence(k * {STRETCH_SLOTS}, least((k + 1) * {STRETCH_SLOTS}, total) - 1), state.done,
+      (done, slot) -> transform({_NEXT.format(done="done")}, next -> transform(done, (n, i) -> if(i = next, n + 1, n)))[0]),
+    'starts', concat(state.starts, array(named_struct('first', k * {STRETCH_SLOTS}, 'done', state.done)))),
+  state -> state.starts)
+"""
+_SLOTS = f"""
+aggregate(
+  sequence(start.first, least(start.first + {STRETCH_SLOTS}, total) - 1),
+  named_struct('done', start.done, 'slots', cast(array() as array<struct<place:int,block:bigint,slot:bigint>>)),
+  (state, slot) -> transform({_NEXT.format(done="state.done")}, next -> named_struct(
+    'done', transform(state.done, (n, i) -> if(i = next, n + 1, n)),
+    'slots', concat(state.slots, array(named_struct('place', next, 'block', state.done[next], 'slot', slot)))))[0],
   state -> state.slots)
 """
 
@@ -60,43 +84,29 @@ def numbered(rows: DataFrame, documents: int) -> DataFrame:
     )
 
 
-def cycles(sources: DataFrame) -> DataFrame:
-    """Slots of every kind of cycle, from ``origin``, ``blocks`` and ``share`` of each source.
+def schedule(sources: DataFrame) -> DataFrame:
+    """``origin``, ``block`` and ``slot`` of every block, from ``origin``, ``blocks`` and ``weight`` of each source.
 
-    Cycles are alike until a source runs out, so there are at most two kinds for
-    each source, and one more.  ``since`` is the first cycle of a kind, ``total``
-    its number of slots, ``base`` the slots of all cycles before; ``slot`` is the
-    place in such a cycle of the source's ``block``.
+    One task counts the blocks placed before each stretch of slots; the stretches
+    are then listed in parallel.
     """
-    table = sources.agg(F.array_sort(F.collect_list(F.struct("origin", "blocks", "share"))).alias("all"))
-    kinds = table.select(
-        "all",
-        F.explode(
-            F.expr("array_distinct(concat(array(0L), transform(all, s -> s.blocks div s.share), transform(all, s -> 1 + s.blocks div s.share)))")
-        ).alias("since"),
-    )
-    filled = (
-        kinds.withColumn("shares", F.expr("transform(all, s -> greatest(0L, least(s.share, s.blocks - since * s.share)))"))
-        .withColumn("total", F.expr("aggregate(shares, 0L, (n, s) -> n + s)"))
-        .withColumn("base", F.expr("aggregate(all, 0L, (n, s) -> n + least(s.blocks, since * s.share))"))
-        .where("total > 0")
-    )
-    return filled.select("all", "since", "total", "base", F.posexplode(F.expr(_EARLIEST_DUE_FIRST)).alias("slot", "s")).select(
-        F.expr("all[s.place].origin").alias("origin"), F.col("s.block").alias("block_in_cycle"), "since", "total", "base", "slot"
-    )
+    table = sources.agg(F.array_sort(F.collect_list(F.struct("origin", "blocks", "weight"))).alias("all")).where("size(all) > 0")
+    table = table.withColumn("total", F.expr("aggregate(all, 0L, (n, s) -> n + s.blocks)")).withColumn("phases", F.expr(_PHASES))
+    starts = table.select("all", "total", "phases", F.explode(F.expr(_STRETCHES)).alias("start")).repartition(32, "start.first")
+    return starts.select("all", F.explode(F.expr(_SLOTS)).alias("s")).select(F.expr("all[s.place].origin").alias("origin"), "s.block", "s.slot")
 
 
 def _weights(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
-    """Blocks of each source in a cycle: its weight, scaled and rounded, one at least."""
+    """Number of blocks and share of the mix of each source."""
     if weights is None:
         weight: Column = F.pow(F.col("documents"), F.lit(TEMPERATURE))
     else:
         given = [F.lit(x) for source, w in weights.items() for x in (source, float(w))]
-        weight = F.coalesce(F.create_map(*given)[F.col("origin")], F.lit(0.0)) if given else F.lit(0.0)
+        weight = F.greatest(F.coalesce(F.create_map(*given)[F.col("origin")], F.lit(0.0)), F.lit(0.0)) if given else F.lit(0.0)
     total = F.sum("weight").over(Window.partitionBy())
-    share = F.greatest(F.lit(1), F.round(F.coalesce(F.try_divide(F.col("weight") * CYCLE_BLOCKS, total), F.lit(0.0)))).cast("bigint")
+    share = F.greatest(F.coalesce(F.try_divide(F.col("weight"), total), F.lit(0.0)), F.lit(NO_WEIGHT))
     return sizes.withColumn("weight", weight).select(
-        "origin", F.ceil(F.col("documents") / BLOCK_DOCUMENTS).cast("bigint").alias("blocks"), share.alias("share")
+        "origin", F.ceil(F.col("documents") / BLOCK_DOCUMENTS).cast("bigint").alias("blocks"), share.alias("weight")
     )
 
 
@@ -105,35 +115,26 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str =
 
     Every row comes once; ``position`` puts them in order and may skip numbers
     where a source's last block is short.  ``weights`` gives target weights by
-    source; a source without one, or with less than a hundredth, has one block
-    in each cycle.  By default a source weighs the square root of its size.  Rows
+    source; a source without one comes when the others have run out.  By default a source weighs the square root of its size.  Rows
     without a source are a source of their own, named by an empty string.  The
     schedule is made for up to some hundreds of sources.
     """
     rows = keyed(docs).select("id", "version", "row").withColumn("origin", F.coalesce(F.col("row")[source].cast("string"), F.lit("")))
     sizes = rows.groupBy("origin").agg(F.count(F.lit(1)).alias("documents"))
-    sources = _weights(sizes, weights)
-    slots = cycles(sources)
-    # One row for each source and kind of cycle, and for each slot of such a cycle.
-    kinds = slots.groupBy("since").agg(F.max("total").alias("total")).agg(F.collect_list("since").alias("kinds"))
-    blocks = (
-        numbered(rows, docs.count())
-        .withColumn("block", F.floor(F.col("n") / BLOCK_DOCUMENTS))
-        .join(F.broadcast(sources.select("origin", "share").crossJoin(kinds)), "origin")
-        .withColumn("cycle", F.expr("block div share"))
-        .withColumn("block_in_cycle", F.expr("block % share"))
-        .withColumn("since", F.expr("array_max(filter(kinds, k -> k <= cycle))"))
-    )
-    placed = blocks.join(F.broadcast(slots), ["origin", "since", "block_in_cycle"])
-    slot = F.col("base") + (F.col("cycle") - F.col("since")) * F.col("total") + F.col("slot")
-    return placed.select(
-        "row", "origin", "block", slot.alias("slot"), (slot * BLOCK_DOCUMENTS + F.col("n") % BLOCK_DOCUMENTS).alias("position")
+    slots = stored(schedule(_weights(sizes, weights)), "slots")
+    blocks = numbered(rows, docs.count()).withColumn("block", F.floor(F.col("n") / BLOCK_DOCUMENTS))
+    return blocks.join(slots, ["origin", "block"]).select(
+        "row", "origin", "block", "slot", (F.col("slot") * BLOCK_DOCUMENTS + F.col("n") % BLOCK_DOCUMENTS).alias("position")
     )
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The documents, unchanged and each once, in the order of the mix."""
-    return mix(docs, weights).orderBy("position").select("row.*")
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, position: str | None = None) -> DataFrame:
+    """The documents, unchanged and each once, in the order of the mix.
+
+    With ``position``, a column of that name has each document's place, for steps
+    that read the documents in another order.
+    """
+    return with_results(mix(docs, weights).orderBy("position"), {position: F.col("position")} if position else {})
 
 
 def mixed_corpus(spark: SparkSession, tables: str) -> DataFrame:

@@ -240,6 +240,17 @@ def test_mixing_stays_within_a_block_of_the_target(spark, docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mixing_keeps_weights_that_are_no_whole_hundredths(spark):
+    sizes = {"big": 12_800, "rare": 160, "mid": 12_800}
+    frame = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)], "doc_id bigint, source string").withColumn("text", F.lit(""))
+    got = mixing.mix(frame, {"big": 0.5555, "rare": 0.004, "mid": 0.4405}).select("slot", "origin").distinct().orderBy("slot").collect()
+    assert [r.slot for r in got] == list(range(1610))
+    part = Counter()
+    for end, row in enumerate(got[:1400], 1):
+        part[row.origin] += 1
+        assert all(abs(part[s] - end * w) < 1 for s, w in (("big", 0.5555), ("rare", 0.004), ("mid", 0.4405)))
+
+
 def test_toxicity_from_examples(spark, docs, empty):
     # "vile" and "awful" stand for abuse in these made-up examples.
     made = [(i, " ".join(_words(i, 30) + (["Vile,", "awful"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(200)]
