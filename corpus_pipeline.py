@@ -6,7 +6,7 @@ Each stage takes what the one before it kept, as a table of documents:
 2. ``near_duplicates`` keeps one document of each class of near duplicates.
 3. ``repeated_passages`` removes byte strings of 400 and more that still occur twice.
 4. ``mixing`` puts the documents in an order that mixes sources at target weights.
-5. ``packing`` packs them into sequences for training.
+5. ``packing`` packs them into sequences for training, which follow that order.
 """
 
 from __future__ import annotations
@@ -43,11 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return in_mixed_order(docs)
+    return in_mixed_order(docs, position="position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return pack_documents(docs, vocabulary("word_bpe_49k.json"))
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"), order="position")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

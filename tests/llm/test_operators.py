@@ -184,6 +184,15 @@ def test_packing(docs, rows, empty):
     assert packing.pack_documents(empty, vocabulary("word_bpe_49k.json")).count() == 0
 
 
+def test_sequences_follow_the_order_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ORDERED_GROUP_DOCUMENTS", 50)
+    made = [(i, "word " * (1 + i % 7), (i * 37) % 200) for i in range(200)]
+    frame = spark.createDataFrame(made, "doc_id bigint, text string, place int")
+    got = packing.pack_documents(frame, vocabulary("word_bpe_49k.json"), size=32, order="place").toPandas()
+    ranges = [(i * 37) % 200 // 50 for i in got.sort_values("sequence_id")["doc_id"]]
+    assert ranges == sorted(ranges) and len(ranges) == 200
+
+
 def test_swaps_fill_sequences_that_best_fit_leaves_open():
     rnd = random.Random(3)
     for _ in range(30):
