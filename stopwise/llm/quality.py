@@ -16,8 +16,7 @@ from stopwise.sources.tables import table_path
 MIN_WORDS = 10
 # Highest share of words in repeated five-word windows.
 MAX_REPEATED_PERCENT = 20
-# A line is boilerplate if more than this share of a host's different documents have it, and at least so many.
-MAX_LINE_SHARE = 0.25
+# A line is boilerplate if so many different documents of a host have it, however large the host is.
 MIN_LINE_DOCUMENTS = 50
 # A document is depleted if less than this share of its characters is left.
 MIN_CHARS_LEFT = 0.2
@@ -93,7 +92,6 @@ def boilerplate_chars(rows: DataFrame) -> DataFrame:
     lines = F.transform(F.split("text", "\n"), lambda x: F.struct(normal(x).alias("line"), _length_without(x, _SPACES).alias("chars")))
     # Copies of a text count as one document, so that a clean text copied often is no boilerplate.
     copies = rows.groupBy("host", "version").agg(F.count(F.lit(1)).alias("copies"))
-    documents = copies.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     by_text = (
         rows.select("host", "version", F.explode(lines).alias("l"))
         .where("l.chars > 0")
@@ -104,8 +102,6 @@ def boilerplate_chars(rows: DataFrame) -> DataFrame:
         by_text.groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= MIN_LINE_DOCUMENTS)
-        .join(documents, "host")
-        .where(F.col("n") > MAX_LINE_SHARE * F.col("documents"))
         .select("host", "line")
     )
     return (

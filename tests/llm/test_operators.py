@@ -313,3 +313,10 @@ def test_documents_of_boilerplate_are_rejected(spark):
     made = [(i, "h", f"{line}\n{t}" if i < 60 else t) for i, t in enumerate(own)] + [(200, "h", line), (201, "other", line)]
     got = quality.judge_quality(spark.createDataFrame(made, "doc_id bigint, source string, text string"))
     assert {r.doc_id for r in got.where("not kept").collect()} == {200}
+
+
+def test_boilerplate_of_a_large_host_is_found(spark):
+    line = "All rights reserved by the owner of this page, and more words."
+    made = [(i, "h", " ".join(_words(i, 40)) + (f"\n{line}" if i < 60 else "")) for i in range(600)] + [(600, "h", line)]
+    got = quality.judge_quality(spark.createDataFrame(made, "doc_id bigint, source string, text string"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == {600}
