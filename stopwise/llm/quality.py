@@ -86,51 +86,45 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def boilerplate_chars(rows: DataFrame) -> DataFrame:
-    """Characters of each ``host`` and ``version`` of a text that lie in the host's boilerplate lines."""
-    normal = lambda line: F.xxhash64(F.trim(F.lower(F.translate(line, "0123456789", "0000000000"))))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(normal(x).alias("line"), _length_without(x, _SPACES).alias("chars")))
+def _normal(line: Column) -> Column:
+    """Hash of a line without regard to case, digits and outer spaces."""
+    return F.xxhash64(F.trim(F.lower(F.translate(line, "0123456789", "0000000000"))))
+
+
+def boilerplate_lines(rows: DataFrame) -> DataFrame:
+    """Hashes of the host's boilerplate lines in each ``host`` and ``version`` of a text that has any."""
+    lines = F.transform(F.filter(F.split("text", "\n"), lambda x: _length_without(x, _SPACES) > 0), _normal)
     # Copies of a text count as one document, so that a clean text copied often is no boilerplate.
-    copies = rows.groupBy("host", "version").agg(F.count(F.lit(1)).alias("copies"))
-    by_text = (
-        rows.select("host", "version", F.explode(lines).alias("l"))
-        .where("l.chars > 0")
-        .groupBy("host", "version", "l.line")
-        .agg(F.max("l.chars").alias("chars"), F.count(F.lit(1)).alias("times"))
-    )
-    common = (
-        by_text.groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= MIN_LINE_DOCUMENTS)
-        .select("host", "line")
-    )
+    by_text = rows.select("host", "version", F.explode(F.array_distinct(lines)).alias("line")).distinct()
+    common = by_text.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_LINE_DOCUMENTS)
     return (
-        by_text.join(common, ["host", "line"])
+        by_text.join(common.select("host", "line"), ["host", "line"])
         .groupBy("host", "version")
-        .agg(F.sum(F.col("chars") * F.col("times")).alias("chars"))
-        .join(copies, ["host", "version"])
-        .select("host", "version", (F.col("chars") / F.col("copies")).alias("boilerplate"))
+        .agg(F.collect_list("line").alias("boilerplate"))
     )
 
 
 def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Every document with its measures, ``base_failed``, and ``kept``, the verdict of all rules.
+    """Every document without its host's boilerplate lines, with its measures, ``base_failed``, and ``kept``, the verdict of all rules.
 
     A text fails the base rules with fewer than ten words, or with more than a
     fifth of them in five-word windows that it repeats.  It is kept if it passes
-    them and is not depleted of its own text by its host's boilerplate.  A null
-    text is an empty one, rows without a host share one, and an input column
+    them and is not depleted by the removal of boilerplate.  The measures are those
+    of the whole text.  A null text is an empty one, rows without a host share one, and an input column
     with the name of a result is replaced.
     """
     rows = keyed(docs).withColumn("host", F.coalesce(F.col("row")[host].cast("string"), F.lit("")))
     measured = rows.select("host", "version", "row", text_measures(F.col("text")).alias("m"))
-    judged = measured.join(boilerplate_chars(rows), ["host", "version"], "left")
+    judged = measured.join(boilerplate_lines(rows), ["host", "version"], "left")
     n, repeated, chars = F.col("m.words.n"), F.col("m.words.repeated"), F.col("m.word_chars")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-    left = chars - F.coalesce("boilerplate", F.lit(0.0))
+    own = F.filter(F.split(F.col("row.text"), "\n"), lambda x: ~F.array_contains("boilerplate", _normal(x)))
+    judged = judged.withColumn("own_text", F.when(F.col("boilerplate").isNull(), F.col("row.text")).otherwise(F.array_join(own, "\n")))
+    left = F.when(F.col("boilerplate").isNull(), chars).otherwise(_length_without(F.col("own_text"), _SPACES))
     return with_results(
         judged,
         {
+            "text": F.col("own_text"),
             "n_words": n,
             "word_chars": chars,
             "n_symbols": F.col("m.n_symbols"),
@@ -143,6 +137,7 @@ def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Measures and verdict of the quality rules for every document."""
+    """Measures and verdict of the quality rules for every document, and a checksum of its text without boilerplate."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text", "source")
-    return judge_quality(docs).drop("text", "source")
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return judge_quality(docs).withColumn("kept_sha256", kept).drop("text", "source")

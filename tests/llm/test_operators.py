@@ -315,6 +315,14 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {200}
 
 
+def test_lines_of_a_large_host_are_taken_out(spark):
+    line = "All rights reserved by the owner of this page, 20{:02}."
+    own = [" ".join(_words(i, 20)) for i in range(600)]
+    made = [(i, "h", f"{t}\n{line.format(i)}\nend {t}" if i < 60 else t) for i, t in enumerate(own)]
+    got = quality.judge_quality(spark.createDataFrame(made, "doc_id bigint, source string, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"{t}\nend {t}" if i < 60 else t for i, t in enumerate(own)}
+
+
 def test_boilerplate_of_a_large_host_is_found(spark):
     line = "All rights reserved by the owner of this page, and more words."
     made = [(i, "h", " ".join(_words(i, 40)) + (f"\n{line}" if i < 60 else "")) for i in range(600)] + [(600, "h", line)]
