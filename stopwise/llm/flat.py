@@ -101,6 +101,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def values_of(column: pa.Array, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers held in a column of byte strings, and where each string's begin, and the end."""
+    raw, at = text_bytes(column)
+    size = np.dtype(kind).itemsize
+    return raw.view(kind), at // size
+
+
+def byte_strings(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A column of the bytes of ``values[at[i]:at[i + 1]]``, which :func:`values_of` reads back."""
+    places = (at * values.dtype.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 # Everything but letters, digits and the bytes of characters beyond ASCII.
 SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 # ASCII capitals as small letters.
