@@ -14,7 +14,7 @@ from stopwise.operators.backtest import backtest
 from stopwise.operators.counts import visit_matrix as count_visits
 from stopwise.plans import inputs
 from stopwise.plans.inputs import MAIN_FEED
-from stopwise.sources import sinks, storage
+from stopwise.sources import saved_visits, sinks, storage
 from stopwise.sources.tables import read_table, table_path
 
 # The vehicle the single-vehicle jobs look at unless told otherwise.
@@ -63,8 +63,8 @@ def compact_saved_visits(spark: SparkSession, tables_dir: str, up_to: int = DEFA
     if last is None:
         return rows
     root = storage.new_run_dir(spark, "compact_saved_visits")
-    sinks.write_merged(saved, root, last)
-    return sinks.read_visit_snapshots(spark, root).unionByName(rows.where(F.col("batch_id") > last))
+    saved_visits.save_merged(saved, root, last)
+    return saved_visits.read_visit_snapshots(spark, root).unionByName(rows.where(F.col("batch_id") > last))
 
 
 def audit_saved_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from stopwise import schemas
 from stopwise.operators import als, recommend as rec
 from stopwise.plans import inputs
 from stopwise.plans.inputs import MAIN_FEED, SECOND_FEED
-from stopwise.sources import sinks, storage
+from stopwise.sources import saved_visits, sinks, storage
 from stopwise.sources.feeds import FeedReplay, read_lines_stream
 from stopwise.streaming import jobs
 from stopwise.streaming.jobs import StreamJob, start
@@ -166,7 +166,7 @@ def stream_visit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = storage.new_run_dir(spark, "stream_visit_matrix")
     replay(spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: jobs.visit_matrix_job(s["main"], f"{run}/visits"))
-    return sinks.load_visits(spark, f"{run}/visits")
+    return saved_visits.load_visits(spark, f"{run}/visits")
 
 
 def retrain_and_publish(spark: SparkSession, visits_dir: str, models_root: str, published_root: str) -> int | None:
@@ -177,12 +177,12 @@ def retrain_and_publish(spark: SparkSession, visits_dir: str, models_root: str,
     batch id, or None when nothing is saved yet.  At fleet scale this runs
     as its own scheduled job, since it reads only the saved folders.
     """
-    last = sinks.latest_visit_batch(spark, visits_dir)
+    last = saved_visits.latest_visit_batch(spark, visits_dir)
     if last is None:
         return None
     if last in storage.complete_ids(spark, published_root, sinks.VERSION_KEY):
         return last
-    model = als.als_fit(sinks.load_visits(spark, visits_dir, as_of=last)).model
+    model = als.als_fit(saved_visits.load_visits(spark, visits_dir, as_of=last)).model
     path = sinks.save_model(model, sinks.new_model_dir(models_root))
     saved = sinks.load_model(spark, path)
     sinks.publish_version(rec.recommend_all(saved.vehicles, saved.destinations, saved.visits), published_root, last)

@@ -1,4 +1,4 @@
-"""Sinks and saved state: per-batch folders, visit matrix, models, published tables.
+"""Sinks and saved state: per-batch folders, models, published tables.
 
 Every writer puts one write into its own ``key=N`` folder.  Spark's commit
 protocol leaves a ``_SUCCESS`` marker only when the write finished, and
@@ -18,17 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stopwise import schemas
-from stopwise.operators.snapshots import latest_visits
 from stopwise.sources import storage
 from stopwise.sources.tables import as_schema, read_table
 
 BATCH_KEY = "batch_id"
 VERSION_KEY = "version"
 
-# Folder of merged batches in a saved visit matrix; Spark's readers of the matrix folder pass over it.
-MERGED = "_merged"
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int, key: str = BATCH_KEY) -> None:
     """Write ``df`` as folder ``key=batch_id`` under ``root``, replacing an earlier attempt of this batch.
 
@@ -82,90 +77,6 @@ def read_all_complete(
     return df.where(cond).select(*[f.name for f in full.fields])
 
 
-# ---------------------------------------------------------------- visit matrix
-
-def save_visit_cells(cells: DataFrame, root: str, batch_id: int) -> None:
-    """Save the cells changed in one micro-batch with their new totals."""
-    write_batch(cells.select("vehicle_id", "destination", "visits"), root, batch_id)
-
-
-def _merged_batch(spark: SparkSession, root: str, as_of: int | None) -> int | None:
-    """The newest finished merged batch that is not above ``as_of``."""
-    done = storage.complete_ids(spark, f"{root}/{MERGED}", BATCH_KEY)
-    return max((i for i in done if as_of is None or i <= as_of), default=None)
-
-
-def _batches_after(spark: SparkSession, root: str, batch_id: int, as_of: int | None) -> list[int]:
-    """The finished batches after ``batch_id``, looked up by name so that older ones are not listed.
-
-    Spark numbers micro-batches without gaps and starts one only when the one
-    before it is done, so the first that is missing ends the search.
-    """
-    found = []
-    i = batch_id + 1
-    while (as_of is None or i <= as_of) and storage.exists(spark, f"{root}/{BATCH_KEY}={i}/{storage.SUCCESS_MARKER}"):
-        found.append(i)
-        i += 1
-    return found
-
-
-def latest_visit_batch(spark: SparkSession, root: str) -> int | None:
-    """The last finished batch of the saved visit matrix."""
-    merged = _merged_batch(spark, root, None)
-    if merged is None:
-        return latest_complete_id(spark, root)
-    return max(_batches_after(spark, root, merged, None), default=merged)
-
-
-def read_visit_snapshots(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
-    """Saved visit cells of all finished batches as ``batch_id, vehicle_id, destination, visits``.
-
-    Where old batches were merged, the merged batch is read in their place.
-    """
-    root = root.rstrip("/")
-    merged = _merged_batch(spark, root, as_of)
-    if merged is None:
-        return read_all_complete(spark, root, schemas.VISITS, BATCH_KEY, as_of)
-
-    def read(base: str, ids: list[int]) -> DataFrame:
-        paths = [f"{base}/{BATCH_KEY}={i}" for i in ids]
-        cells = spark.read.schema(schemas.VISIT_SNAPSHOTS).option("basePath", base).parquet(*paths)
-        return cells.select(*schemas.VISIT_SNAPSHOTS.names)
-
-    later = _batches_after(spark, root, merged, as_of)
-    old = read(f"{root}/{MERGED}", [merged])
-    return old.unionByName(read(root, later)) if later else old
-
-
-def load_visits(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:
-    """The saved visit matrix R as it stood after batch ``as_of`` (default: the last)."""
-    return latest_visits(read_visit_snapshots(spark, root, as_of))
-
-
-def write_merged(saved: DataFrame, root: str, last: int) -> None:
-    """Write the saved cells through batch ``last`` as one merged batch of that id.
-
-    Readers turn to it once it is complete.  A finished merge is left as it
-    is, and one that was interrupted is written again.
-    """
-    merged = f"{root.rstrip('/')}/{MERGED}"
-    if last not in storage.complete_ids(saved.sparkSession, merged, BATCH_KEY):
-        write_batch(latest_visits(saved, as_of=last).select(*schemas.VISITS.names), merged, last)
-
-
-def compact_visits(spark: SparkSession, root: str, up_to: int) -> None:
-    """Merge the saved batches through ``up_to`` (or the last one, if earlier) into one.
-
-    The job that saves visits can go on meanwhile.  Folders of merged batches
-    are kept for views as of an earlier batch; without need of such views,
-    they can be deleted.
-    """
-    last = latest_visit_batch(spark, root)
-    if last is not None:
-        last = min(last, up_to)
-        write_merged(read_visit_snapshots(spark, root, last), root, last)
-
-
 # ---------------------------------------------------------------- models
 
 @dataclass(frozen=True)

@@ -49,6 +49,37 @@ def glob_parent_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().getParent().getName()) for s in statuses)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None where there is no such file."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small file in the place of the one at ``path``, if any.
+
+    Readers find the old text or the new one, whole.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, target = _fs_and_path(spark, path)
+    _, written = _fs_and_path(spark, f"{path}-{uuid.uuid4().hex}")
+    stream = fs.create(written, True)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE")
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(written, target, options)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 

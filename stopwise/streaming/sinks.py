@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stopwise.sources.sinks import save_visit_cells, write_batch
+from stopwise.sources.saved_visits import save_visit_cells
+from stopwise.sources.sinks import write_batch
 
 
 def publish_totals(output_dir: str) -> Callable[[DataFrame, int], None]:
@@ -32,7 +33,7 @@ def publish_ranking(output_dir: str, rank: Callable[[DataFrame], DataFrame]) ->
 
 
 def save_visits(output_dir: str, after: Callable[[int], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """Save the visit cells changed in the batch; then call ``after(batch_id)``."""
+    """Save the visit cells changed in the batch, merging old batches as they add up; then call ``after(batch_id)``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         save_visit_cells(batch, output_dir, batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stopwise.operators import counts, snapshots
 from stopwise.operators.pings import parse_pings
-from stopwise.sources import sinks
+from stopwise.sources import saved_visits, sinks, storage
 from stopwise.sources.feeds import read_lines_stream
 from stopwise.streaming import sinks as stream_sinks
 from stopwise.streaming.runner import run_checkpointed
@@ -67,7 +67,7 @@ def test_saved_visit_cells_rebuild_the_matrix(spark, work):
         df = _land(spark, landing, i, values)
         everything = df if everything is None else everything.unionByName(df)
         _run(spark, landing, counts.visit_matrix, stream_sinks.save_visits(out), ckpt, "update")
-    saved = sinks.read_visit_snapshots(spark, out)
+    saved = saved_visits.read_visit_snapshots(spark, out)
     # Each batch saved only the cells it changed.
     per_batch = {r.batch_id: r.n for r in saved.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per_batch == {0: 2, 1: 3, 2: 3}
@@ -78,37 +78,87 @@ def test_saved_visit_cells_rebuild_the_matrix(spark, work):
     assert as_of_0 == {("1", "Escuela"): 1, ("2", "Escuela"): 1}
 
 
-def test_merged_batches_give_the_same_matrix(spark, work):
-    import os
-
-    landing, out, ckpt = f"{work}/landing", f"{work}/visits", f"{work}/ckpt"
-
-    def save(batch_no):
-        _land(spark, landing, batch_no, BATCHES[batch_no])
-        _run(spark, landing, counts.visit_matrix, stream_sinks.save_visits(out), ckpt, "update")
-
-    def matrix(as_of=None):
-        return sorted(map(tuple, sinks.load_visits(spark, out, as_of).collect()))
-
-    save(0)
-    save(1)
-    first, before = matrix(as_of=0), matrix()
-    # A merge that was interrupted has no success marker; readers pass over it and it is written again.
-    sinks.compact_visits(spark, out, up_to=1)
-    os.remove(f"{out}/_merged/batch_id=1/_SUCCESS")
-    assert matrix() == before
-    sinks.compact_visits(spark, out, up_to=1)
-    assert matrix() == before and matrix(as_of=0) == first
-    saved = sinks.read_visit_snapshots(spark, out)
-    assert {x.batch_id for x in saved.collect()} == {1} and saved.count() == len(before)
-    # The streaming job goes on, and its later batches are read after the merged one.
-    save(2)
-    assert sinks.latest_visit_batch(spark, out) == 2
-    everything = spark.createDataFrame([(v,) for b in BATCHES for v in b], "value string")
-    assert matrix() == sorted(map(tuple, counts.visit_matrix(parse_pings(everything)).collect()))
-    assert matrix(as_of=1) == before
-    sinks.compact_visits(spark, out, up_to=10)
-    assert {x.batch_id for x in sinks.read_visit_snapshots(spark, out).collect()} == {2}
+@pytest.fixture()
+def merging(monkeypatch):
+    monkeypatch.setattr(saved_visits, "FAN_OUT", 2)
+
+
+def _cells(spark, batch_no):
+    """Made-up cells: one grows with every batch, one is new in each."""
+    return spark.createDataFrame([("v", "d", batch_no + 1), (f"v{batch_no}", "d", 1)], "vehicle_id string, destination string, visits bigint")
+
+
+def _matrix(spark, out, as_of=None):
+    return sorted(map(tuple, saved_visits.load_visits(spark, out, as_of).collect()))
+
+
+def _expected(last):
+    return sorted([("v", "d", last + 1), *((f"v{i}", "d", 1) for i in range(last + 1))])
+
+
+def test_saved_batches_merge_by_themselves(spark, work, merging):
+    out = f"{work}/visits"
+    for i in range(11):
+        saved_visits.save_visit_cells(_cells(spark, i), out, i)
+    assert [(p.last, p.tier) for p in saved_visits.live_parts(spark, out)] == [(7, 3), (9, 1), (10, 0)]
+    assert saved_visits.latest_visit_batch(spark, out) == 10
+    for as_of in (None, *range(11)):
+        assert _matrix(spark, out, as_of) == _expected(10 if as_of is None else as_of)
+    assert _matrix(spark, out, -1) == []
+
+
+@pytest.mark.parametrize("step", ["merged folder", "list of parts"])
+def test_crash_during_a_merge(spark, work, merging, monkeypatch, step):
+    out = f"{work}/visits"
+    for i in range(3):
+        saved_visits.save_visit_cells(_cells(spark, i), out, i)
+    replace = storage.replace_text
+
+    def lost(session, path, text):
+        if path.endswith("_made_of" if step == "merged folder" else "_live"):
+            raise RuntimeError("lost")
+        replace(session, path, text)
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="lost"):
+        broken.setattr(storage, "replace_text", lost)
+        saved_visits.save_visit_cells(_cells(spark, 3), out, 3)
+    # Readers still see the matrix before the batch; the restarted job saves the batch again.
+    assert _matrix(spark, out) == _expected(2)
+    saved_visits.save_visit_cells(_cells(spark, 3), out, 3)
+    assert _matrix(spark, out) == _expected(3)
+    # A finished batch that comes once more changes nothing.
+    saved_visits.save_visit_cells(_cells(spark, 3), out, 3)
+    assert [p.last for p in saved_visits.live_parts(spark, out)] == [3] and _matrix(spark, out, 1) == _expected(1)
+
+
+def test_loading_takes_no_more_calls_after_many_batches(spark, work, monkeypatch):
+    parts, most = [], 0
+    for i in range(10_000):
+        parts = saved_visits.with_batch(parts, i, lambda due: saved_visits.Part(due[-1].last, due[-1].tier + 1))
+        most = max(most, len(parts))
+    assert most <= 21 and parts[-1].last == 9_999
+
+    calls = []
+    find = storage._fs_and_path
+    monkeypatch.setattr(storage, "_fs_and_path", lambda session, path: calls.append(path) or find(session, path))
+    taken = []
+    for count in (1, 9):
+        out = f"{work}/visits-{count}"
+        for i in range(count):
+            saved_visits.save_visit_cells(_cells(spark, i), out, i)
+        calls.clear()
+        saved_visits.load_visits(spark, out)
+        taken.append(len(calls))
+    assert taken == [1, 1]
+
+
+def test_a_folder_of_single_batches_is_taken_over(spark, work, merging):
+    out = f"{work}/visits"
+    for i in range(3):
+        sinks.write_batch(_cells(spark, i), out, i)
+    assert _matrix(spark, out) == _expected(2)
+    saved_visits.save_visit_cells(_cells(spark, 3), out, 3)
+    assert _matrix(spark, out) == _expected(3) and _matrix(spark, out, 1) == _expected(1)
 
 
 def test_unfinished_batch_folder_is_skipped(spark, work):
@@ -195,7 +245,7 @@ def test_restart_after_a_crash_between_write_and_commit(spark, work, kind):
     if kind == "totals":
         got, exact = sinks.read_latest(spark, out, "vehicle_id string, stops bigint"), counts.stops_per_vehicle(pings)
     else:
-        got, exact = sinks.load_visits(spark, out), counts.visit_matrix(pings)
+        got, exact = saved_visits.load_visits(spark, out), counts.visit_matrix(pings)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exact.collect()))
 
     with pytest.raises(jobs.ExistingOutputError):
@@ -204,7 +254,6 @@ def test_restart_after_a_crash_between_write_and_commit(spark, work, kind):
 
 def test_micro_batches_do_not_depend_on_the_number_of_files(spark, work):
     from stopwise.plans.stream_jobs import replay
-    from stopwise.sources import storage
     from stopwise.streaming import jobs
 
     tables = f"{data_root()}/sf0.001"
