@@ -3,10 +3,10 @@
 A live deployment points :func:`stopwise.sources.feeds.read_lines_stream`
 at the collector's landing folder and runs with the 15-second trigger.
 Here a stored feed is replayed: :class:`~stopwise.sources.feeds.FeedReplay`
-lands it in arrival-ordered chunks.  After each chunk the job resumes from its
-checkpoint, takes all that landed as one micro-batch, however many files it
-is, and stops.  Each job returns its final published
-result, read back from its output folder.
+offers it in arrival-ordered chunks, from where it lies if its files are in
+order.  For each chunk the job resumes from its checkpoint, takes all of it as
+one micro-batch, however many files it is, and stops.  Each job returns its
+final published result, read back from its output folder.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise import schemas
 from stopwise.operators import als, recommend as rec
-from stopwise.plans import inputs
 from stopwise.plans.inputs import MAIN_FEED, SECOND_FEED
 from stopwise.sources import saved_visits, sinks, storage
 from stopwise.sources.feeds import FeedReplay, read_lines_stream
+from stopwise.sources.tables import table_path
 from stopwise.streaming import jobs
 from stopwise.streaming.jobs import StreamJob, start
 
@@ -44,19 +44,16 @@ def replay(
     ``feeds`` maps a feed name to its table; ``build`` turns the streaming
     lines of each feed into the job to run.
     """
-    landings = {
-        name: FeedReplay(spark, inputs.lines(spark, tables_dir, table), f"{run_dir}/landing/{name}", chunks)
-        for name, table in feeds.items()
-    }
-    checkpoint = f"{run_dir}/checkpoint"
+    # Feeds are prepared side by side; Spark runs jobs from several threads.
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        prepared = {
+            name: pool.submit(FeedReplay, spark, table_path(tables_dir, table), f"{run_dir}/copies/{name}", chunks)
+            for name, table in feeds.items()
+        }
+        replays = {name: found.result() for name, found in prepared.items()}
     for chunk in range(chunks):
-        # Feeds land side by side (Spark runs jobs from several threads);
-        # within a feed the chunks land in order.
-        with ThreadPoolExecutor(max_workers=len(landings)) as pool:
-            for done in [pool.submit(landing.land, chunk, chunk + 1) for landing in landings.values()]:
-                done.result()
-        streams = {name: read_lines_stream(spark, r.pattern) for name, r in landings.items()}
-        query = start(build(streams), checkpoint, interval=None)
+        streams = {name: read_lines_stream(spark, r.path(chunk)) for name, r in replays.items()}
+        query = start(build(streams), f"{run_dir}/checkpoint", interval=None)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

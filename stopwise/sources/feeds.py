@@ -47,64 +47,56 @@ def read_text_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 class FeedReplay:
-    """Replays a stored feed into a landing folder in arrival order.
+    """Offers a stored feed to file streams in arrival order, range by range.
 
     The arrival span of the feed is cut into ``chunks`` equal time ranges
     whose edges fall on ``window_seconds`` boundaries (counted from the
     epoch), so each range holds whole arrival windows of the live trigger.
-    Each :meth:`land` call appends the next ranges, one write per range and
-    in order, so a file stream over the landing folder sees the lines
-    arrive in the order the collector received them.  Each write reads only
-    its own arrival range, which Parquet row-group statistics prune when the
-    table is stored roughly in arrival order.
+
+    One pass over the arrival times finds the span of each file.  Where the files
+    follow each other and none is longer than a range, streams read them where they
+    lie, each with the range in which it begins.  Other tables are dealt to one folder per
+    range under ``copies_dir``, in one write.
     """
 
     def __init__(
-        self, spark: SparkSession, lines: DataFrame, landing_dir: str, chunks: int = 8, window_seconds: int = 15
+        self, spark: SparkSession, path: str, copies_dir: str, chunks: int = 8, window_seconds: int = 15
     ):
         if chunks < 1:
             raise ValueError("chunks must be at least 1")
-        self.window = window_seconds * 1_000_000
-        self.spark = spark
-        self.lines = lines
-        self.landing_dir = landing_dir.rstrip("/")
-        self.pattern = f"{self.landing_dir}/chunk-*"
-        self.chunks = chunks
-        self._bounds: tuple[int, int] | None = None
-
-    def _span(self) -> tuple[int, int]:
-        if self._bounds is None:
-            row = self.lines.agg(
-                F.min(F.unix_micros("arrival_ts")).alias("lo"),
-                F.max(F.unix_micros("arrival_ts")).alias("hi"),
-            ).first()
-            lo = row["lo"] if row["lo"] is not None else 0
-            hi = row["hi"] if row["hi"] is not None else 0
-            self._bounds = (lo - lo % self.window, hi + 1)
-        return self._bounds
-
-    def chunk_range(self, i: int) -> tuple[int, int]:
-        lo, hi = self._span()
-        windows = -(-(hi - lo) // self.window)
-        step = -(-windows // self.chunks) * self.window
-        return lo + i * step, lo + (i + 1) * step
-
-    def land(self, start: int, end: int) -> None:
-        """Append arrival ranges ``start`` to ``end - 1`` to the landing folder."""
-        ts = F.col("arrival_ts")
-        for i in range(max(start, 0), min(end, self.chunks)):
-            a, b = self.chunk_range(i)
-            # Bounds are folded to timestamp literals, so the range reaches the scan.
-            lower = ts >= F.timestamp_micros(F.lit(a))
-            upper = ts < F.timestamp_micros(F.lit(b))
-            if i == self.chunks - 1:
-                cond = lower
-            elif i == 0:
-                cond = upper
-            else:
-                cond = lower & upper
-            (
-                self.lines.where(cond)
-                .write.mode("errorifexists")
-                .parquet(f"{self.landing_dir}/chunk-{i:05d}")
-            )
+        window = window_seconds * 1_000_000
+        lines = read_lines(spark, path)
+        arrival = F.unix_micros("arrival_ts")
+        # One row for each file of the table.
+        files = (
+            lines.groupBy(F.col("_metadata.file_path").alias("file"))
+            .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+            .orderBy("first", "last")
+            .collect()
+        )
+        start = files[0]["first"] // window * window if files else 0
+        end = max((f["last"] for f in files), default=0) + 1
+        step = -(-(end - start) // (window * chunks)) * window
+        in_order = all(a["last"] <= b["first"] for a, b in zip(files, files[1:]))
+        self.in_place = bool(files) and in_order and all(f["last"] - f["first"] <= step for f in files)
+        if self.in_place:
+            held = [[f["file"] for f in files if (f["first"] - start) // step == i] for i in range(chunks)]
+            self._paths = [_any_of(names) if names else None for names in held]
+        else:
+            place = F.least(F.floor((arrival - start) / step), F.lit(chunks - 1)).cast("int") if files else F.lit(0)
+            lines.withColumn("chunk", place).write.mode("errorifexists").partitionBy("chunk").parquet(copies_dir)
+            self._paths = [f"{copies_dir.rstrip('/')}/chunk={i}/*.parquet" for i in range(chunks)]
+
+    def path(self, chunk: int) -> str:
+        """Where a file stream finds the lines of a range: a path pattern.
+
+        A range without a file of its own has the pattern of the one before, whose
+        files a stream does not read twice.
+        """
+        return next((p for p in reversed(self._paths[: chunk + 1]) if p), self._paths[0])
+
+
+def _any_of(files: list[str]) -> str:
+    """A path pattern that matches exactly these files of one folder."""
+    folder = files[0].rpartition("/")[0]
+    return f"{folder}/{{{','.join(f.rpartition('/')[2] for f in files)}}}"

@@ -261,3 +261,30 @@ def test_micro_batches_do_not_depend_on_the_number_of_files(spark, work):
     spark.read.parquet(f"{tables}/feed_lines.parquet").repartition(24).write.parquet(f"{many}/feed_lines.parquet")
     replay(spark, many, f"{work}/run", {"main": "feed_lines"}, lambda s: jobs.pings_per_slot_job(s["main"], f"{work}/out"), chunks=3)
     assert storage.complete_ids(spark, f"{work}/out", sinks.BATCH_KEY) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_a_table_in_arrival_order_is_streamed_from_where_it_lies(spark, work, in_order):
+    from stopwise.plans.stream_jobs import replay
+    from stopwise.streaming import jobs
+
+    lines = spark.read.parquet(f"{data_root()}/sf0.001/feed_lines.parquet")
+    dealt = lines.repartitionByRange(12, "arrival_ts") if in_order else lines.repartition(12)
+    dealt.write.parquet(f"{work}/tables/feed_lines.parquet")
+    replay(spark, f"{work}/tables", f"{work}/run", {"main": "feed_lines"}, lambda s: jobs.stops_per_vehicle_job(s["main"], f"{work}/out"), chunks=4)
+    assert storage.exists(spark, f"{work}/run/copies") != in_order
+    assert storage.complete_ids(spark, f"{work}/out", sinks.BATCH_KEY) == [0, 1, 2, 3]
+    got = sinks.read_latest(spark, f"{work}/out", "vehicle_id string, stops bigint")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, counts.stops_per_vehicle(parse_pings(lines)).collect()))
+
+
+def test_replay_of_an_empty_feed_and_of_gaps(spark, work):
+    from stopwise.sources.feeds import FeedReplay
+
+    _land(spark, f"{work}/gap", 0, BATCHES[0])
+    _land(spark, f"{work}/gap", 50, BATCHES[1])
+    files = FeedReplay(spark, f"{work}/gap/chunk-*", f"{work}/copies", chunks=4, window_seconds=1)
+    found = [files.path(i) for i in range(4)]
+    assert files.in_place and found[0] == found[1] == found[2] != found[3]
+    spark.createDataFrame([], "line_id bigint, arrival_ts timestamp, value string").write.parquet(f"{work}/none")
+    assert not FeedReplay(spark, f"{work}/none", f"{work}/no-copies").in_place
