@@ -114,6 +114,7 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "stream_current_positions": (sj.stream_current_positions, sjs.STREAM_CURRENT_POSITIONS_SQL),
     "stream_malformed_counts": (sj.stream_malformed_counts, sjs.STREAM_MALFORMED_COUNTS_SQL),
     "stream_visit_matrix": (sj.stream_visit_matrix, sjs.STREAM_VISIT_MATRIX_SQL),
+    "stream_compacted_visits": (sj.stream_compacted_visits, sjs.STREAM_COMPACTED_VISITS_SQL),
     "stream_refresh_recommendations": (
         sj.stream_refresh_recommendations,
         sjs.STREAM_REFRESH_RECOMMENDATIONS_SQL,

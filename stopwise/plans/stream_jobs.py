@@ -22,6 +22,7 @@ from stopwise.plans.inputs import MAIN_FEED, SECOND_FEED
 from stopwise.sources import saved_visits, sinks, storage
 from stopwise.sources.feeds import FeedReplay, read_lines_stream
 from stopwise.sources.tables import table_path
+from stopwise.sources.window_visits import KEEP_DAYS, load_window_visits
 from stopwise.streaming import jobs
 from stopwise.streaming.jobs import StreamJob, start
 
@@ -166,6 +167,20 @@ def stream_visit_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_visits.load_visits(spark, f"{run}/visits")
 
 
+def stream_compacted_visits(spark: SparkSession, tables_dir: str, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """The visit matrix saved per 15-second arrival window while old days merge by themselves.
+
+    Returns the merged batch, if any, and all later windows, as ``batch_start`` and
+    the cells that had a stop in it with their all-time visits at its end.
+    """
+    run = storage.new_run_dir(spark, "stream_compacted_visits")
+    replay(
+        spark, tables_dir, run, {"main": MAIN_FEED},
+        lambda s: jobs.window_visits_job(s["main"], f"{run}/visits", keep_days),
+    )
+    return load_window_visits(spark, f"{run}/visits")
+
+
 def retrain_and_publish(spark: SparkSession, visits_dir: str, models_root: str, published_root: str) -> int | None:
     """Train on the finished saved batches, save a new model, publish fleet recommendations.
 

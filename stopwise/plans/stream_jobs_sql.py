@@ -6,6 +6,7 @@ query over that feed, whatever the micro-batch boundaries or restarts.
 
 from stopwise.plans.feed_reports_sql import (
     ARRIVAL_UTC,
+    BATCH_START,
     BOTH,
     MAIN,
     SLOT,
@@ -67,3 +68,17 @@ SELECT 'second' AS feed, count(*) AS lines, count(*) FILTER (WHERE is_malformed)
 INGEST_FEED_LINES_SQL = f"""{MAIN}
 SELECT line_id, {ARRIVAL_UTC} AS arrival_ts, vehicle_id, coord_a, coord_b, tick, destination, is_malformed
 FROM pings_flagged"""
+
+# Windows up to seven days before the day of the last stop are merged under the last of them.
+STREAM_COMPACTED_VISITS_SQL = f"""{MAIN}
+, counted AS (
+    SELECT {BATCH_START} AS batch_start, vehicle_id, destination, count(*) AS stops FROM pings_stops GROUP BY ALL
+), running AS (
+    SELECT *, CAST(sum(stops) OVER (PARTITION BY vehicle_id, destination ORDER BY batch_start) AS BIGINT) AS visits,
+           date_trunc('day', batch_start) + INTERVAL 7 DAY > date_trunc('day', max(batch_start) OVER ()) AS is_late
+    FROM counted
+)
+SELECT batch_start, vehicle_id, destination, visits FROM running WHERE is_late
+UNION ALL
+SELECT (SELECT max(batch_start) FROM running WHERE NOT is_late), vehicle_id, destination, max(visits)
+FROM running WHERE NOT is_late GROUP BY vehicle_id, destination"""

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopwise.operators import counts
-from stopwise.operators.pings import CATCH_ALL, SLOT_WIDTH, current_positions, label_feed, parse_pings, union_feeds
+from stopwise.operators.pings import CATCH_ALL, SLOT_WIDTH, current_positions, filter_stops, label_feed, parse_pings, union_feeds
 from stopwise.operators.ranking import top_k_per_group
 from stopwise.sources import storage
 from stopwise.sources.sinks import BATCH_KEY
+from stopwise.sources.window_visits import KEEP_DAYS, save_window_visits
 from stopwise.streaming import sinks
 from stopwise.streaming.runner import BATCH_INTERVAL, run_checkpointed
 
@@ -140,6 +141,15 @@ def visit_matrix_job(
     return StreamJob(counts.visit_matrix(parse_pings(lines)), "update", sinks.save_visits(visits_dir, after), visits_dir)
 
 
+def window_visits_job(lines: DataFrame, visits_dir: str, keep_days: int = KEEP_DAYS) -> StreamJob:
+    """The visit matrix saved per arrival window; days before the last ``keep_days`` merge into one batch.
+
+    The saved matrix itself holds the running totals, so the stream keeps no state.
+    """
+    stops = filter_stops(parse_pings(lines, keep=["arrival_ts"])).select("arrival_ts", "vehicle_id", "destination")
+    return StreamJob(stops, "append", lambda batch, batch_id: save_window_visits(batch, visits_dir, batch_id, keep_days), visits_dir)
+
+
 def current_positions_job(feeds: Iterable[DataFrame], output_dir: str) -> StreamJob:
     """The latest known position of every vehicle over merged feeds, all published after every batch."""
     positions = current_positions(union_feeds(*[parse_pings(f) for f in feeds]))

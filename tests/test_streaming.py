@@ -288,3 +288,49 @@ def test_replay_of_an_empty_feed_and_of_gaps(spark, work):
     assert files.in_place and found[0] == found[1] == found[2] != found[3]
     spark.createDataFrame([], "line_id bigint, arrival_ts timestamp, value string").write.parquet(f"{work}/none")
     assert not FeedReplay(spark, f"{work}/none", f"{work}/no-copies").in_place
+
+
+def test_window_visits_after_a_crash(spark, work, monkeypatch):
+    from stopwise.sources import window_visits
+
+    day = lambda d, second, *stops: spark.createDataFrame(
+        [(dt.datetime(2026, 3, d, 12, 0, second), *s) for s in stops], "arrival_ts timestamp, vehicle_id string, destination string"
+    )
+    batches = [day(1, 3, ("a", "x"), (None, "x")), day(1, 4, ("a", "x")), day(3, 0, ("a", "x"), ("b", "y")), day(4, 20, ("b", "y"))]
+    save = lambda i: window_visits.save_window_visits(batches[i], f"{work}/visits", i, keep_days=1)
+    read = lambda: sorted(
+        (r.batch_start.day, r.batch_start.second, r.vehicle_id or "", r.visits) for r in window_visits.load_window_visits(spark, f"{work}/visits").collect()
+    )
+    save(0)
+    save(1)
+    # Both batches fell into one window.
+    before = [(1, 0, "", 1), (1, 0, "a", 2)]
+    assert read() == before
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="lost"):
+        def lost(*_):
+            raise RuntimeError("lost")
+
+        broken.setattr(storage, "replace_text", lost)
+        save(2)
+    assert read() == before
+    save(2)
+    assert read() == [(1, 0, "", 1), (1, 0, "a", 2), (3, 0, "a", 3), (3, 0, "b", 1)]
+    save(3)
+    save(3)
+    assert read() == [(3, 0, "", 1), (3, 0, "a", 3), (3, 0, "b", 1), (4, 15, "b", 2)]
+
+
+def test_every_published_ranking(spark, work):
+    from stopwise.plans import stream_jobs
+    from stopwise.sources.feeds import FeedReplay, read_lines
+
+    tables = f"{data_root()}/sf0.001"
+    feeds = [FeedReplay(spark, f"{tables}/{name}.parquet", f"{work}/{name}") for name in ("feed_lines", "feed2_lines")]
+    got = sorted(map(tuple, stream_jobs.published_ranking_history(spark, tables).collect()))
+    stops, expected = None, []
+    for i in range(stream_jobs.REPLAY_CHUNKS):
+        for feed in feeds:
+            part = parse_pings(read_lines(spark, feed.path(i)))
+            stops = part if stops is None else stops.unionByName(part)
+        expected += [(i, *r) for r in counts.top_destinations(stops, 3).collect()]
+    assert got == sorted(expected) and len(got) == 3 * stream_jobs.REPLAY_CHUNKS
