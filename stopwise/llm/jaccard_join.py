@@ -1,10 +1,13 @@
 """All documents whose five-word shingles overlap by 0.8 or more, with Bayesian pruning.
 
-Documents that agree in a band of MinHash values are linked, and the connected groups
-are compared inside: MinHash values are compared a few at a time, and a pair is dropped
-as soon as the matches so far make a similarity of 0.8 too unlikely.  The pairs left are
-verified on their exact shingle sets.  Copies of a text are compared once, and large
-groups in blocks, so that neither puts its pairs into a table or into one task.
+Documents that agree in a band of MinHash values are compared: MinHash values a few at a
+time, and a pair is dropped as soon as the matches so far make a similarity of 0.8 too
+unlikely.  The pairs left are verified on their exact shingle sets.
+
+Copies of a text are compared once.  Texts are kept in blocks of those that share their most
+common band, and only blocks with a band in common meet.  So a text travels as often as its block
+has neighbours, also where chance agreements chain any number of texts together, and no
+task or table holds all pairs of a group.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from stopwise.llm.components import components
 from stopwise.llm.flat import RangeHash, Words, mix, slices
 from stopwise.llm.stored import keyed, stored, with_results
+from stopwise.operators.joins import join_checked
 from stopwise.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -33,11 +37,16 @@ VALUES = BANDS * BAND_VALUES
 STEP = 16
 # A pair is dropped when the chance that it reaches the similarity falls below this.
 TOLERANCE = 1e-7
-# Texts of a group that one task compares with as many others.
+# Most texts of a block, and about as many bytes of text.
 BLOCK_TEXTS = 1000
+BLOCK_BYTES = 2 << 20
+# Bytes of text in one task.
+TASK_BYTES = 16 << 20
+# Compared texts up to this number are looked up without moving the others.
+LOOKED_UP = 500_000
 
 _SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH = "id bigint, version bigint, content bigint, bands array<bigint>"
+_SKETCH = "id bigint, version bigint, content bigint, bytes bigint, bands array<bigint>"
 _LINKS = "node bigint, links bigint, linked_to bigint"
 
 
@@ -49,6 +58,14 @@ def minhashes(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One number for each band of each sketch; a band's place is part of it, so only equal bands agree."""
+    bands = np.zeros((len(values), BANDS), np.uint64) + mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(7))
+    for i in range(BAND_VALUES):
+        bands = mix(bands + values[:, i::BAND_VALUES])
+    return bands
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -57,14 +74,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, hashes = words.runs(SHINGLE_WORDS)
             begin = np.flatnonzero(np.diff(text, prepend=-1))
             values = minhashes(hashes, begin) if len(begin) else np.zeros((0, VALUES), np.uint64)
-            # A band's number is part of its key, so only equal bands meet.
-            bands = np.zeros((len(begin), BANDS), np.uint64) + mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(7))
-            for i in range(BAND_VALUES):
-                bands = mix(bands + values[:, i::BAND_VALUES])
+            bands = band_keys(values)
             size = np.zeros(len(part), np.int32)
             size[text[begin]] = BANDS
             keys = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(bands.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([part["id"], part["version"], pa.array(content), keys], names=["id", "version", "content", "bands"])
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], part["version"], pa.array(content), pa.array(np.diff(words.at)), keys],
+                names=["id", "version", "content", "bytes", "bands"],
+            )
 
 
 @cache
@@ -100,10 +117,11 @@ def likely_partners(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
-    """Links between the texts of one group, or between two blocks of a large one."""
+    """Links between the texts of one block, or between those of two."""
     words = Words(pa.array(group["text"], pa.string()))
     text, hashes = words.runs(SHINGLE_WORDS)
     values = minhashes(hashes, np.flatnonzero(np.diff(text, prepend=-1)))
+    bands = band_keys(values)
     order = np.lexsort((hashes, text))
     text, hashes = text[order], hashes[order]
     new = np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))
@@ -118,6 +136,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     second = np.flatnonzero(block == group["j"].iloc[0])
     for a in np.flatnonzero(block == group["i"].iloc[0]).tolist():
         others = second[second > a] if within else second
+        others = others[(bands[others] == bands[a]).any(axis=1)]
         near = others[likely_partners(values[a], values[others])] if len(others) else others
         if not len(near):
             continue
@@ -136,11 +155,26 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _compare_all(task: pd.DataFrame) -> pd.DataFrame:
-    task = task.sort_values(["component", "i", "j", "node"], ignore_index=True)
-    found = [_compare(g.reset_index(drop=True)) for _, g in task.groupby(["component", "i", "j"], sort=False)]
+    task = task.sort_values(["i", "j", "node"], ignore_index=True)
+    found = [_compare(g.reset_index(drop=True)) for _, g in task.groupby(["i", "j"], sort=False)]
     return pd.concat(found, ignore_index=True)
 
 
+def meetings(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, block`` of each text that shares a band, and the pairs ``i, j`` of blocks (i <= j) that share one.
+
+    ``bands`` has ``node``, ``band`` and the ``bytes`` of the text.  A text's block is a part of its most common band.
+    """
+    sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("size")).where("n > 1")
+    shared = stored(bands.join(sizes, "band"), "shared-bands")
+    home = shared.groupBy("node").agg(F.max(F.struct("n", "band", "size")).alias("home"))
+    parts = F.greatest(F.ceil(F.col("home.n") / BLOCK_TEXTS), F.ceil(F.col("home.size") / BLOCK_BYTES))
+    blocks = stored(home.select("node", F.xxhash64("home.band", F.pmod(F.xxhash64("node"), parts)).alias("block")), "blocks")
+    held = shared.join(blocks, "node").select("band", "block").distinct()
+    pairs = held.select("band", F.col("block").alias("i")).join(held.select("band", F.col("block").alias("j")), "band").where("i <= j")
+    return blocks, stored(pairs.select("i", "j").distinct(), "block-pairs")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``id``, ``version``, ``row``, ``class_id``, ``class_key``, ``class_version`` and ``n_links`` of every document.
 
@@ -154,32 +188,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = keyed(docs)
     sketches = stored(rows.select("id", "version", "text").mapInArrow(_sketch, _SKETCH), "sketches")
-    texts = sketches.groupBy("content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "version")).alias("at"))
-    texts = stored(texts.select(F.col("content").alias("node"), "copies", "at.id", "at.version"), "texts")
-    bands = (
-        sketches.join(texts.select("node", "id", "version"), ["id", "version"]).dropDuplicates(["node"])
-        .select("node", F.explode("bands").alias("band"))
+    texts = sketches.groupBy("content").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("bytes").alias("bytes"), F.min(F.struct("id", "version")).alias("at")
     )
-    shared = bands.groupBy("band").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = components(bands.join(shared, "band").select(F.col("node").alias("a"), "b"))
-
-    # A large group is cut into blocks, and every pair of blocks is compared once.
-    size = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    parts = F.ceil(F.col("size") / BLOCK_TEXTS)
-    member = groups.join(size, "component").withColumn("parts", parts).withColumn("block", F.pmod(F.xxhash64("node"), F.col("parts")))
-    pairs = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1),
-        lambda k: F.struct(F.least("block", k).alias("i"), F.greatest("block", k).alias("j")),
+    texts = stored(texts.select(F.col("content").alias("node"), "copies", "bytes", "at.id", "at.version"), "texts")
+    bands = (
+        sketches.select("id", "version", "bands").join(texts, ["id", "version"]).dropDuplicates(["node"])
+        .select("node", "bytes", F.explode("bands").alias("band"))
     )
-    member = stored(member.select("component", "node", "block", F.explode(pairs).alias("pair")), "comparisons")
-    tasks = 1 + member.count() // BLOCK_TEXTS
+    blocks, pairs = meetings(bands)
+
+    compared = stored(texts.join(blocks, "node"), "compared")
+    moved = pairs.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
+    sizes = compared.groupBy("block").agg(F.sum("bytes").alias("bytes"))
+    tasks = 1 + int(moved.join(sizes, "block").agg(F.sum("bytes")).first()[0] or 0) // TASK_BYTES
+    whole = join_checked(rows.select("id", "version", "text"), compared.drop("bytes"), ["id", "version"], max_rows=LOOKED_UP)
     compared = (
-        member.join(texts, "node")
-        .join(rows.select("id", "version", "text").dropDuplicates(["id", "version"]), ["id", "version"])
-        .select(
-            F.pmod(F.xxhash64("component", "pair"), F.lit(tasks)).alias("task"),
-            "component", "pair.i", "pair.j", "block", "node", "copies", "text",
-        )
+        whole.dropDuplicates(["node"])
+        .join(moved, "block")
+        .select(F.pmod(F.xxhash64("i", "j"), F.lit(tasks)).alias("task"), "i", "j", "block", "node", "copies", "text")
         .groupBy("task")
         .applyInPandas(_compare_all, _LINKS)
     )

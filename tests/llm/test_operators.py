@@ -143,6 +143,22 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 59)}
 
 
+def test_a_long_chain_is_compared_by_shared_bands(spark, monkeypatch):
+    # Each text shares most of its words with the next, so that all are connected but few are alike.
+    words = _words(12, 3000)
+    made = [(i, " ".join(words[8 * i : 8 * i + 100])) for i in range(300)]
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 5)
+    frame = spark.createDataFrame(made, "doc_id bigint, text string")
+    found = {r.id: r.n_links for r in jaccard_join.near_duplicates(frame).collect()}
+    sets = [frozenset(zip(*(t.split()[k:] for k in range(5)))) for _, t in made]
+    near = {i: sum(j != i and 10 * len(a & b) >= 8 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    assert found == near and sum(near.values()) > 500
+    # Blocks meet along the chain only.
+    bands = spark.createDataFrame([(i, 10, k) for i in range(300) for k in (i, i + 1)], "node bigint, bytes bigint, band bigint")
+    blocks, pairs = jaccard_join.meetings(bands)
+    assert blocks.count() == 300 and pairs.count() <= 3 * blocks.select("block").distinct().count()
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = components(spark.createDataFrame(path, "a bigint, b bigint")).collect()
