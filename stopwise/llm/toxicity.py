@@ -4,8 +4,8 @@ Documents are compared by the exact cosine of their TF-IDF vectors, in which eac
 also weighs as much as it surely marks toxic examples.  A term that is no more frequent
 in them weighs nothing, and how rare a term or its language is makes no other difference.  The labelled examples lie in an inverted index cut into blocks of
 neighbours.  The largest weight of a term in a block bounds what any example there can
-score, so blocks are opened in the order of their bounds until none can hold a nearer
-one; where bounds leave many blocks, all are scored in one go.  The examples found vote with their cosines.
+score, so blocks are opened in the order of their bounds, more at a time as the search goes on,
+until none can hold a nearer one.  The examples found vote with their cosines.
 """
 
 from __future__ import annotations
@@ -29,19 +29,23 @@ EXAMPLES_PER_LABEL = 10_000
 DOUBT = 2.5
 NEIGHBOURS = 15
 BLOCK = 64
-# Blocks opened one by one before all others are scored at once.
-SINGLE_BLOCKS = 3
+# Scored documents that a task remembers, for those with the same telling terms.
+REMEMBERED = 5_000
 # Weight of the overall share of toxic rows beside the neighbours' votes.
 PRIOR_WEIGHT = 0.5
 
 _COUNTS = "example bigint, toxic int, term bigint, times bigint"
 
 
-def term_counts(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and number of times for each different term of the texts."""
+def term_counts(part: pa.RecordBatch, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and number of times for each different term of the texts, or of the sorted terms in ``known``."""
     words = Words(part["text"], SIGNS)
     terms = words.hashes(SMALL).view(np.int64)
     text = np.repeat(np.arange(len(part)), np.diff(words.first))
+    if known is not None:
+        place = np.minimum(np.searchsorted(known, terms), max(len(known) - 1, 0))
+        own = known[place] == terms if len(known) else np.zeros(len(terms), bool)
+        text, terms = text[own], terms[own]
     order = np.lexsort((terms, text))
     text, terms = text[order], terms[order]
     new = np.ones(len(text), bool)
@@ -73,10 +77,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         total = np.zeros(len(terms), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                found = term_counts(part)[1]
-                place = np.searchsorted(terms, found)
-                place[place == len(terms)] = 0
-                total += np.bincount(place[terms[place] == found], minlength=len(terms))
+                total += np.bincount(np.searchsorted(terms, term_counts(part, terms)[1]), minlength=len(terms))
         had = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"place": had, "n": total[had]})
 
@@ -99,7 +100,6 @@ class ExampleIndex:
     largest: np.ndarray  # term by block
     begin: np.ndarray  # where a term's weights in a block begin, and the end
     places: np.ndarray  # in the block
-    at: np.ndarray  # among all examples
     weights: np.ndarray
     prior: float
     blank: float  # share of toxic rows among examples without any of the terms
@@ -108,32 +108,28 @@ class ExampleIndex:
         """The ``k`` examples with the highest cosine to a vector of length 1, and those cosines."""
         bound = weights @ self.largest[terms]
         blocks = self.largest.shape[1]
-        found, scores, least = [], [], 0.0
-        best = np.zeros(0)
-        for opened, block in enumerate(np.argsort(-bound, kind="stable").tolist()):
-            if bound[block] <= least or bound[block] <= 0:
+        order = np.argsort(-bound, kind="stable")
+        found, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
+        opened, size = 0, 1
+        while opened < blocks:
+            # Blocks that may hold one of the nearest, given the nearest so far.
+            due = order[opened : opened + size]
+            due = due[bound[due] > least]
+            if not len(due):
                 break
-            if opened == SINGLE_BLOCKS:
-                score = np.zeros(blocks * BLOCK)
-                for term, weight in zip(terms.tolist(), weights.tolist()):
-                    a, b = self.begin[term * blocks], self.begin[(term + 1) * blocks]
-                    score[self.at[a:b]] += weight * self.weights[a:b]
-                hit = np.flatnonzero(score > least)
-                found, scores = [hit], [score[hit]]
-                break
-            score = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                a, b = self.begin[term * blocks + block], self.begin[term * blocks + block + 1]
-                score[self.places[a:b]] += weight * self.weights[a:b]
+            cells = (terms[:, None] * blocks + due).ravel()
+            length = self.begin[cells + 1] - self.begin[cells]
+            at = np.repeat(self.begin[cells] - np.cumsum(length) + length, length) + np.arange(length.sum())
+            place = np.repeat(np.tile(np.arange(len(due)) * BLOCK, len(terms)), length) + self.places[at]
+            score = np.bincount(place, np.repeat(np.repeat(weights, len(due)), length) * self.weights[at], len(due) * BLOCK)
             hit = np.flatnonzero(score > least)
-            found.append(block * BLOCK + hit)
-            scores.append(score[hit])
-            best = np.sort(np.concatenate((best, score[hit])))[-k:]
-            # A bound may fall short of a sum by its rounding.
-            least = best[0] * (1 - 1e-12) if len(best) == k else 0.0
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0)
-        found, scores = np.concatenate(found), np.concatenate(scores)
+            found, scores = np.append(found, due[hit // BLOCK] * BLOCK + hit % BLOCK), np.append(scores, score[hit])
+            if len(scores) >= k:
+                last = np.partition(scores, len(scores) - k)[len(scores) - k]
+                near = scores >= last
+                # A bound may fall short of a sum by its rounding.
+                found, scores, least = found[near], scores[near], last * (1 - 1e-12)
+            opened, size = opened + size, 4 * size
         order = np.lexsort((found, -scores))[:k]
         return found[order], scores[order]
 
@@ -170,7 +166,7 @@ def _index(rows: pd.DataFrame, terms: pd.DataFrame, sampled: dict[int, float], b
     return ExampleIndex(
         terms["term"].to_numpy(), worth, lead["example"].to_numpy(), np.array([1 / sampled[t] for t in toxic.tolist()]), toxic,
         largest.reshape(len(terms), blocks), np.searchsorted(cell, np.arange(len(terms) * blocks + 1)),
-        at[order] % BLOCK, at[order], weight, prior, blank,
+        at[order] % BLOCK, weight, prior, blank,
     )
 
 
@@ -226,17 +222,14 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         done: dict[bytes, tuple[float, list[int]]] = {}
         for batch in batches:
             for part in slices(with_text(batch), "text"):
-                text, terms, times = term_counts(part)
+                text, terms, times = term_counts(part, index.terms)
                 place = np.searchsorted(index.terms, terms)
-                place[place == len(index.terms)] = 0
-                own = index.terms[place] == terms if len(index.terms) else np.zeros(len(terms), bool)
-                text, place, times = text[own], place[own], times[own]
                 first = np.searchsorted(text, np.arange(len(part) + 1)).tolist()
                 out = []
                 for a, b in zip(first, first[1:]):
                     key = place[a:b].tobytes() + times[a:b].tobytes()
                     if key not in done:
-                        if len(done) > 50_000:
+                        if len(done) > REMEMBERED:
                             done.clear()
                         done[key] = index.score(place[a:b], times[a:b])
                     out.append(done[key])
