@@ -2,13 +2,17 @@
 
 A change inserts a document (+1) or withdraws it (-1); a revised one is both.  A
 batch of changes is reduced to one signed row for each source, language and
-tokenizer version, and committed as a folder of its own.  Totals are the sum over all
-committed batches.  Committing a batch again replaces its folder, so a repeated or
-restarted batch counts once.
+tokenizer version, and written to a folder of its own.  Now and then these deltas are added up
+to a new *base*, so totals are one base and a few deltas after any number of batches.
+
+One small file, replaced as a whole, names the base, the deltas and every batch in them.  A
+batch counts from then on, and once: it is passed over when it comes again, also after it went
+into the base.  One job at a time commits to a folder.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +22,15 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.encoding import encoder, vocabulary
 from stopwise.llm.flat import slices
-from stopwise.sources.storage import new_run_dir
+from stopwise.sources.storage import new_run_dir, read_text, replace_text
 from stopwise.sources.tables import table_path
 
 KEYS = ["source", "lang", "tokenizer"]
 _DELTA = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 SLICE_BYTES = 8 << 20
+COMMITTED = "_committed"
+# Deltas that are added to the base together.
+MOST_DELTAS = 16
 
 
 def _count(path: str):
@@ -58,22 +65,57 @@ def delta(changes: DataFrame, tokenizer: str, version: str) -> DataFrame:
     )
 
 
+def _committed(spark: SparkSession, totals: str) -> dict:
+    """Folders of the base and the deltas, and the ranges of batch numbers in them."""
+    return json.loads(read_text(spark, f"{totals}/{COMMITTED}") or '{"base": null, "deltas": [], "batches": []}')
+
+
+def with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Ranges of whole numbers, first and last, with one more number in them."""
+    joined: list[list[int]] = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1] = [joined[-1][0], max(last, joined[-1][1])]
+        else:
+            joined.append([first, last])
+    return joined
+
+
+def _sums(spark: SparkSession, totals: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], _DELTA)
+    parts = spark.read.schema(_DELTA).parquet(*[f"{totals}/{f}" for f in folders])
+    sums = parts.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+    return sums.where("documents <> 0 or tokens <> 0")
+
+
 def commit(changes: DataFrame, totals: str, batch: int, tokenizer: str, version: str) -> None:
-    """Add a batch of changes to the totals in folder ``totals``; the same batch again replaces itself."""
+    """Add a batch of changes to the totals in folder ``totals``, unless it was added before.
+
+    An attempt that was cut short left no trace in the totals and is replaced.
+    """
+    spark, totals = changes.sparkSession, totals.rstrip("/")
+    state = _committed(spark, totals)
+    if any(first <= batch <= last for first, last in state["batches"]):
+        return
     delta(changes, tokenizer, version).write.mode("overwrite").parquet(f"{totals}/batch={int(batch)}")
+    base, deltas = state["base"], [*state["deltas"], f"batch={int(batch)}"]
+    if len(deltas) >= MOST_DELTAS:
+        merged = f"base={int(batch)}"
+        _sums(spark, totals, [f for f in (base, *deltas) if f]).write.mode("overwrite").parquet(f"{totals}/{merged}")
+        base, deltas = merged, []
+    state = {"base": base, "deltas": deltas, "batches": with_number(state["batches"], int(batch))}
+    replace_text(spark, f"{totals}/{COMMITTED}", json.dumps(state))
 
 
 def totals_of(spark: SparkSession, totals: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version over all committed batches.
 
-    Groups from which everything was withdrawn are left out.
+    Groups from which everything was withdrawn are left out; a folder without
+    batches has no rows.
     """
-    committed = spark.read.schema(_DELTA).parquet(f"{totals}/batch=*")
-    return (
-        committed.groupBy(*KEYS)
-        .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        .where("documents <> 0 or tokens <> 0")
-    )
+    state = _committed(spark, totals.rstrip("/"))
+    return _sums(spark, totals.rstrip("/"), [f for f in (state["base"], *state["deltas"]) if f])
 
 
 def token_totals(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:

@@ -231,6 +231,29 @@ def test_token_totals_count_each_batch_once(spark):
     assert got == [("s", "en", "v1", 2, count("a first text") + count("a longer second text"))]
 
 
+def test_token_totals_after_merges_and_crashes(spark, docs, empty, monkeypatch):
+    path, folder = vocabulary("byte_bpe_50k.json"), new_run_dir(spark, "test-totals")
+    monkeypatch.setattr(token_counts, "MOST_DELTAS", 2)
+    assert token_counts.totals_of(spark, folder).count() == 0
+    one = spark.createDataFrame([("x y", "s", "en", 1, "clash")], "text string, source string, lang string, sign int, tokens string")
+
+    def lost(*_):
+        raise RuntimeError("lost")
+
+    for number in (3, 0, 1, 3, 7, 1):
+        with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="lost"):
+            # The batch is lost after its rows were written; or it was counted before and writes nothing.
+            broken.setattr(token_counts, "replace_text", lost)
+            token_counts.commit(one, folder, number, path, "v1")
+            lost()
+        token_counts.commit(one, folder, number, path, "v1")
+    assert [r.documents for r in token_counts.totals_of(spark, folder).collect()] == [4]
+    assert token_counts._committed(spark, folder)["batches"] == [[0, 1], [3, 3], [7, 7]]
+    token_counts.commit(empty.withColumn("sign", F.lit(1)), folder, 8, path, "v1")
+    token_counts.commit(docs.withColumn("sign", F.lit(-1)), folder, 9, path, "v2")
+    assert {r.tokenizer: r.documents for r in token_counts.totals_of(spark, folder).where("source = 's' or source = 's0'").collect()} == {"v1": 4, "v2": -7}
+
+
 def test_fingerprints(spark, docs, empty):
     found = {r.doc_id: r.f for r in simhash.with_fingerprints(docs, {"text": "f"}).collect()}
     assert found[0] == found[1] and found[6] == found[7] == "0" * 64
