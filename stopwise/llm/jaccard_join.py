@@ -163,13 +163,23 @@ def _compare_all(task: pd.DataFrame) -> pd.DataFrame:
 def meetings(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``node, block`` of each text that shares a band, and the pairs ``i, j`` of blocks (i <= j) that share one.
 
-    ``bands`` has ``node``, ``band`` and the ``bytes`` of the text.  A text's block is a part of its most common band.
+    ``bands`` has ``node``, ``band`` and the ``bytes`` of the text.  A text is at home in its most common band.  A home
+    joins the largest among those that it shares a band with, and is then cut into blocks.
     """
-    sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("size")).where("n > 1")
+    sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(bands.join(sizes, "band"), "shared-bands")
-    home = shared.groupBy("node").agg(F.max(F.struct("n", "band", "size")).alias("home"))
-    parts = F.greatest(F.ceil(F.col("home.n") / BLOCK_TEXTS), F.ceil(F.col("home.size") / BLOCK_BYTES))
-    blocks = stored(home.select("node", F.xxhash64("home.band", F.pmod(F.xxhash64("node"), parts)).alias("block")), "blocks")
+    home = shared.groupBy("node").agg(F.max_by("band", F.struct("n", "band")).alias("home"), F.max("bytes").alias("bytes"))
+    home = stored(home, "homes")
+    residents = home.groupBy("home").agg(F.count(F.lit(1)).alias("residents"))
+    seen = shared.join(home.select("node", "home"), "node").select("band", "home").distinct().join(residents, "home")
+    largest = seen.groupBy("band").agg(F.max(F.struct("residents", "home")).alias("largest"))
+    joined = seen.join(largest, "band").groupBy("home").agg(F.max("largest").alias("largest")).select("home", F.col("largest.home").alias("group"))
+    grouped = home.join(joined, "home")
+    parts = grouped.groupBy("group").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("parts")
+    )
+    blocks = grouped.join(parts, "group").select("node", F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block"))
+    blocks = stored(blocks, "blocks")
     held = shared.join(blocks, "node").select("band", "block").distinct()
     pairs = held.select("band", F.col("block").alias("i")).join(held.select("band", F.col("block").alias("j")), "band").where("i <= j")
     return blocks, stored(pairs.select("i", "j").distinct(), "block-pairs")

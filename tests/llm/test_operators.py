@@ -299,7 +299,7 @@ def test_mixing_keeps_weights_that_are_no_whole_hundredths(spark):
         assert all(abs(part[s] - end * w) < 1 for s, w in (("big", 0.5555), ("rare", 0.004), ("mid", 0.4405)))
 
 
-def test_toxicity_from_examples(spark, docs, empty):
+def test_toxicity_from_examples(spark, docs, empty, monkeypatch):
     # "vile" and "awful" stand for abuse in these made-up examples.
     made = [(i, " ".join(_words(i, 30) + (["Vile,", "awful"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(200)]
     frame = spark.createDataFrame(made, "doc_id bigint, text string, toxic int")
@@ -311,10 +311,14 @@ def test_toxicity_from_examples(spark, docs, empty):
     for term in range(len(index.terms)):
         for block in range(index.largest.shape[1]):
             a, b = index.begin[term * index.largest.shape[1] + block : term * index.largest.shape[1] + block + 2]
-            vectors[block * toxicity.BLOCK + index.places[a:b], term] = index.weights[a:b]
+            vectors[index.places[a:b], term] = index.weights[a:b]
     query = np.ones(len(index.terms)) / np.sqrt(len(index.terms))
-    _, cosines = index.nearest(np.arange(len(index.terms)), query, 20)
-    assert np.allclose(cosines, np.sort(vectors @ query)[::-1][:20])
+    for many in (0.0, 1.0):
+        monkeypatch.setattr(toxicity, "MANY", many)
+        for k in (1, 20, len(index.examples)):
+            _, cosines = index.nearest(np.arange(len(index.terms)), query, k)
+            expected = np.sort(vectors @ query)[::-1][:k]
+            assert np.allclose(cosines, expected[expected > 0])
     nothing = toxicity.fit_examples(empty, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert {r.predicted for r in toxicity.score_toxicity(docs, nothing).collect()} == {0}
 
