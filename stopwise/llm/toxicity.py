@@ -4,8 +4,9 @@ Documents are compared by the exact cosine of their TF-IDF vectors, in which eac
 also weighs as much as it surely marks toxic examples.  A term that is no more frequent
 in them weighs nothing, and how rare a term or its language is makes no other difference.  The labelled examples lie in an inverted index cut into blocks of
 neighbours.  The largest weight of a term in a block bounds what any example there can
-score, so blocks are opened in the order of their bounds, more at a time as the search goes on,
-until none can hold a nearer one.  The examples found vote with their cosines.
+score.  The blocks with the highest bounds are opened first, then those that may still hold one of
+the nearest; where these are many, whole lists of terms are read instead of their parts.  The
+examples found vote with their cosines.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ EXAMPLES_PER_LABEL = 10_000
 DOUBT = 2.5
 NEIGHBOURS = 15
 BLOCK = 64
+# Blocks opened to begin with.
+FIRST_BLOCKS = 4
+# Share of blocks from which whole lists are read, which is faster for each entry.
+MANY = 0.2
 # Scored documents that a task remembers, for those with the same telling terms.
 REMEMBERED = 5_000
 # Weight of the overall share of toxic rows beside the neighbours' votes.
@@ -99,7 +104,7 @@ class ExampleIndex:
     toxic: np.ndarray
     largest: np.ndarray  # term by block
     begin: np.ndarray  # where a term's weights in a block begin, and the end
-    places: np.ndarray  # in the block
+    places: np.ndarray  # among all examples
     weights: np.ndarray
     prior: float
     blank: float  # share of toxic rows among examples without any of the terms
@@ -107,32 +112,39 @@ class ExampleIndex:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest cosine to a vector of length 1, and those cosines."""
         bound = weights @ self.largest[terms]
-        blocks = self.largest.shape[1]
         order = np.argsort(-bound, kind="stable")
-        found, scores, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        opened, size = 0, 1
-        while opened < blocks:
-            # Blocks that may hold one of the nearest, given the nearest so far.
-            due = order[opened : opened + size]
-            due = due[bound[due] > least]
-            if not len(due):
-                break
-            cells = (terms[:, None] * blocks + due).ravel()
-            length = self.begin[cells + 1] - self.begin[cells]
-            at = np.repeat(self.begin[cells] - np.cumsum(length) + length, length) + np.arange(length.sum())
-            place = np.repeat(np.tile(np.arange(len(due)) * BLOCK, len(terms)), length) + self.places[at]
-            score = np.bincount(place, np.repeat(np.repeat(weights, len(due)), length) * self.weights[at], len(due) * BLOCK)
-            hit = np.flatnonzero(score > least)
-            found, scores = np.append(found, due[hit // BLOCK] * BLOCK + hit % BLOCK), np.append(scores, score[hit])
-            if len(scores) >= k:
-                last = np.partition(scores, len(scores) - k)[len(scores) - k]
-                near = scores >= last
-                # A bound may fall short of a sum by its rounding.
-                found, scores, least = found[near], scores[near], last * (1 - 1e-12)
-            opened, size = opened + size, 4 * size
+        order = order[bound[order] > 0]
+        found, scores = self._open(terms, weights, order[:FIRST_BLOCKS])
+        # A bound may fall short of a sum by its rounding.
+        least = np.partition(scores, len(scores) - k)[len(scores) - k] * (1 - 1e-9) if len(scores) >= k else 0.0
+        rest = order[FIRST_BLOCKS:]
+        rest = rest[bound[rest] > least]
+        if len(rest) > MANY * len(bound):
+            sums = np.zeros(len(bound) * BLOCK)
+            for term, weight in zip(terms.tolist(), weights.tolist()):
+                part = slice(self.begin[term * len(bound)], self.begin[(term + 1) * len(bound)])
+                sums[self.places[part]] += weight * self.weights[part]
+            found = np.flatnonzero(sums > least)
+            scores = sums[found]
+        elif len(rest):
+            more, other = self._open(terms, weights, rest)
+            found, scores = np.append(found, more), np.append(scores, other)
+        if len(scores) > k:
+            near = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+            found, scores = found[near], scores[near]
         order = np.lexsort((found, -scores))[:k]
         return found[order], scores[order]
 
+    def _open(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in some blocks that share a term with a vector, and their products with it."""
+        cells = (terms[:, None] * self.largest.shape[1] + blocks).ravel()
+        length = self.begin[cells + 1] - self.begin[cells]
+        at = np.repeat(self.begin[cells] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        shift = np.tile((np.arange(len(blocks)) - blocks) * BLOCK, len(terms))
+        sums = np.bincount(self.places[at] + np.repeat(shift, length), np.repeat(np.repeat(weights, len(blocks)), length) * self.weights[at])
+        hit = np.flatnonzero(sums > 0)
+        return blocks[hit // BLOCK] * BLOCK + hit % BLOCK, sums[hit]
+
     def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
         """Toxicity of a document with these terms (places in ``terms``), and its nearest examples' ids."""
         weights = (1 + np.log(times)) * self.worth[terms]
@@ -166,7 +178,7 @@ def _index(rows: pd.DataFrame, terms: pd.DataFrame, sampled: dict[int, float], b
     return ExampleIndex(
         terms["term"].to_numpy(), worth, lead["example"].to_numpy(), np.array([1 / sampled[t] for t in toxic.tolist()]), toxic,
         largest.reshape(len(terms), blocks), np.searchsorted(cell, np.arange(len(terms) * blocks + 1)),
-        at[order] % BLOCK, weight, prior, blank,
+        at[order], weight, prior, blank,
     )
 
 
