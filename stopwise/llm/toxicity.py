@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ BLOCK = 64
 FIRST_BLOCKS = 4
 # Share of blocks from which whole lists are read, which is faster for each entry.
 MANY = 0.2
+# Share of examples from which a term counts as common.
+COMMON = 0.1
 # Scored documents that a task remembers, for those with the same telling terms.
 REMEMBERED = 5_000
 # Weight of the overall share of toxic rows beside the neighbours' votes.
@@ -122,6 +125,9 @@ class ExampleIndex:
         if len(rest) > MANY * len(bound):
             sums = np.zeros(len(bound) * BLOCK)
             for term, weight in zip(terms.tolist(), weights.tolist()):
+                if (whole := self.common.get(term)) is not None:
+                    sums += weight * whole
+                    continue
                 part = slice(self.begin[term * len(bound)], self.begin[(term + 1) * len(bound)])
                 sums[self.places[part]] += weight * self.weights[part]
             found = np.flatnonzero(sums > least)
@@ -135,6 +141,18 @@ class ExampleIndex:
         order = np.lexsort((found, -scores))[:k]
         return found[order], scores[order]
 
+    @cached_property
+    def common(self) -> dict[int, np.ndarray]:
+        """Weights of all examples for each term that many have, which are added faster than single ones."""
+        blocks = self.largest.shape[1]
+        begin = self.begin[::blocks]
+        found = {}
+        for term in np.flatnonzero(np.diff(begin) > COMMON * len(self.examples)).tolist():
+            part = slice(begin[term], begin[term + 1])
+            found[term] = np.zeros(blocks * BLOCK)
+            found[term][self.places[part]] = self.weights[part]
+        return found
+
     def _open(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples in some blocks that share a term with a vector, and their products with it."""
         cells = (terms[:, None] * self.largest.shape[1] + blocks).ravel()
