@@ -32,10 +32,10 @@ def test_scores(spark, monkeypatch, frequent):
     learnt = Counter(t for i, text, _ in rows if i is not None and i % 5 for t in tokens(text))
     total, size = sum(learnt.values()), len(learnt)
     expected = sorted(
-        (len(tokens(text)), sum(t in learnt for t in tokens(text)), total, round(sum(math.log10((learnt[t] + 1) / (total + size + 1)) for t in tokens(text)), 6))
+        (len(tokens(text)), sum(t in learnt for t in tokens(text)), total, sum(math.log10((learnt[t] + 1) / (total + size + 1)) for t in tokens(text)))
         for _, text, _ in rows
     )
-    assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
+    assert np.allclose(sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in found), expected, rtol=0, atol=1e-6)
     held_out = [r for r in found if r.doc_id is not None and r.doc_id < 1900 and r.doc_id % 5 == 0]
     # Knowing the language halves the words to choose from, which is worth 0.3 for each token.
     assert sum(r.score - r.base_score for r in held_out) > 0.15 * sum(r.n_tokens for r in held_out)
