@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from stopwise.operators.pings import filter_stops, timed_pings
 
 
-def _steps(stops: DataFrame) -> DataFrame:
-    """``vehicle_id, before, after``: every stop but a vehicle's first, with the one before it.
+def neighbours(rows: DataFrame, *order: str) -> DataFrame:
+    """``vehicle_id, before, after``: every row but a vehicle's first, with the one before it.
 
-    Stops are ordered within a vehicle's time slots, and the slots are then
-    joined end to end, so a vehicle with very many stops is never sorted in one task.
+    Rows have a ``slot``, and ``before`` and ``after`` are structs of the ``order``
+    columns, which sort a vehicle's rows and begin with the tick.  Rows are ordered
+    within a vehicle's time slots, and the slots are then joined end to end, so a
+    vehicle with very many rows is never sorted in one task.
     """
-    stop = F.struct("tick", "destination")
-    within = Window.partitionBy("vehicle_id", "slot").orderBy("tick", "destination")
-    placed = stops.select(
-        "vehicle_id", "slot", F.lag(stop).over(within).alias("before"), stop.alias("after"), F.lead("tick").over(within).alias("next")
+    row = F.struct(*order)
+    within = Window.partitionBy("vehicle_id", "slot").orderBy(*order)
+    placed = rows.select(
+        "vehicle_id", "slot", F.lag(row).over(within).alias("before"), row.alias("after"), F.lead(order[0]).over(within).alias("next")
     )
     inside = placed.select("vehicle_id", "before", "after")
     ends = placed.where("before is null or next is null")
@@ -38,7 +40,7 @@ def destination_flows(pings: DataFrame) -> DataFrame:
     # The difference of two 64-bit ticks may need more than 64 bits.
     ticks = F.col("after.tick").cast("decimal(20,0)") - F.col("before.tick").cast("decimal(20,0)")
     per_vehicle = (
-        _steps(stops)
+        neighbours(stops, "tick", "destination")
         .where("before.destination <> after.destination")
         .groupBy(F.col("before.destination").alias("origin"), F.col("after.destination").alias("destination"), "vehicle_id")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum(ticks).alias("ticks"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.plans import feed_reports as fr
 from stopwise.plans import feed_reports_sql as frs
+from stopwise.plans import fleet_reports as fl
+from stopwise.plans import fleet_reports_sql as fls
 from stopwise.plans import model_reports as mr
 from stopwise.plans import model_reports_sql as mrs
 from stopwise.plans import stream_jobs as sj
@@ -61,6 +63,11 @@ JOBS: dict[str, tuple[Job, str | None]] = {
     "malformed_reasons": (fr.malformed_reasons, frs.MALFORMED_REASONS_SQL),
     "destination_flows": (fr.destination_flows, frs.DESTINATION_FLOWS_SQL),
     "destination_name_repairs": (fr.destination_name_repairs, frs.DESTINATION_NAME_REPAIRS_SQL),
+    "clean_pings": (fl.clean_pings, fls.CLEAN_PINGS_SQL),
+    "vehicle_stays": (fl.vehicle_stays, fls.VEHICLE_STAYS_SQL),
+    "distance_per_vehicle_per_day": (fl.distance_per_vehicle_per_day, fls.DISTANCE_PER_VEHICLE_PER_DAY_SQL),
+    "restated_daily_stops": (fl.restated_daily_stops, fls.RESTATED_DAILY_STOPS_SQL),
+    "recommend_by_shared_visits": (fl.recommend_by_shared_visits, fls.RECOMMEND_BY_SHARED_VISITS_SQL),
     "approx_destination_reach": (fr.approx_destination_reach, None),
     "approx_vehicles_per_slot": (fr.approx_vehicles_per_slot, None),
     "approx_top_destinations": (fr.approx_top_destinations, None),

@@ -79,3 +79,27 @@ RECOMMENDATIONS = T.StructType(
         T.StructField("score", T.DoubleType(), True),
     ]
 )
+
+# Clean pings: one row per distinct position report of both feeds.
+CLEAN_PINGS = T.StructType(
+    [
+        T.StructField("vehicle_id", T.StringType(), True),
+        T.StructField("tick", T.LongType(), True),
+        T.StructField("latitude", T.DecimalType(9, 6), True),
+        T.StructField("longitude", T.DecimalType(9, 6), True),
+        T.StructField("destination", T.StringType(), True),
+        T.StructField("lines", T.LongType(), True),
+        T.StructField("first_arrival", T.TimestampType(), True),
+    ]
+)
+
+# Published daily stops: the figures that changed on each date.
+DAILY_STOPS = T.StructType(
+    [
+        T.StructField("published_on", T.DateType(), True),
+        T.StructField("service_day", T.LongType(), True),
+        T.StructField("destination", T.StringType(), True),
+        T.StructField("added", T.LongType(), True),
+        T.StructField("stops", T.LongType(), True),
+    ]
+)

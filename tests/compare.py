@@ -31,7 +31,7 @@ def _norm_value(v):
         return v.to_datetime64()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_datetime64()
-    if hasattr(v, "year") and hasattr(v, "microsecond"):
+    if hasattr(v, "year"):
         return pd.Timestamp(v).to_datetime64()
     if hasattr(v, "item"):
         return v.item()
