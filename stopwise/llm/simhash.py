@@ -1,13 +1,17 @@
 """SimHash fingerprints of documents, and the search for all within a Hamming distance.
 
-Every three-word term of a text has a hash, each bit of which votes for or against the
-same bit of the fingerprint, with the term's weight.  The share of equal bits of two
+Every term of a text has a hash, each bit of which votes for or against the same
+bit of the fingerprint, with the term's weight.  The share of equal bits of two
 fingerprints then tells how much two texts have in common.
+
+A fingerprint has two parts.  The first 64 bits come from single words; a changed
+word moves few of them, so near copies are searched there.  The other 256 come from
+runs of three words, which unrelated texts rarely share, and give the likeness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -17,24 +21,19 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.flat import Words, mix, slices
 
-BITS = 256
-TERM_WORDS = 3
-# The search compares the first 64 bits, cut into blocks of which as many may differ as bits.
 SEARCH_BITS = 64
-SEARCH_BLOCKS = 5
-RADIUS = 3
+LIKENESS_BITS = 256
+TERM_WORDS = 3
+# Near copies with four fifths of their five-word runs in common differ in at most 8 search bits.
+RADIUS = 8
+BLOCKS = 3
 _TERMS_AT_ONCE = 50_000
 
 
-def fingerprints(texts: pa.Array) -> list[str]:
-    """Fingerprint of every text as hexadecimal digits; a text without words has only zeros.
-
-    Terms are runs of three words, or all words of a shorter text.  A term that
-    occurs twice weighs two, one that occurs four times three, and so on.
-    """
-    words = Words(texts)
-    count = np.diff(words.first)
-    text, hashes = words.runs(TERM_WORDS)
+def _voted_bits(words: Words, term_words: int, bits: int) -> np.ndarray:
+    """Packed bits that the terms of ``term_words`` words of each text vote for."""
+    texts = len(words.first) - 1
+    text, hashes = words.runs(term_words)
     # Text and term in one number, so that one sort brings equal terms of a text together.
     key = np.sort((text.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
     new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
@@ -42,19 +41,30 @@ def fingerprints(texts: pa.Array) -> list[str]:
     key = key[new]
     text = (key >> np.uint64(44)).astype(np.int64)
     weight = (1 + np.log2(times)).astype(np.uint8)
-    votes = np.zeros((len(count), BITS), np.int64)
+    votes = np.zeros((texts, bits), np.int64)
+    seeds = np.arange(1, bits // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for a in range(0, len(key), _TERMS_AT_ONCE):
         part = slice(a, a + _TERMS_AT_ONCE)
         term = key[part] & np.uint64((1 << 44) - 1)
-        seeds = np.arange(1, BITS // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        bits = np.unpackbits(mix(term[:, None] + seeds).view(np.uint8), axis=1)
+        drawn = np.unpackbits(mix(term[:, None] + seeds).view(np.uint8), axis=1)
         own = text[part]
         begin = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        once = bits * weight[part][:, None]
-        votes[own[begin]] += np.add.reduceat(once, begin, axis=0, dtype=np.int32)
-    total = np.bincount(text, weight, len(count)).astype(np.int64)
-    packed = np.packbits(2 * votes > total[:, None], axis=1).tobytes().hex()
-    return [packed[i : i + BITS // 4] for i in range(0, len(packed), BITS // 4)]
+        votes[own[begin]] += np.add.reduceat(drawn * weight[part][:, None], begin, axis=0, dtype=np.int32)
+    total = np.bincount(text, weight, texts).astype(np.int64)
+    return np.packbits(2 * votes > total[:, None], axis=1)
+
+
+def fingerprints(texts: pa.Array) -> list[str]:
+    """Fingerprint of every text as hexadecimal digits; a text without words has only zeros.
+
+    Terms are single words and runs of three words, or all words of a shorter text.
+    A term that occurs twice weighs two, one that occurs four times three, and so on.
+    """
+    words = Words(texts)
+    packed = np.hstack([_voted_bits(words, 1, SEARCH_BITS), _voted_bits(words, TERM_WORDS, LIKENESS_BITS)])
+    digits = 2 * packed.shape[1]
+    joined = packed.tobytes().hex()
+    return [joined[i : i + digits] for i in range(0, len(joined), digits)]
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -82,44 +92,52 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     )
 
 
-def _word(fingerprint: Column, part: int) -> Column:
-    """Bits ``32 * part`` and following of a fingerprint as a number."""
-    return F.conv(F.substring(fingerprint, 8 * part + 1, 8), 16, 10).cast("bigint")
-
-
-def distance(a: Column, b: Column, bits: int = BITS) -> Column:
-    """Number of different bits among the first ``bits`` of two fingerprints."""
-    return sum((F.bit_count(_word(a, i).bitwiseXOR(_word(b, i))) for i in range(bits // 32)), F.lit(0))
+def search_word(fingerprint: Column) -> Column:
+    """The part of a fingerprint that is searched, as a signed 64-bit number."""
+    return F.conv(F.substring(fingerprint, 1, SEARCH_BITS // 4), 16, -10).cast("bigint")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal bits of two fingerprints, from 0 to 1."""
-    return F.lit(1.0) - distance(a, b) / BITS
-
-
-def block_keys(fingerprint: Column, blocks: int = SEARCH_BLOCKS, radius: int = RADIUS) -> Column:
-    """Keys of a fingerprint in every permuted table.
-
-    Of ``blocks`` blocks at most ``radius`` can hold a different bit, so two
-    fingerprints within the radius agree in all others, for one choice of those.
+    """Share of equal bits in the second part of two fingerprints, from 0 to 1."""
+    parts = range(SEARCH_BITS // 4 + 1, (SEARCH_BITS + LIKENESS_BITS) // 4, 16)
+    number = lambda f, at: F.conv(F.substring(f, at, 16), 16, -10).cast("bigint")
+    different = sum((F.bit_count(number(a, at).bitwiseXOR(number(b, at))) for at in parts), F.lit(0))
+    return F.lit(1.0) - different / LIKENESS_BITS
+
+
+def within_radius(queries: DataFrame, others: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+    """All pairs ``query, other`` of words that differ in at most ``radius`` bits, each once.
+
+    Both tables have a column ``word`` (see :func:`search_word`); nulls are left out and
+    equal words searched once.  The others stand in one table for each of ``blocks``
+    blocks of bits, permuted so that the block comes first and is the key.  One block
+    of a pair within the radius has at most ``radius // blocks`` different bits, so a query
+    looks up its own block and every change of so few bits.  Fewer blocks make longer keys,
+    which tell more words apart, but need more lookups.
     """
-    if not 0 <= radius < blocks:
-        raise ValueError("the search needs more blocks than bits that may differ")
-    bits = F.concat(*[F.lpad(F.conv(F.substring(fingerprint, 8 * i + 1, 8), 16, 2), 32, "0") for i in range(SEARCH_BITS // 32)])
+    if radius < 0 or not 0 < blocks <= SEARCH_BITS:
+        raise ValueError("the radius must not be negative, and blocks need at least one bit")
+    flips = radius // blocks
     cuts = [round(i * SEARCH_BITS / blocks) for i in range(blocks + 1)]
-    block = [F.substring(bits, a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-    tables: Sequence[tuple[int, ...]] = list(combinations(range(blocks), blocks - radius))
-    return F.array(*[F.xxhash64(F.lit(t), *[block[i] for i in table]) for t, table in enumerate(tables)])
-
-
-def within_radius(queries: DataFrame, others: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """All pairs of a ``query`` fingerprint and an ``other`` whose first 64 bits differ in at most ``radius``.
-
-    Both tables have a column ``fingerprint``; equal ones are searched once.
-    """
-    keys = lambda df, name: (
-        df.where("fingerprint is not null").select(F.col("fingerprint").alias(name)).distinct()
-        .withColumn("key", F.explode(block_keys(F.col(name), max(SEARCH_BLOCKS, radius + 2), radius)))
-    )
-    near = distance(F.col("query"), F.col("other"), SEARCH_BITS) <= radius
-    return keys(queries, "query").join(keys(others, "other"), "key").where(near).select("query", "other").distinct()
+    sizes = [b - a for a, b in zip(cuts, cuts[1:])]
+    value = lambda word, i: F.shiftrightunsigned(word, cuts[i]).bitwiseAND(F.lit((1 << sizes[i]) - 1 if sizes[i] < 64 else -1))
+
+    def lookups(i: int) -> Column:
+        masks = [sum(1 << p for p in chosen) for k in range(flips + 1) for chosen in combinations(range(sizes[i]), k)]
+        changes = F.lit([m - (1 << 64) if m >> 63 else m for m in masks]).cast("array<bigint>")
+        return F.transform(changes, lambda change: value(F.col("query"), i).bitwiseXOR(change))
+
+    def table(df: DataFrame, name: str, keys: list[Column]) -> DataFrame:
+        words = df.where("word is not null").select(F.col("word").cast("bigint").alias(name)).distinct()
+        return words.select(name, F.posexplode(F.array(*keys)).alias("block", "key"))
+
+    stored = table(others, "other", [value(F.col("other"), i) for i in range(blocks)])
+    looked_up = table(queries, "query", [lookups(i) for i in range(blocks)])
+    pairs = looked_up.select("query", "block", F.explode("key").alias("key")).join(stored, ["block", "key"])
+    different = F.col("query").bitwiseXOR(F.col("other"))
+    # A pair can meet in several tables; the first of them has it.
+    earlier = [(F.col("block") <= i) | (F.bit_count(value(different, i)) > flips) for i in range(blocks - 1)]
+    found = F.bit_count(different) <= radius
+    for later in earlier:
+        found = found & later
+    return pairs.where(found).select("query", "other")

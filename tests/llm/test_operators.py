@@ -256,20 +256,45 @@ def test_token_totals_after_merges_and_crashes(spark, docs, empty, monkeypatch):
 
 def test_fingerprints(spark, docs, empty):
     found = {r.doc_id: r.f for r in simhash.with_fingerprints(docs, {"text": "f"}).collect()}
-    assert found[0] == found[1] and found[6] == found[7] == "0" * 64
+    assert found[0] == found[1] and found[6] == found[7] == "0" * 80
     frame = spark.createDataFrame([(found[0], found[2], found[5])], "a string, near string, far string")
     near, far = frame.select(simhash.likeness(F.col("a"), F.col("near")), simhash.likeness(F.col("a"), F.col("far"))).first()
     assert near > 0.9 and far < 0.7
     assert simhash.with_fingerprints(empty, {"text": "f"}).count() == 0
 
 
-def test_search_finds_every_fingerprint_within_the_radius(spark):
+@pytest.mark.parametrize(("radius", "blocks"), [(8, 3), (3, 5), (0, 1), (5, 4)])
+def test_search_finds_every_word_within_the_radius(spark, radius, blocks):
     rnd = random.Random(5)
-    base = [rnd.getrandbits(256) for _ in range(20)]
-    made = [b ^ sum(1 << (255 - p) for p in rnd.sample(range(64), k)) for b in base for k in range(6)]
-    table = spark.createDataFrame([(f"{x:064x}",) for x in made], "fingerprint string")
-    got = {(r.query, r.other) for r in simhash.within_radius(table, table).collect()}
-    assert got == {(f"{a:064x}", f"{b:064x}") for a in made for b in made if ((a ^ b) >> 192).bit_count() <= 3}
+    base = [rnd.getrandbits(64) for _ in range(20)] + [0, (1 << 64) - 1]
+    made = {b ^ sum(1 << p for p in rnd.sample(range(64), k)) for b in base for k in range(radius + 3)}
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    table = spark.createDataFrame([(signed(x),) for x in made] + [(signed(base[0]),), (None,)], "word bigint")
+    got = [(r.query, r.other) for r in simhash.within_radius(table, table, radius, blocks).collect()]
+    assert sorted(got) == sorted((signed(a), signed(b)) for a in made for b in made if (a ^ b).bit_count() <= radius)
+
+
+def test_search_finds_near_copies(spark):
+    rnd = random.Random(9)
+    texts, near = [], set()
+    for t in range(60):
+        words = _words(100 + t, rnd.randrange(60, 400))
+        texts.append(words)
+        for _ in range(3):
+            changed = list(words)
+            # Every changed word costs up to five runs on either side.
+            for place in rnd.sample(range(len(words)), max(1, len(words) // 60)):
+                changed[place] = f"changed{rnd.randrange(10**6)}"
+            texts.append(changed)
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in texts]
+    near = {(a, b) for a in range(len(texts)) for b in range(len(texts)) if a != b and len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")
+    found = simhash.with_fingerprints(docs, {"text": "f"}).select("doc_id", simhash.search_word(F.col("f")).alias("word")).collect()
+    words = spark.createDataFrame(found)
+    pairs = {(r.query, r.other) for r in simhash.within_radius(words, words).collect()}
+    word = dict(found)
+    assert len(near) > 200
+    assert sum((word[a], word[b]) in pairs for a, b in near) >= 0.9 * len(near)
 
 
 def test_mixing_stays_within_a_block_of_the_target(spark, docs, empty):
