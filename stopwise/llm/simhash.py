@@ -133,7 +133,8 @@ def within_radius(queries: DataFrame, others: DataFrame, radius: int = RADIUS, b
 
     stored = table(others, "other", [value(F.col("other"), i) for i in range(blocks)])
     looked_up = table(queries, "query", [lookups(i) for i in range(blocks)])
-    pairs = looked_up.select("query", "block", F.explode("key").alias("key")).join(stored, ["block", "key"])
+    # Shuffled keys pack so well that the planner would take millions of them for a small side to broadcast.
+    pairs = looked_up.select("query", "block", F.explode("key").alias("key")).join(stored.hint("merge"), ["block", "key"])
     different = F.col("query").bitwiseXOR(F.col("other"))
     # A pair can meet in several tables; the first of them has it.
     earlier = [(F.col("block") <= i) | (F.bit_count(value(different, i)) > flips) for i in range(blocks - 1)]
