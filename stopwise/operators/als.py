@@ -22,15 +22,19 @@ vehicle, and both steps reuse that layout:
 
 T and U are checkpointed in every iteration.  This cuts the lineage of the
 loop, keeps each step's plan small and survives the loss of executors.
+
+Several matrices can be fitted in the same steps: ``within`` names the columns
+that set them apart, and each gets factors of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stopwise import schemas
 from stopwise.functions import starting_factor
@@ -44,10 +48,10 @@ ITERATIONS = 9
 SEED = 42
 
 
-def starting_vehicle_factors(visits: DataFrame, seed: int = SEED) -> DataFrame:
+def starting_vehicle_factors(visits: DataFrame, seed: int = SEED, within: Sequence[str] = ()) -> DataFrame:
     """``vehicle_id, factor``: one seeded whole-number factor from 1 to 5 per vehicle."""
-    vehicles = visits.select("vehicle_id").distinct()
-    return vehicles.select("vehicle_id", starting_factor(F.col("vehicle_id"), seed).alias("factor"))
+    vehicles = visits.select(*within, "vehicle_id").distinct()
+    return vehicles.select(*within, "vehicle_id", starting_factor(F.col("vehicle_id"), seed).alias("factor"))
 
 
 def cells_per_vehicle(visits: DataFrame) -> DataFrame:
@@ -68,51 +72,53 @@ def duplicated_start(visits: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
-def als_sums(joined: DataFrame, key: str) -> DataFrame:
+def als_sums(joined: DataFrame, *key: str) -> DataFrame:
     """Per ``key``: ``sum_sq`` = sum of w*factor^2 and ``sum_prod`` = sum of w*visits*factor.
 
     ``w`` is the optional ``weight`` column of the joined rows (1 when absent).
     """
     w = F.col("weight") if "weight" in joined.columns else F.lit(1.0)
     f = F.col("factor")
-    return joined.groupBy(key).agg(
+    return joined.groupBy(*key).agg(
         F.sum(w * f * f).alias("sum_sq"),
         F.sum(w * F.col("visits").cast("double") * f).alias("sum_prod"),
     )
 
 
-def _solve(sums: DataFrame, key: str, reg: float) -> DataFrame:
-    return sums.select(key, (F.col("sum_prod") / (F.col("sum_sq") + F.lit(float(reg)))).alias("factor"))
+def _solve(sums: DataFrame, key: Sequence[str], reg: float) -> DataFrame:
+    return sums.select(*key, (F.col("sum_prod") / (F.col("sum_sq") + F.lit(float(reg)))).alias("factor"))
 
 
-def join_vehicle_factors(visits: DataFrame, u: DataFrame) -> DataFrame:
+def join_vehicle_factors(visits: DataFrame, u: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Cells of R with their vehicle's factor (and weight, when U has one)."""
-    return visits.join(u, "vehicle_id")
+    return visits.join(u, [*within, "vehicle_id"])
 
 
-def join_destination_factors(visits: DataFrame, t: DataFrame, broadcast_t: bool | None = None) -> DataFrame:
+def join_destination_factors(
+    visits: DataFrame, t: DataFrame, broadcast_t: bool | None = None, within: Sequence[str] = ()
+) -> DataFrame:
     """Cells of R with their destination's factor; cells without one drop out.
 
     ``broadcast_t`` says whether T was measured small enough to broadcast;
     when unknown it is measured here.
     """
     if broadcast_t is None:
-        return join_checked(visits, t, "destination")
-    return visits.join(F.broadcast(t) if broadcast_t else t, "destination")
+        return join_checked(visits, t, [*within, "destination"])
+    return visits.join(F.broadcast(t) if broadcast_t else t, [*within, "destination"])
 
 
-def destination_sums(visits: DataFrame, u: DataFrame) -> DataFrame:
+def destination_sums(visits: DataFrame, u: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The two sums of a destination step, one term per cell of R."""
-    return als_sums(join_vehicle_factors(visits, u), "destination")
+    return als_sums(join_vehicle_factors(visits, u, within), *within, "destination")
 
 
-def destination_step(visits: DataFrame, u: DataFrame, reg: float = REG) -> DataFrame:
+def destination_step(visits: DataFrame, u: DataFrame, reg: float = REG, within: Sequence[str] = ()) -> DataFrame:
     """Solve T for a fixed U: ``destination, factor``."""
-    return _solve(destination_sums(visits, u), "destination", reg)
+    return _solve(destination_sums(visits, u, within), [*within, "destination"], reg)
 
 
 def vehicle_step(
-    visits: DataFrame, t: DataFrame, reg: float = REG, broadcast_t: bool | None = None
+    visits: DataFrame, t: DataFrame, reg: float = REG, broadcast_t: bool | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Solve U for a fixed T: ``vehicle_id, factor``.
 
@@ -120,8 +126,8 @@ def vehicle_step(
     says whether T was measured small enough to broadcast; when unknown it
     is measured here.
     """
-    joined = join_destination_factors(visits, t, broadcast_t)
-    return _solve(als_sums(joined, "vehicle_id"), "vehicle_id", reg)
+    key = [*within, "vehicle_id"]
+    return _solve(als_sums(join_destination_factors(visits, t, broadcast_t, within), *key), key, reg)
 
 
 def objective(
@@ -152,7 +158,7 @@ def bucket_count(cells: int, most: int) -> int:
 
 @contextmanager
 def visits_by_vehicle(
-    visits: DataFrame, work_dir: str, buckets: int | None = None, stored: bool = False
+    visits: DataFrame, work_dir: str, buckets: int | None = None, stored: bool = False, within: Sequence[str] = ()
 ) -> Iterator[tuple[DataFrame, int]]:
     """R laid out for the loop: a table bucketed and sorted by vehicle under ``work_dir``.
 
@@ -163,13 +169,13 @@ def visits_by_vehicle(
     count; the files outlive the block.
     """
     spark = visits.sparkSession
-    r = visits.select("vehicle_id", "destination", F.col("visits").cast("bigint").alias("visits"))
+    r = visits.select(*within, "vehicle_id", "destination", F.col("visits").cast("bigint").alias("visits"))
     if buckets is None:
         if not stored:
             ensure_spark_checkpoint_dir(spark)
             r = r.checkpoint(eager=True)
         buckets = bucket_count(r.count(), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    with bucketed_table(r, f"{work_dir}/R", "vehicle_id", buckets) as table:
+    with bucketed_table(r, f"{work_dir}/R", [*within, "vehicle_id"], buckets) as table:
         yield table, buckets
 
 
@@ -197,6 +203,7 @@ def als_fit(
     buckets: int | None = None,
     work_dir: str | None = None,
     stored: bool = False,
+    within: Sequence[str] = (),
 ) -> AlsFit:
     """Fit one factor per vehicle and destination to R by alternating steps.
 
@@ -205,23 +212,28 @@ def als_fit(
     :func:`starting_vehicle_factors`.  With ``trace`` the objective after
     each iteration is kept.  R is written below ``work_dir`` (a new folder
     under the session's checkpoint folder by default); ``stored`` says that
-    ``visits`` is read straight from files and needs no copy before that.
+    ``visits`` is read straight from files and needs no copy before that.  With
+    ``within`` all tables of the model have these columns too; ``trace`` knows one
+    matrix only.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
+    if trace and within:
+        raise ValueError("the objective is kept for a single matrix only")
     spark = visits.sparkSession
     ensure_spark_checkpoint_dir(spark)
     work = work_dir or new_run_dir(spark, "als")
     objectives: list[float] = []
-    with visits_by_vehicle(visits, work, buckets, stored) as (r, n):
-        u = init if init is not None else starting_vehicle_factors(r, seed)
+    with visits_by_vehicle(visits, work, buckets, stored, within) as (r, n):
+        u = init if init is not None else starting_vehicle_factors(r, seed, within)
         small_t = None
         for _ in range(iterations):
-            t = destination_step(r, u.repartition(n, "vehicle_id"), reg).checkpoint(eager=True)
+            t = destination_step(r, u.repartition(n, *within, "vehicle_id"), reg, within).checkpoint(eager=True)
             if small_t is None:
                 # T always has one row per destination of R, so it is measured once.
                 small_t = fits_broadcast(t)
-            u = vehicle_step(r, t, reg, broadcast_t=small_t).checkpoint(eager=True)
+            u = vehicle_step(r, t, reg, small_t, within).checkpoint(eager=True)
             if trace:
                 objectives.append(objective(r, u, t, reg, broadcast_t=small_t).first()["objective"])
-    return AlsFit(Model(vehicles=u, destinations=t, visits=read_table(spark, f"{work}/R", schemas.VISITS)), objectives)
+    cells = T.StructType([visits.schema[c] for c in within] + schemas.VISITS.fields)
+    return AlsFit(Model(vehicles=u, destinations=t, visits=read_table(spark, f"{work}/R", cells)), objectives)

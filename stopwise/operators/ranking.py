@@ -53,9 +53,9 @@ SINGLE_TASK_NUMBERING_ROWS = 1_000_000
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[Column], col: str = "pos", small: bool | None = None
+    df: DataFrame, order: Sequence[Column], col: str = "pos", small: bool | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``col`` = 1, 2, ... in ``order`` (which must be a total order).
+    """Add ``col`` = 1, 2, ... in ``order`` (which must be a total order), for each group of ``within`` anew.
 
     Small inputs, as measured, are numbered in one ordered window.  Larger
     ones are range-sorted across partitions, each row takes its index
@@ -68,13 +68,13 @@ def number_rows(
     if small is None:
         small = fits_broadcast(df, max_rows=SINGLE_TASK_NUMBERING_ROWS)
     if small:
-        return df.withColumn(col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return df.withColumn(col, F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint"))
     spark = df.sparkSession
     from stopwise.sources.storage import ensure_spark_checkpoint_dir
 
     ensure_spark_checkpoint_dir(spark)
     sorted_df = (
-        df.orderBy(*order)
+        df.orderBy(*within, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -84,9 +84,13 @@ def number_rows(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_part", "_offset")
-    within = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (
+    in_part = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    numbered = (
         sorted_df.join(F.broadcast(offsets), "_part")
-        .withColumn(col, (F.col("_offset") + within + F.lit(1)).cast("bigint"))
+        .withColumn(col, (F.col("_offset") + in_part + F.lit(1)).cast("bigint"))
         .drop("_part", "_mid", "_offset")
     )
+    if not within:
+        return numbered
+    before = numbered.groupBy(*within).agg((F.min(col) - 1).alias("_before"))
+    return numbered.join(before, [*within]).withColumn(col, F.col(col) - F.col("_before")).select(*df.columns, col)

@@ -14,10 +14,15 @@ n + k of that order.  T is ranked once in each of the three orders, every
 vehicle row is joined to the first n + k positions of its order, visited
 pairs are removed with an anti-join and the best k are kept per vehicle.
 That is at most |R| + k |U| candidate rows, with no product of the tables.
+
+``within`` names columns that set several models apart, as in
+:mod:`stopwise.operators.als`; each vehicle then gets recommendations from each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +33,9 @@ from stopwise.operators.ranking import SINGLE_TASK_NUMBERING_ROWS, number_rows,
 RANK_DIGITS = 9
 
 
-def visited_pairs(visits: DataFrame) -> DataFrame:
+def visited_pairs(visits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Distinct ``vehicle_id, destination`` with any visit row."""
-    return visits.select("vehicle_id", "destination").distinct()
+    return visits.select(*within, "vehicle_id", "destination").distinct()
 
 
 def filter_vehicle(df: DataFrame, vehicle_id: str) -> DataFrame:
@@ -73,7 +78,7 @@ def _kind(u: Column) -> Column:
     return F.when(u > 0, F.lit("pos")).when(u < 0, F.lit("neg")).otherwise(F.lit("zero"))
 
 
-def ranked_destinations(t: DataFrame, small: bool | None = None) -> DataFrame:
+def ranked_destinations(t: DataFrame, small: bool | None = None, within: Sequence[str] = ()) -> DataFrame:
     """``kind, pos, destination, t``: T numbered in the order each sign of u ranks it.
 
     ``small`` says whether T was measured small enough to number in one
@@ -82,20 +87,22 @@ def ranked_destinations(t: DataFrame, small: bool | None = None) -> DataFrame:
     if small is None:
         small = fits_broadcast(t, max_rows=SINGLE_TASK_NUMBERING_ROWS)
     rt = F.round(F.col("t"), RANK_DIGITS)
-    base = t.select("destination", F.col("factor").alias("t"))
+    base = t.select(*within, "destination", F.col("factor").alias("t"))
     orders = {
         "pos": [rt.desc(), F.col("destination").asc()],
         "neg": [rt.asc(), F.col("destination").asc()],
         "zero": [F.col("destination").asc()],
     }
     parts = [
-        number_rows(base, order, "pos", small=small).select(F.lit(kind).alias("kind"), "pos", "destination", "t")
+        number_rows(base, order, "pos", small, within).select(*within, F.lit(kind).alias("kind"), "pos", "destination", "t")
         for kind, order in orders.items()
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def recommend_top_k(u: DataFrame, t: DataFrame, visits: DataFrame, k: int = 1) -> DataFrame:
+def recommend_top_k(
+    u: DataFrame, t: DataFrame, visits: DataFrame, k: int = 1, within: Sequence[str] = ()
+) -> DataFrame:
     """``vehicle_id, rank, destination, score``: up to k recommendations per vehicle row set.
 
     ``u`` may hold several rows for one vehicle; each gives candidates.
@@ -103,15 +110,16 @@ def recommend_top_k(u: DataFrame, t: DataFrame, visits: DataFrame, k: int = 1) -
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    seen = visited_pairs(visits)
-    depth = seen.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    vehicle = [*within, "vehicle_id"]
+    seen = visited_pairs(visits, within)
+    depth = seen.groupBy(*vehicle).agg(F.count(F.lit(1)).alias("n"))
     small_t = fits_broadcast(t, max_rows=SINGLE_TASK_NUMBERING_ROWS)
-    ranked = ranked_destinations(t, small=small_t)
+    ranked = ranked_destinations(t, small_t, within)
     rows = (
-        u.select("vehicle_id", F.col("factor").alias("u"))
-        .join(depth, "vehicle_id", "left")
+        u.select(*vehicle, F.col("factor").alias("u"))
+        .join(depth, vehicle, "left")
         .select(
-            "vehicle_id",
+            *vehicle,
             "u",
             _kind(F.col("u")).alias("kind"),
             F.explode(
@@ -123,10 +131,10 @@ def recommend_top_k(u: DataFrame, t: DataFrame, visits: DataFrame, k: int = 1) -
         # Three numbered copies of a T measured small above.
         ranked = F.broadcast(ranked)
     candidates = (
-        rows.join(ranked, ["kind", "pos"])
-        .join(seen, ["vehicle_id", "destination"], "left_anti")
+        rows.join(ranked, [*within, "kind", "pos"])
+        .join(seen, [*vehicle, "destination"], "left_anti")
         .select(
-            "vehicle_id",
+            *vehicle,
             "destination",
             (F.col("u") * F.round(F.col("t"), RANK_DIGITS)).alias("key"),
             (F.col("u") * F.col("t")).alias("score"),
@@ -134,16 +142,16 @@ def recommend_top_k(u: DataFrame, t: DataFrame, visits: DataFrame, k: int = 1) -
     )
     best = top_k_per_group(
         candidates,
-        ["vehicle_id"],
+        vehicle,
         k,
         [F.col("key").desc(), F.col("destination").asc(), F.col("score").desc()],
     )
-    return best.select("vehicle_id", "rank", "destination", "score")
+    return best.select(*vehicle, "rank", "destination", "score")
 
 
-def recommend_all(u: DataFrame, t: DataFrame, visits: DataFrame) -> DataFrame:
+def recommend_all(u: DataFrame, t: DataFrame, visits: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``vehicle_id, destination, score``: each vehicle's best unvisited destination."""
-    return recommend_top_k(u, t, visits, 1).select("vehicle_id", "destination", "score")
+    return recommend_top_k(u, t, visits, 1, within).select(*within, "vehicle_id", "destination", "score")
 
 
 def recommend(u: DataFrame, t: DataFrame, visits: DataFrame, vehicle_id: str) -> DataFrame:

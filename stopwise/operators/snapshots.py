@@ -23,6 +23,20 @@ def latest_visits(snapshots: DataFrame, as_of: int | None = None) -> DataFrame:
     return snapshots.groupBy("vehicle_id", "destination").agg(F.max("visits").alias("visits"))
 
 
+def visits_per_version(snapshots: DataFrame, last: int) -> DataFrame:
+    """``version, vehicle_id, destination, visits``: the visit matrix after each version from 1 to ``last``.
+
+    ``snapshots`` have a ``version`` from which on each row counts.  Every saved row
+    crosses the network once; a cell is then repeated in all versions until it changes.
+    """
+    changed = snapshots.groupBy("vehicle_id", "destination", "version").agg(F.max("visits").alias("visits"))
+    cell = Window.partitionBy("vehicle_id", "destination").orderBy("version")
+    until = F.coalesce(F.lead("version").over(cell), F.lit(last + 1))
+    held = changed.select("version", "vehicle_id", "destination", F.max("visits").over(cell).alias("visits"), until.alias("until"))
+    versions = F.explode(F.sequence(F.col("version"), F.col("until") - 1))
+    return held.select(versions.alias("version"), "vehicle_id", "destination", "visits")
+
+
 def visit_changes_per_batch(snapshots: DataFrame) -> DataFrame:
     """``batch_id, cells, added_visits``: how much each saved batch changed R.
 

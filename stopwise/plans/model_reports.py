@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from stopwise.operators.counts import visit_matrix as count_visits
 from stopwise.plans import inputs
 from stopwise.plans.inputs import MAIN_FEED
 from stopwise.sources import saved_visits, sinks, storage
-from stopwise.sources.tables import read_table, table_path
+from stopwise.sources.tables import as_schema, read_table, table_path
 
 # The vehicle the single-vehicle jobs look at unless told otherwise.
 DEFAULT_VEHICLE = "ID_V00000003"
@@ -26,9 +24,6 @@ DEFAULT_AS_OF = 86399
 # Saved micro-batches between two trainings: those of one day, at one every 15 seconds.
 BATCHES_PER_VERSION = 5760
 
-# Versions trained at the same time; each alone leaves most of a cluster idle between its short steps.
-VERSIONS_AT_ONCE = 8
-
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snap.latest_visits(inputs.snapshots(spark, tables_dir))
@@ -281,39 +276,25 @@ def vehicle_recommendation_history(
     """The fleet recommendations as published after each ``period`` of saved micro-batches.
 
     Every version is trained on the visit matrix as it stood after the last
-    batch of its period.  Its model and its recommendations go to folders of
-    their own below ``work_dir`` (a new folder by default), which are never
-    written again.
+    batch of its period.  All versions are trained in the same steps, so their number
+    adds rows but no jobs.  Each has folders of its own for its model (see
+    :func:`stopwise.sources.sinks.load_model`) and its recommendations below
+    ``work_dir`` (a new folder by default), which are never written again.
     """
     work = work_dir or storage.new_run_dir(spark, "recommendation_history")
-    storage.ensure_spark_checkpoint_dir(spark)
-    saved = inputs.snapshots(spark, tables_dir)
-    periods = saved.groupBy(floor_div(F.col("batch_id"), period).alias("period")).agg(F.max("batch_id").alias("last"))
-    trained = [row["last"] for row in periods.orderBy("period").collect()]
-
-    # Each matrix continues from the one before, so saved cells are read once.
-    matrices: list[DataFrame] = []
-    for version, last in enumerate(trained, start=1):
-        cells = saved.where(F.col("batch_id") <= last)
-        if matrices:
-            cells = cells.where(F.col("batch_id") > trained[version - 2])
-        cells = cells.select(*schemas.VISITS.names)
-        if matrices:
-            cells = cells.unionByName(matrices[-1])
-        path = f"{work}/visits/{sinks.VERSION_KEY}={version}"
-        snap.latest_visits(cells).write.mode("errorifexists").parquet(path)
-        matrices.append(read_table(spark, path, schemas.VISITS))
-
-    def publish(version: int) -> None:
-        fitted = als.als_fit(matrices[version - 1], stored=True).model
-        model = sinks.load_model(spark, sinks.save_model(fitted, f"{work}/models/{sinks.VERSION_KEY}={version}"))
-        best = rec.recommend_all(model.vehicles, model.destinations, model.visits)
-        best.withColumn("trained_batch", F.lit(trained[version - 1]).cast("bigint")).write.mode("errorifexists").parquet(
-            f"{work}/recommendations/{sinks.VERSION_KEY}={version}"
-        )
-
-    with ThreadPoolExecutor(VERSIONS_AT_ONCE) as pool:
-        list(pool.map(publish, range(1, len(trained) + 1)))
-    columns = "trained_batch bigint, vehicle_id string, destination string, score double"
-    history = sinks.read_all_complete(spark, f"{work}/recommendations", columns, sinks.VERSION_KEY)
-    return history.withColumn("version", F.col("version").cast("int"))
+    saved = inputs.snapshots(spark, tables_dir).withColumn("period", floor_div(F.col("batch_id"), period))
+    periods = saved.groupBy("period").agg(F.max("batch_id").alias("last")).orderBy("period").collect()
+    columns = "version int, trained_batch bigint, vehicle_id string, destination string, score double"
+    if not periods:
+        return spark.createDataFrame([], columns)
+    numbered = [(number, row["period"], row["last"]) for number, row in enumerate(periods, start=1)]
+    versions = F.broadcast(spark.createDataFrame(numbered, "version int, period bigint, trained_batch bigint"))
+
+    within = [sinks.VERSION_KEY]
+    matrices = snap.visits_per_version(saved.join(versions, "period"), len(periods))
+    visits = sinks.write_versions(matrices, f"{work}/models/R")
+    fitted = als.als_fit(visits, stored=True, within=within).model
+    vehicles = sinks.write_versions(fitted.vehicles, f"{work}/models/U")
+    destinations = sinks.write_versions(fitted.destinations, f"{work}/models/T")
+    best = rec.recommend_all(vehicles, destinations, visits, within).join(versions, "version")
+    return sinks.write_versions(best.select(*as_schema(columns).names), f"{work}/recommendations")

@@ -111,16 +111,22 @@ def save_model(model: Model, path: str) -> str:
     return path
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Read a saved model back with declared schemas."""
-    path = path.rstrip("/")
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> Model:
+    """Read a saved model back with declared schemas; ``version`` picks one of those written by :func:`write_versions`."""
+    path, own = path.rstrip("/"), "" if version is None else f"/{VERSION_KEY}={int(version)}"
     return Model(
-        vehicles=read_table(spark, f"{path}/U", schemas.VEHICLE_FACTORS),
-        destinations=read_table(spark, f"{path}/T", schemas.DESTINATION_FACTORS),
-        visits=read_table(spark, f"{path}/R", schemas.VISITS),
+        vehicles=read_table(spark, f"{path}/U{own}", schemas.VEHICLE_FACTORS),
+        destinations=read_table(spark, f"{path}/T{own}", schemas.DESTINATION_FACTORS),
+        visits=read_table(spark, f"{path}/R{own}", schemas.VISITS),
     )
 
 
+def write_versions(df: DataFrame, path: str) -> DataFrame:
+    """Write a table with a folder of its own for each ``version``, and read it back; nothing is overwritten."""
+    df.hint("rebalance", F.col(VERSION_KEY)).write.mode("errorifexists").partitionBy(VERSION_KEY).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def load_factor_tables(spark: SparkSession, vehicles_path: str, destinations_path: str) -> DataFrame:
     """Saved U and T tables as one ``side, id, factor`` table, rows kept as stored."""
     u = read_table(spark, vehicles_path, schemas.VEHICLE_FACTORS)

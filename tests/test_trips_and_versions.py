@@ -1,6 +1,9 @@
 """Trips, name repairs and published versions on small rows with answers worked out by hand."""
 
+from pyspark.sql import functions as F
+
 from stopwise.operators.names import name_repairs
+from stopwise.operators.ranking import number_rows
 from stopwise.operators.trips import destination_flows
 from stopwise.plans import model_reports as mr
 from stopwise.plans.model_reports_sql import fleet_recommendations_as_of
@@ -53,3 +56,24 @@ def test_each_version_is_trained_on_its_own_batches(spark):
         assert dict(zip(own["vehicle_id"], own["destination"])) == {v: d for v, d, _ in expected}
         scores = dict(zip(own["vehicle_id"], own["score"]))
         assert all(abs(scores[v] - s) < 1e-9 * max(1, abs(s)) for v, _, s in expected)
+
+
+def test_more_versions_take_no_more_jobs(spark):
+    def jobs(period):
+        group = f"versions-{period}"
+        spark.sparkContext.setJobGroup(group, "recommendation history")
+        try:
+            mr.vehicle_recommendation_history(spark, f"{data_root()}/sf0.001", period=period)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few, many = jobs(60_000), jobs(20_000)
+    assert 0 < many < 1.5 * few
+
+
+def test_positions_begin_anew_in_each_group(spark):
+    rows = spark.createDataFrame([(g, n) for g in (1, 2, 3) for n in range(g * 4)], "g int, n int").repartition(5)
+    for small in (True, False):
+        got = number_rows(rows, [F.col("n").desc()], small=small, within=["g"]).collect()
+        assert {(r.g, r.n, r.pos) for r in got} == {(g, n, g * 4 - n) for g in (1, 2, 3) for n in range(g * 4)}
