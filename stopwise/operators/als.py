@@ -16,9 +16,11 @@ vehicle, and both steps reuse that layout:
 
 * vehicle step: R joins T (broadcast when its measured size allows) and
   aggregates by vehicle on R's buckets, with no shuffle at all;
-* destination step: U, one row per vehicle, is sent to R's buckets.  R stays
-  where it is and is aggregated by destination with a partial aggregate, so
-  only one partial row per destination and task crosses the network.
+* destination step: U, one row per vehicle, is sent to R's buckets, each of
+  which hashes its own part of U.  U is never broadcast, so it does not pass
+  through the driver, and R needs no sorting.  R stays where it is and is
+  aggregated by destination with a partial aggregate, so only one partial row
+  per destination and task crosses the network.
 
 T and U are checkpointed in every iteration.  This cuts the lineage of the
 loop, keeps each step's plan small and survives the loss of executors.
@@ -134,7 +136,8 @@ def objective(
     visits: DataFrame, u: DataFrame, t: DataFrame, reg: float = REG, broadcast_t: bool | None = None
 ) -> DataFrame:
     """One row ``objective``: sum over cells of (r - u t)^2 + reg (sum u^2 + sum t^2)."""
-    with_u = join_vehicle_factors(visits, u.withColumnRenamed("factor", "u"))
+    # Hashed in parts where the cells lie; a broadcast would pass all of U through the driver.
+    with_u = join_vehicle_factors(visits, u.withColumnRenamed("factor", "u").hint("shuffle_hash"))
     cells = join_destination_factors(with_u, t.withColumnRenamed("factor", "t"), broadcast_t)
     reg_l = F.lit(float(reg))
     parts = [
@@ -179,6 +182,11 @@ def visits_by_vehicle(
         yield table, buckets
 
 
+def _dealt(u: DataFrame, buckets: int, within: Sequence[str] = ()) -> DataFrame:
+    """U sent to the buckets of R, to be joined there by hashing."""
+    return u.repartition(buckets, *within, "vehicle_id").hint("shuffle_hash")
+
+
 class AlsFit:
     """The result of :func:`als_fit`: the final model and one objective per iteration."""
 
@@ -228,7 +236,7 @@ def als_fit(
         u = init if init is not None else starting_vehicle_factors(r, seed, within)
         small_t = None
         for _ in range(iterations):
-            t = destination_step(r, u.repartition(n, *within, "vehicle_id"), reg, within).checkpoint(eager=True)
+            t = destination_step(r, _dealt(u, n, within), reg, within).checkpoint(eager=True)
             if small_t is None:
                 # T always has one row per destination of R, so it is measured once.
                 small_t = fits_broadcast(t)

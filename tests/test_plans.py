@@ -51,6 +51,15 @@ def test_als_steps_do_not_shuffle_r(spark, tmp_path):
         assert plan.count("Exchange hashpartitioning(") == 2
 
 
+def test_vehicle_factors_do_not_pass_the_driver(spark, tmp_path):
+    d = f"{data_root()}/sf0.001"
+    visits = snapshots.latest_visits(inputs.snapshots(spark, d))
+    t, u = inputs.destination_factors(spark, d), inputs.vehicle_factors(spark, d)
+    with als.visits_by_vehicle(visits, str(tmp_path), buckets=4) as (r, n):
+        plan = _plan(als.objective(r, u, t, broadcast_t=True))
+        assert plan.count("BroadcastHashJoin") == 1 and plan.count("ShuffledHashJoin") == 1
+
+
 def test_candidate_scores_copy_only_the_vehicles_rows(spark):
     from stopwise.plans import model_reports as mr
 
