@@ -33,13 +33,14 @@ def vehicle_stays(pings: DataFrame) -> DataFrame:
     slot = ["vehicle_id", "slot"]
     # Dealt by slot once; everything up to the edges is then done where the rows lie.
     dealt = with_slot(pings.select("vehicle_id", "tick", "destination")).repartition(*slot)
-    same = dealt.groupBy(*slot, "tick", "destination").agg(F.count(F.lit(1)).alias("pings"))
     within = Window.partitionBy(*slot).orderBy("tick", "destination")
     changes = (F.row_number().over(within) == 1) | ~F.lag("destination").over(within).eqNullSafe(F.col("destination"))
     stay = [F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"), F.sum("pings").alias("pings")]
-    ticks = same.withColumns({"first_tick": F.col("tick"), "last_tick": F.col("tick")})
-    runs = _runs(ticks, slot, ["tick", "destination"], changes).groupBy(*slot, "run", "destination").agg(*stay)
-    placed = runs.withColumn("edge", (F.col("run") == 1) | (F.col("run") == F.max("run").over(Window.partitionBy(*slot))))
+    # One sort serves all windows of a slot, so a task holds its rows once.
+    ends = F.lead(F.lit(True)).over(within).isNull()
+    ticks = dealt.withColumns({"first_tick": F.col("tick"), "last_tick": F.col("tick"), "pings": F.lit(1), "ends": ends})
+    runs = _runs(ticks, slot, ["tick", "destination"], changes).groupBy(*slot, "run", "destination").agg(*stay, F.max("ends").alias("ends"))
+    placed = runs.withColumn("edge", (F.col("run") == 1) | F.col("ends"))
 
     edges = placed.where("edge").withColumn("within", F.col("run")).drop("run")
     by_slot = Window.partitionBy("vehicle_id").orderBy("slot", "within")

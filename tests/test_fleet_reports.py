@@ -87,3 +87,9 @@ def test_unvisited_destinations_that_others_share(spark):
     got = {r.vehicle_id: (r.destination, round(r.score, 6)) for r in alike.recommend_alike(visits).collect()}
     assert got == {"a": ("Z", round(3 ** -0.5 + 2 ** -0.5, 6)), "c": ("Y", round(2 / 6 ** 0.5, 6))}
     assert alike.recommend_alike(visits.limit(0)).count() == 0
+
+
+def test_stays_sort_each_slot_once(spark):
+    plan = journeys.vehicle_stays(spark.createDataFrame([], CLEAN))._jdf.queryExecution().executedPlan().toString()
+    # Both the inner runs and those at the edges of slots; the edges are sorted by vehicle as well.
+    assert plan.count("- Sort [") == 3
