@@ -5,7 +5,8 @@ dealt evenly to groups, or in consecutive ranges if the documents have an order
 sequences are to follow.  Each group is packed on its own: best fit in descending order first,
 then a local search on the underfull sequences.  It moves a piece, or exchanges it for
 one or two smaller ones, whenever that makes the sum of squared fill grow, so that some
-sequences fill up and others run empty.
+sequences fill up and others run empty.  It ends when no packing can have fewer sequences,
+or when no exchange between any two of them is left.
 """
 
 from __future__ import annotations
@@ -33,8 +34,6 @@ GROUP_DOCUMENTS = 25_000
 # The same for documents in an order, which a group's sequences keep only roughly.
 ORDERED_GROUP_DOCUMENTS = 2_000
 SLICE_BYTES = 8 << 20
-# Rounds of the local search, each over all underfull sequences.
-ROUNDS = 3
 
 _PIECES = "slot bigint, place bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PACKED = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
@@ -88,17 +87,49 @@ def _better(out: int, room: int, sizes: list[int]) -> tuple[int, ...] | None:
     return chosen
 
 
+def fewest(lengths: list[int], size: int) -> int:
+    """A number of sequences that no packing can go below."""
+    count = np.bincount(lengths, minlength=size + 1)
+    pieces, tokens = np.cumsum(count), np.cumsum(count * np.arange(size + 1))
+    half = size // 2
+    # Pieces over half a sequence never meet.  Those from ``least`` on fit only beside the ones that leave such room.
+    least = np.arange(1, half + 1)
+    beside = size * (pieces[size - least] - pieces[half]) - (tokens[size - least] - tokens[half])
+    more = -(-(tokens[half] - tokens[least - 1] - beside) // size)
+    return int(max(-(-tokens[-1] // size), pieces[-1] - pieces[half] + max(0, more.max(initial=0))))
+
+
+def _takes(sizes: list[int], room: int) -> int:
+    """Bit n is set if a sequence can take a piece of n tokens for up to two smaller ones and its room."""
+    one = two = 0
+    for n in sizes:
+        two |= one << n
+        one |= 1 << n
+    given, reach, width = 1 | one | two, 0, 1
+    given <<= 1
+    while room:
+        if room & 1:
+            reach = reach << width | given
+        given |= given << width
+        width *= 2
+        room >>= 1
+    return reach
+
+
 def swap(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """Improve a packing of pieces by moves and exchanges until no sequence gets emptier and goes."""
+    """Improve a packing of pieces by moves and exchanges until none is left or no packing has fewer sequences."""
     fill = [sum(lengths[i] for i in b) for b in bins]
-    for _ in range(ROUNDS):
+    spare = sum(f > 0 for f in fill) - fewest(lengths, size)
+    changed = True
+    while changed and spare > 0:
         under = sorted((b for b in range(len(bins)) if 0 < fill[b] < size), key=fill.__getitem__)
+        takes = {b: _takes([lengths[i] for i in bins[b]], size - fill[b]) for b in under}
         changed = False
         # The emptiest give to the fullest: every exchange then raises the sum of squares.
         for place, giver in enumerate(under):
-            takers = under[:place:-1]
-            for taker in takers[:200]:
-                if fill[taker] == size or fill[taker] < fill[giver]:
+            held = sum(1 << n for n in {lengths[i] for i in bins[giver]})
+            for taker in under[:place:-1]:
+                if not takes[taker] & held or fill[taker] < fill[giver]:
                     continue
                 for item in sorted(bins[giver], key=lambda i: -lengths[i]):
                     back = _better(lengths[item], size - fill[taker], [lengths[i] for i in bins[taker]])
@@ -110,12 +141,16 @@ def swap(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]
                     bins[giver] = [i for i in bins[giver] if i != item] + returned
                     fill[taker] += gain
                     fill[giver] -= gain
+                    takes[taker] = _takes([lengths[i] for i in bins[taker]], size - fill[taker])
+                    takes[giver] = _takes([lengths[i] for i in bins[giver]], size - fill[giver])
+                    held = sum(1 << n for n in {lengths[i] for i in bins[giver]})
                     changed = True
                     break
                 if not fill[giver]:
+                    spare -= 1
                     break
-        if not changed:
-            break
+            if not spare:
+                break
     return [b for b in bins if b]
 
 

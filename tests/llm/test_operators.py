@@ -219,6 +219,13 @@ def test_swaps_fill_sequences_that_best_fit_leaves_open():
     assert len(packing.swap([[0, 1], [2, 3]], [6, 3, 4, 7], 10)) == 2
 
 
+def test_swaps_reach_every_sequence():
+    lengths = [99] * 250 + [60, 40]
+    assert len(packing.swap([[i] for i in range(252)], lengths, 100)) == 251
+    assert packing.fewest(lengths, 100) == 251 and packing.fewest([55] * 9 + [46] * 4, 100) == 11
+    assert packing.fewest([], 100) == 0
+
+
 def test_token_totals_count_each_batch_once(spark):
     path, folder = vocabulary("byte_bpe_50k.json"), new_run_dir(spark, "test-totals")
     change = lambda *r: spark.createDataFrame(r, "text string, source string, lang string, sign int")
