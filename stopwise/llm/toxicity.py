@@ -192,11 +192,14 @@ def _index(rows: pd.DataFrame, terms: pd.DataFrame, sampled: dict[int, float], b
     cell, weight = cell[order], rows["weight"].to_numpy()[order]
     largest = np.zeros(len(terms) * blocks)
     np.maximum.at(largest, cell, weight)
+    # Every worker holds the index, so it is kept small; weights rounded up still bound a sum.
+    bound = largest.astype(np.float32)
+    bound = np.where(bound < largest, np.nextafter(bound, np.float32(np.inf)), bound)
+    begin = np.searchsorted(cell, np.arange(len(terms) * blocks + 1)).astype(np.int32)
     toxic = lead["toxic"].to_numpy()
     return ExampleIndex(
         terms["term"].to_numpy(), worth, lead["example"].to_numpy(), np.array([1 / sampled[t] for t in toxic.tolist()]), toxic,
-        largest.reshape(len(terms), blocks), np.searchsorted(cell, np.arange(len(terms) * blocks + 1)),
-        at[order], weight, prior, blank,
+        bound.reshape(len(terms), blocks), begin, at[order].astype(np.int32), weight, prior, blank,
     )
 
 
