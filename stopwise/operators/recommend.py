@@ -118,6 +118,8 @@ def recommend_top_k(
     rows = (
         u.select(*vehicle, F.col("factor").alias("u"))
         .join(depth, vehicle, "left")
+        # One short row per vehicle fits few tasks, but the candidates made of it need all cores.
+        .repartition(u.sparkSession.sparkContext.defaultParallelism, *vehicle)
         .select(
             *vehicle,
             "u",

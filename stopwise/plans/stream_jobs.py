@@ -12,7 +12,7 @@ final published result, read back from its output folder.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -181,15 +181,17 @@ def stream_compacted_visits(spark: SparkSession, tables_dir: str, keep_days: int
     return load_window_visits(spark, f"{run}/visits")
 
 
-def retrain_and_publish(spark: SparkSession, visits_dir: str, models_root: str, published_root: str) -> int | None:
-    """Train on the finished saved batches, save a new model, publish fleet recommendations.
+def retrain_and_publish(
+    spark: SparkSession, visits_dir: str, models_root: str, published_root: str, as_of: int | None = None
+) -> int | None:
+    """Train on the finished saved batches (up to ``as_of`` if given), save a new model, publish fleet recommendations.
 
     The published table gets a new version named after the last batch
     trained on; a version already published is not redone.  Returns that
     batch id, or None when nothing is saved yet.  At fleet scale this runs
     as its own scheduled job, since it reads only the saved folders.
     """
-    last = saved_visits.latest_visit_batch(spark, visits_dir)
+    last = saved_visits.latest_visit_batch(spark, visits_dir, as_of)
     if last is None:
         return None
     if last in storage.complete_ids(spark, published_root, sinks.VERSION_KEY):
@@ -209,16 +211,21 @@ def stream_refresh_recommendations(
     After every ``retrain_every`` micro-batches (and once more at the end)
     the model is retrained on the finished saved batches, saved in a new
     folder, and the fleet recommendations are published as a new complete
-    version of the recommendations table.
+    version of the recommendations table.  The stream goes on meanwhile.
     """
     run = storage.new_run_dir(spark, "stream_refresh_recommendations")
     visits_dir, models_root, published = f"{run}/visits", f"{run}/models", f"{run}/recommendations"
 
-    def after(batch_id: int) -> None:
-        if (batch_id + 1) % retrain_every == 0:
-            retrain_and_publish(spark, visits_dir, models_root, published)
+    trainings: list[Future] = []
+    with ThreadPoolExecutor(max_workers=1) as trainer:
 
-    replay(spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: jobs.visit_matrix_job(s["main"], visits_dir, after))
+        def after(batch_id: int) -> None:
+            if (batch_id + 1) % retrain_every == 0:
+                trainings.append(trainer.submit(retrain_and_publish, spark, visits_dir, models_root, published, batch_id))
+
+        replay(spark, tables_dir, run, {"main": MAIN_FEED}, lambda s: jobs.visit_matrix_job(s["main"], visits_dir, after))
+    for training in trainings:
+        training.result()
     retrain_and_publish(spark, visits_dir, models_root, published)
     return sinks.read_published(spark, published, schemas.RECOMMENDATIONS)
 

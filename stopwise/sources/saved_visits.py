@@ -72,9 +72,9 @@ def live_parts(spark: SparkSession, root: str, as_of: int | None = None) -> list
     return kept
 
 
-def latest_visit_batch(spark: SparkSession, root: str) -> int | None:
-    """The last finished batch of the saved visit matrix."""
-    parts = live_parts(spark, root)
+def latest_visit_batch(spark: SparkSession, root: str, as_of: int | None = None) -> int | None:
+    """The last finished batch of the saved visit matrix, up to ``as_of`` if given."""
+    parts = live_parts(spark, root, as_of)
     return parts[-1].last if parts else None
 
 
@@ -103,10 +103,15 @@ def load_visits(spark: SparkSession, root: str, as_of: int | None = None) -> Dat
     return latest_visits(read_visit_snapshots(spark, root, as_of))
 
 
+def _by_cell(cells: DataFrame) -> DataFrame:
+    """Cells dealt to one task, and so one file, for each core: a stream's many state partitions would each write one."""
+    return cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, "vehicle_id", "destination")
+
+
 def _merge(spark: SparkSession, root: str, parts: list[Part]) -> Part:
     """Write the latest visits of the cells in ``parts``, replacing an attempt that was cut short."""
     merged = Part(parts[-1].last, parts[-1].tier + 1)
-    visits = latest_visits(_read(spark, root, parts)).select(*schemas.VISITS.names)
+    visits = latest_visits(_by_cell(_read(spark, root, parts))).select(*schemas.VISITS.names)
     visits.write.mode("overwrite").parquet(merged.folder(root))
     storage.replace_text(spark, f"{merged.folder(root)}/{MADE_OF}", _text(parts))
     return merged
@@ -133,7 +138,7 @@ def save_visit_cells(cells: DataFrame, root: str, batch_id: int) -> None:
     if storage.exists(spark, f"{root}/{LIVE}") and parts[-1].last >= batch_id:
         cells.write.format("noop").mode("overwrite").save()
         return
-    write_batch(cells.select(*schemas.VISITS.names), root, batch_id)
+    write_batch(_by_cell(cells.select(*schemas.VISITS.names)), root, batch_id)
     parts = with_batch([p for p in parts if p.last < batch_id], batch_id, lambda due: _merge(spark, root, due))
     storage.replace_text(spark, f"{root}/{LIVE}", _text(parts))
 

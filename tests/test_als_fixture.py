@@ -181,3 +181,13 @@ def test_fit_leaves_no_table_and_keeps_its_visits(spark, r, ones):
     fit = als.als_fit(r, init=ones, iterations=1)
     assert {t.name for t in spark.catalog.listTables()} == before
     assert sorted(map(tuple, fit.model.visits.collect())) == sorted(CELLS)
+
+
+def test_candidates_are_spread_over_tasks(spark):
+    """Few bytes of vehicles make many candidates, which must not all meet in one task."""
+    u = spark.range(400).select(F.col("id").cast("string").alias("vehicle_id"), F.lit(1.5).alias("factor"))
+    t = spark.range(30).select(F.col("id").cast("string").alias("destination"), F.col("id").cast("double").alias("factor"))
+    visits = u.select("vehicle_id", F.lit("29").alias("destination"), F.lit(1).cast("bigint").alias("visits"))
+    got = rec.recommend_all(u, t, visits).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((int(x.vehicle_id), x.destination, x.score) for x in got) == [(i, "28", 42.0) for i in range(400)]
+    assert len({x.task for x in got}) > 1

@@ -6,8 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise import schemas
 from stopwise.operators import counts, snapshots
 from stopwise.operators.pings import parse_pings
+from stopwise.plans import stream_jobs
 from stopwise.sources import saved_visits, sinks, storage
 from stopwise.sources.feeds import read_lines_stream
 from stopwise.streaming import sinks as stream_sinks
@@ -334,3 +336,13 @@ def test_every_published_ranking(spark, work):
             stops = part if stops is None else stops.unionByName(part)
         expected += [(i, *r) for r in counts.top_destinations(stops, 3).collect()]
     assert got == sorted(expected) and len(got) == 3 * stream_jobs.REPLAY_CHUNKS
+
+
+def test_training_on_the_matrix_as_of_a_batch(spark, work):
+    """A training that starts late, as the stream goes on, still uses the batch that it was due for."""
+    for i in range(5):
+        saved_visits.save_visit_cells(_cells(spark, i), f"{work}/visits", i)
+    assert stream_jobs.retrain_and_publish(spark, f"{work}/visits", f"{work}/models", f"{work}/published", as_of=1) == 1
+    assert sinks.read_published(spark, f"{work}/published", schemas.RECOMMENDATIONS).count() == 0
+    [model] = storage.glob_names(spark, f"{work}/models/model-*")
+    assert sorted(map(tuple, sinks.load_model(spark, f"{work}/models/{model}").visits.collect())) == _expected(1)
