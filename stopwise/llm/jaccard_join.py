@@ -41,7 +41,7 @@ TOLERANCE = 1e-7
 BLOCK_TEXTS = 1000
 BLOCK_BYTES = 2 << 20
 # Bytes of text in one task.
-TASK_BYTES = 16 << 20
+TASK_BYTES = 8 << 20
 # Compared texts up to this number are looked up without moving the others.
 LOOKED_UP = 500_000
 
@@ -116,10 +116,19 @@ def likely_partners(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return left
 
 
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every shingle; only a slice of the texts is hashed at a time, to save memory."""
+    found, first = [], 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        text, hashes = Words(part["text"]).runs(SHINGLE_WORDS)
+        found.append((text + first, hashes))
+        first += len(part)
+    return np.concatenate([t for t, _ in found]), np.concatenate([h for _, h in found])
+
+
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
     """Links between the texts of one block, or between those of two."""
-    words = Words(pa.array(group["text"], pa.string()))
-    text, hashes = words.runs(SHINGLE_WORDS)
+    text, hashes = shingles(pa.array(group["text"], pa.string()))
     values = minhashes(hashes, np.flatnonzero(np.diff(text, prepend=-1)))
     bands = band_keys(values)
     order = np.lexsort((hashes, text))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stopwise.llm import jaccard_join, mixing, packing, quality, simhash, token_counts, token_files, toxicity
 from stopwise.llm.components import components
 from stopwise.llm.encoding import Encoder, vocabulary
+from stopwise.llm.flat import Words
 from stopwise.llm.stored import NO_ID
 from stopwise.llm.suffix_array_dedup import remove_repeated_bytes
 from stopwise.llm.suffix_automaton_dedup import remove_known_passages
@@ -403,3 +405,17 @@ def test_boilerplate_of_a_large_host_is_found(spark):
     made = [(i, "h", " ".join(_words(i, 40)) + (f"\n{line}" if i < 60 else "")) for i in range(600)] + [(600, "h", line)]
     got = quality.judge_quality(spark.createDataFrame(made, "doc_id bigint, source string, text string"))
     assert {r.doc_id for r in got.where("not kept").collect()} == {600}
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    """Texts of some megabytes, made up for the test, are hashed a slice at a time with the same result."""
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(1, 400)) for i in range(1, 2001)]
+    column = pa.array(texts, pa.string())
+    jaccard_join.shingles(column.slice(0, 1))
+    tracemalloc.start()
+    text, hashes = jaccard_join.shingles(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    whole_text, whole_hashes = Words(column).runs(jaccard_join.SHINGLE_WORDS)
+    assert (text == whole_text).all() and (hashes == whole_hashes).all()
+    assert peak < 80 << 20
