@@ -5,8 +5,8 @@ also weighs as much as it surely marks toxic examples.  A term that is no more f
 in them weighs nothing, and how rare a term or its language is makes no other difference.  The labelled examples lie in an inverted index cut into blocks of
 neighbours.  The largest weight of a term in a block bounds what any example there can
 score.  The blocks with the highest bounds are opened first, then those that may still hold one of
-the nearest; where these are many, whole lists of terms are read instead of their parts.  The
-examples found vote with their cosines.
+the nearest.  Documents for which these are many share one pass over all examples in single
+precision, which leaves few to compare exactly.  The examples found vote with their exact cosines.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ NEIGHBOURS = 15
 BLOCK = 64
 # Blocks opened to begin with.
 FIRST_BLOCKS = 4
-# Share of blocks from which whole lists are read, which is faster for each entry.
+# Share of blocks from which all examples are summed up, which is faster for each entry.
 MANY = 0.2
 # Share of examples from which a term counts as common.
 COMMON = 0.1
-# Scored documents that a task remembers, for those with the same telling terms.
-REMEMBERED = 5_000
+# Documents that share a pass over all examples.
+TOGETHER = 64
 # Weight of the overall share of toxic rows beside the neighbours' votes.
 PRIOR_WEIGHT = 0.5
 
@@ -114,65 +114,130 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest cosine to a vector of length 1, and those cosines."""
-        bound = weights @ self.largest[terms]
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        found, scores = self._open(terms, weights, order[:FIRST_BLOCKS])
-        # A bound may fall short of a sum by its rounding.
-        least = np.partition(scores, len(scores) - k)[len(scores) - k] * (1 - 1e-9) if len(scores) >= k else 0.0
-        rest = order[FIRST_BLOCKS:]
-        rest = rest[bound[rest] > least]
-        if len(rest) > MANY * len(bound):
-            sums = np.zeros(len(bound) * BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist()):
-                if (whole := self.common.get(term)) is not None:
-                    sums += weight * whole
-                    continue
-                part = slice(self.begin[term * len(bound)], self.begin[(term + 1) * len(bound)])
-                sums[self.places[part]] += weight * self.weights[part]
-            found = np.flatnonzero(sums > least)
-            scores = sums[found]
-        elif len(rest):
-            more, other = self._open(terms, weights, rest)
-            found, scores = np.append(found, more), np.append(scores, other)
-        if len(scores) > k:
-            near = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-            found, scores = found[near], scores[near]
-        order = np.lexsort((found, -scores))[:k]
-        return found[order], scores[order]
+        return self.nearest_to_each([(terms, weights)], k)[0]
+
+    def nearest_to_each(
+        self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What :meth:`nearest` finds for each vector; those that few blocks can't settle share a pass over all."""
+        found: list = [None] * len(vectors)
+        wide = []
+        for i, (terms, weights) in enumerate(vectors):
+            bound = weights @ self.largest[terms]
+            first = np.argpartition(-bound, FIRST_BLOCKS)[:FIRST_BLOCKS] if len(bound) > FIRST_BLOCKS else np.arange(len(bound))
+            places, scores = self._open(terms, weights, first)
+            # A bound may fall short of a sum by its rounding.
+            least = np.partition(scores, len(scores) - k)[len(scores) - k] * (1 - 1e-9) if len(scores) >= k else 0.0
+            bound[first] = 0
+            rest = np.flatnonzero(bound > least)
+            if len(rest) > MANY * len(bound):
+                wide.append((i, least))
+                continue
+            if len(rest):
+                more, other = self._open(terms, weights, rest)
+                places, scores = np.append(places, more), np.append(scores, other)
+            found[i] = _highest(places, scores, k)
+        for at in range(0, len(wide), TOGETHER):
+            part = wide[at : at + TOGETHER]
+            hopeful = self._hopeful([vectors[i] for i, _ in part], [least for _, least in part], k)
+            for (i, _), places in zip(part, hopeful):
+                found[i] = _highest(places, self._exact(*vectors[i], places), k)
+        return found
+
+    def _hopeful(self, vectors: list[tuple[np.ndarray, np.ndarray]], least: list[float], k: int) -> list[np.ndarray]:
+        """For each vector the few examples that may be its ``k`` nearest, by sums in single precision."""
+        rank, whole = self.common
+        count = self.largest.shape[1]
+        query = np.zeros((len(vectors), len(whole)), np.float32)
+        for row, (terms, weights) in zip(query, vectors):
+            often = rank[terms] >= 0
+            row[rank[terms[often]]] = weights[often]
+        sums = query @ whole
+        # No weight is negative, so rounding changes a sum by a small share of it only.
+        slack = 1 - (len(whole) + 8) * 2.0**-22
+        found = []
+        for row, (terms, weights), enough in zip(sums, vectors, least):
+            rare = rank[terms] < 0
+            begin, end = self.begin[terms[rare] * count], self.begin[(terms[rare] + 1) * count]
+            at = _ranges(begin, end - begin)
+            row += np.bincount(self.places[at], np.repeat(weights[rare], end - begin) * self.weights[at], len(row))
+            best = row.reshape(count, BLOCK).max(axis=1)
+            if count >= k:
+                # As many blocks have an example that is as near as this.
+                enough = max(enough, np.partition(best, count - k)[count - k])
+            found.append(np.flatnonzero((row >= enough * slack) & (row > 0)))
+        return found
+
+    def _exact(self, terms: np.ndarray, weights: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The products of a vector with the examples at some places."""
+        begin, order, term = self.by_example
+        query = np.zeros(len(self.terms))
+        query[terms] = weights
+        length = begin[places + 1] - begin[places]
+        at = _ranges(begin[places], length)
+        return np.bincount(np.repeat(np.arange(len(places)), length), query[term[at]] * self.weights[order[at]], len(places))
+
+    @cached_property
+    def by_example(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each example's weights begin in an order by example, that order, and the terms in it."""
+        count = self.largest.shape[1]
+        order = np.argsort(self.places, kind="stable").astype(np.int32)
+        term = np.repeat(np.arange(len(self.terms), dtype=np.int32), np.diff(self.begin[::count]))[order]
+        begin = np.append(0, np.cumsum(np.bincount(self.places, minlength=count * BLOCK)))
+        return begin, order, term
 
     @cached_property
-    def common(self) -> dict[int, np.ndarray]:
-        """Weights of all examples for each term that many have, which are added faster than single ones."""
-        blocks = self.largest.shape[1]
-        begin = self.begin[::blocks]
-        found = {}
-        for term in np.flatnonzero(np.diff(begin) > COMMON * len(self.examples)).tolist():
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Row of each term that many examples have (others: -1), and such rows: its weights in all examples."""
+        count = self.largest.shape[1]
+        begin = self.begin[::count]
+        often = np.flatnonzero(np.diff(begin) > COMMON * len(self.examples))
+        rank = np.full(len(self.terms), -1)
+        rank[often] = np.arange(len(often))
+        whole = np.zeros((len(often), count * BLOCK), np.float32)
+        for row, term in zip(whole, often.tolist()):
             part = slice(begin[term], begin[term + 1])
-            found[term] = np.zeros(blocks * BLOCK)
-            found[term][self.places[part]] = self.weights[part]
-        return found
+            row[self.places[part]] = self.weights[part]
+        return rank, whole
 
     def _open(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The examples in some blocks that share a term with a vector, and their products with it."""
         cells = (terms[:, None] * self.largest.shape[1] + blocks).ravel()
         length = self.begin[cells + 1] - self.begin[cells]
-        at = np.repeat(self.begin[cells] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        at = _ranges(self.begin[cells], length)
         shift = np.tile((np.arange(len(blocks)) - blocks) * BLOCK, len(terms))
         sums = np.bincount(self.places[at] + np.repeat(shift, length), np.repeat(np.repeat(weights, len(blocks)), length) * self.weights[at])
         hit = np.flatnonzero(sums > 0)
         return blocks[hit // BLOCK] * BLOCK + hit % BLOCK, sums[hit]
 
-    def score(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
-        """Toxicity of a document with these terms (places in ``terms``), and its nearest examples' ids."""
-        weights = (1 + np.log(times)) * self.worth[terms]
-        size = np.sqrt((weights**2).sum())
-        found, cosine = self.nearest(terms, weights / size) if size else (np.zeros(0, np.int64), np.zeros(0))
-        if not len(found):
-            return self.blank, []
-        vote = cosine * self.votes[found]
-        toxic = (vote * self.toxic[found]).sum() + PRIOR_WEIGHT * self.prior
-        return float(toxic / (vote.sum() + PRIOR_WEIGHT)), self.examples[found].tolist()
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """Toxicity of documents by their terms (places in ``terms``) and times, and their nearest examples' ids."""
+        found: list[tuple[float, list[int]]] = [(self.blank, [])] * len(texts)
+        known, vectors = [], []
+        for i, (terms, times) in enumerate(texts):
+            weights = (1 + np.log(times)) * self.worth[terms]
+            if size := np.sqrt((weights**2).sum()):
+                known.append(i)
+                vectors.append((terms, weights / size))
+        for i, (near, cosine) in zip(known, self.nearest_to_each(vectors)):
+            if len(near):
+                vote = cosine * self.votes[near]
+                toxic = (vote * self.toxic[near]).sum() + PRIOR_WEIGHT * self.prior
+                found[i] = float(toxic / (vote.sum() + PRIOR_WEIGHT)), self.examples[near].tolist()
+        return found
+
+
+def _ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, ``length`` of them, in one array."""
+    return np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def _highest(places: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(scores) > k:
+        near = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+        places, scores = places[near], scores[near]
+    order = np.lexsort((places, -scores))[:k]
+    return places[order], scores[order]
 
 
 def _index(rows: pd.DataFrame, terms: pd.DataFrame, sampled: dict[int, float], blank: float, prior: float) -> ExampleIndex:
@@ -252,20 +317,16 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        done: dict[bytes, tuple[float, list[int]]] = {}
         for batch in batches:
             for part in slices(with_text(batch), "text"):
                 text, terms, times = term_counts(part, index.terms)
                 place = np.searchsorted(index.terms, terms)
                 first = np.searchsorted(text, np.arange(len(part) + 1)).tolist()
-                out = []
-                for a, b in zip(first, first[1:]):
-                    key = place[a:b].tobytes() + times[a:b].tobytes()
-                    if key not in done:
-                        if len(done) > REMEMBERED:
-                            done.clear()
-                        done[key] = index.score(place[a:b], times[a:b])
-                    out.append(done[key])
+                # Documents with the same telling terms are scored once.
+                keys = [place[a:b].tobytes() + times[a:b].tobytes() for a, b in zip(first, first[1:])]
+                texts = {key: (place[a:b], times[a:b]) for key, a, b in zip(keys, first, first[1:])}
+                scored = dict(zip(texts, index.scores(list(texts.values()))))
+                out = [scored[key] for key in keys]
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], pa.array([s for s, _ in out], pa.float64()), pa.array([e for _, e in out], pa.list_(pa.int64()))],
                     names=["row", "score", "evidence"],

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -357,6 +358,29 @@ def test_toxicity_from_examples(spark, docs, empty, monkeypatch):
     assert {r.predicted for r in toxicity.score_toxicity(docs, nothing).collect()} == {0}
 
 
+def test_nearest_examples_of_many_texts_open_few_blocks(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"example": np.repeat(np.arange(6400), 30), "term": rng.zipf(1.3, 192_000) % 300}).drop_duplicates(ignore_index=True)
+    rows = rows.assign(toxic=rows["example"] % 2, times=rng.integers(1, 4, len(rows)))
+    terms = pd.DataFrame({"term": np.arange(300), "worth": rng.uniform(0.1, 3, 300)})
+    index = toxicity._index(rows, terms, {0: 1.0, 1: 1.0}, 0.5, 0.5)
+    count = index.largest.shape[1]
+    vectors = np.zeros((count * toxicity.BLOCK, 300))
+    vectors[index.places, np.repeat(np.arange(300 * count) // count, np.diff(index.begin))] = index.weights
+    queries = []
+    for _ in range(100):
+        own = np.sort(rng.choice(300, 60, replace=False))
+        weights = rng.uniform(0.1, 1, 60)
+        queries.append((own, weights / np.sqrt((weights**2).sum())))
+    opened = []
+    inner = toxicity.ExampleIndex._open
+    monkeypatch.setattr(toxicity.ExampleIndex, "_open", lambda self, t, w, blocks: opened.append(len(blocks)) or inner(self, t, w, blocks))
+    for (own, weights), (places, cosines) in zip(queries, index.nearest_to_each(queries)):
+        expected = vectors[:, own] @ weights
+        assert np.allclose(cosines, np.sort(expected)[::-1][: toxicity.NEIGHBOURS]) and np.allclose(expected[places], cosines)
+    assert sum(opened) < 0.3 * count * len(queries)
+
+
 def test_toxicity_in_a_rare_language(spark):
     # "vile" and "ruin" stand for abuse in two languages; few of these made-up examples are in the second.
     made = [(i, " ".join(_words(i, 30) + (["vile"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(1600)]
