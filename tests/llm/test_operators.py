@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stopwise.llm import jaccard_join, mixing, packing, quality, simhash, token_counts, token_files, toxicity
 from stopwise.llm.components import components
 from stopwise.llm.encoding import Encoder, vocabulary
@@ -334,6 +335,25 @@ def test_mixing_keeps_weights_that_are_no_whole_hundredths(spark):
         assert all(abs(part[s] - end * w) < 1 for s, w in (("big", 0.5555), ("rare", 0.004), ("mid", 0.4405)))
 
 
+def test_pipeline_stages_get_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def rows(batches):
+        yield from (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+
+    texts = spark.range(2500, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    try:
+        corpus_pipeline.keep_one_of_each(spark, texts.where("doc_id < 10"), "")
+        assert int(spark.conf.get(setting)) == corpus_pipeline.BATCH_ROWS
+        stage = corpus_pipeline.in_small_batches(lambda spark, docs, tables: docs.mapInArrow(rows, "n bigint"))
+        assert sorted(r.n for r in stage(spark, texts, "").collect()) == [500, 1000, 1000]
+        spark.conf.set(setting, 300)
+        assert max(r.n for r in stage(spark, texts, "").collect()) == 300
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_toxicity_from_examples(spark, docs, empty, monkeypatch):
     # "vile" and "awful" stand for abuse in these made-up examples.
     made = [(i, " ".join(_words(i, 30) + (["Vile,", "awful"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(200)]
