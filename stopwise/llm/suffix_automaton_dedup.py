@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.llm.flat import Words, slices, with_text
-from stopwise.llm.repeats import Unit, covered, repeated_spans, runs_of
+from stopwise.llm.repeats import Unit, covered, repeated_spans, runs_by_copy
 from stopwise.llm.stored import with_results
 from stopwise.sources.tables import table_path
 
@@ -101,7 +101,7 @@ class SuffixAutomaton:
         return found[width - 1 :]
 
 
-def _solve(shard: pd.DataFrame) -> list[np.ndarray]:
+def _solve(shard: pd.DataFrame) -> list[list[dict]]:
     words = Words(pa.array(shard["piece"], pa.binary()))
     symbols = words.hashes().tolist()
     reference = SuffixAutomaton()
@@ -111,12 +111,13 @@ def _solve(shard: pd.DataFrame) -> list[np.ndarray]:
     for owner, a, b in zip(owners, words.first[:-1].tolist(), words.first[1:].tolist()):
         own = symbols[a:b]
         first = np.array(reference.first_owners(own, MIN_WORDS))
-        out.append(runs_of((first >= 0) & (first < owner)))
+        known = (first >= 0) & (first < owner)
+        out.append(runs_by_copy(known, known))
         reference.add(own, owner)
     return out
 
 
-WORDS = Unit("word", MIN_WORDS, 8, 150_000, _solve)
+WORDS = Unit("word", MIN_WORDS, 8, 150_000, _solve, order=("id",))
 
 _CLEANED = "text string, n_words bigint, n_removed bigint, kept_sha256 string"
 
@@ -155,7 +156,7 @@ def remove_known_passages(docs: DataFrame) -> DataFrame:
     text has no words.  Rows with one id do not remove each other's passages.
     Input columns with the name of a result are replaced, others are kept.
     """
-    spans = repeated_spans(docs, WORDS, later_copies_only=True)
+    spans = repeated_spans(docs, WORDS)
     schema = f"row {docs.schema.simpleString()}, cleaned struct<{', '.join(':'.join(c.split()) for c in _CLEANED.split(', '))}>"
     cleaned = spans.mapInArrow(_remove, schema)
     names = [c.split()[0] for c in _CLEANED.split(", ")]

@@ -111,6 +111,41 @@ def test_repeated_bytes(docs, rows, empty):
     assert remove_repeated_bytes(empty).count() == 0
 
 
+def test_first_copies_of_repeated_bytes_can_stay(spark):
+    shared, other, rest = " ".join(_words(21, 90)), " ".join(_words(22, 90)), [" ".join(_words(s, 60)) for s in range(23, 29)]
+    # Made up: passages shared by several documents and within one, a copy of a whole text, a periodic text.
+    texts = [
+        rest[0] + shared + rest[1], shared + rest[2] + other, other + rest[3] + shared + rest[4] + other, "again and again " * 200,
+        rest[0] + shared + rest[1], rest[5],
+    ]
+    made = [(9 - i, t) for i, t in enumerate(texts)]
+    seen, expected = set(), []
+    for i, t in sorted(made):
+        b = t.encode()
+        gone = np.zeros(len(b), bool)
+        for k in range(len(b) - 399):
+            if b[k : k + 400] in seen:
+                gone[k : k + 400] = True
+            seen.add(b[k : k + 400])
+        expected.append((i, np.frombuffer(b, np.uint8)[~gone].tobytes().decode("utf-8", "ignore"), int(gone.sum()), int(gone.sum())))
+    frame = spark.createDataFrame(made, "doc_id bigint, text string").repartition(3)
+    got = remove_repeated_bytes(frame, keep_first=True).select("doc_id", "text", "n_removed", "n_later").collect()
+    assert sorted(map(tuple, got)) == expected
+    left = "\n".join(r.text for r in got)
+    assert left.count(shared[50:-50]) == left.count(other[50:-50]) == 1
+    # An equal row of the same id is no earlier copy.
+    twice = remove_repeated_bytes(spark.createDataFrame([made[0], made[0]], frame.schema), keep_first=True).collect()
+    assert [r.text for r in twice] == [texts[0]] * 2
+
+
+def test_the_pipeline_keeps_one_copy_of_a_repeated_passage(spark):
+    shared = " ".join(_words(31, 90))
+    made = [(i, " ".join(_words(32 + i, 200)) + "\n" + shared) for i in range(3)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {0: made[0][1]} | {i: t[: -len(shared) - 1] for i, t in made[1:]}
+
+
 def test_near_duplicates(docs, rows, empty):
     def shingles(text):
         w = WORD.findall(text or "")
