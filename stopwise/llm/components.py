@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from stopwise.llm.stored import stored
 
 
+def _edges(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """An edge ``a`` - ``b`` for each pair of columns of each row, in one pass over the rows."""
+    made = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])
+    return rows.select(F.inline(made))
+
+
 def _least(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the least of the node and its neighbours."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = _edges(edges, ("a", "b"), ("b", "a"))
     least = _least(both).select("a", F.least("a", "least").alias("least"))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
@@ -22,11 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
     hung = edges.join(_least(edges), "a")
-    return (
-        hung.select(F.col("b").alias("a"), F.col("least").alias("b"))
-        .unionByName(hung.select("a", F.col("least").alias("b")))
-        .where("a <> b")
-    )
+    return _edges(hung, ("b", "least"), ("a", "least")).where("a <> b")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ def meetings(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
     seen = shared.join(home.select("node", "home"), "node").select("band", "home").distinct().join(residents, "home")
     largest = seen.groupBy("band").agg(F.max(F.struct("residents", "home")).alias("largest"))
     joined = seen.join(largest, "band").groupBy("home").agg(F.max("largest").alias("largest")).select("home", F.col("largest.home").alias("group"))
-    grouped = home.join(joined, "home")
+    grouped = stored(home.join(joined, "home"), "grouped-homes")
     parts = grouped.groupBy("group").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("parts")
     )
