@@ -1,5 +1,6 @@
 """Clean pings, stays, distances, daily reports and shared visits on small rows made up for the tests."""
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -89,6 +90,38 @@ def test_unvisited_destinations_that_others_share(spark):
     assert alike.recommend_alike(visits.limit(0)).count() == 0
 
 
+def _plainly_alike(cells):
+    """Each vehicle's recommendation, with every destination scored."""
+    visited, visitors = defaultdict(set), defaultdict(set)
+    for vehicle, destination in cells:
+        if destination is not None:
+            visited[vehicle].add(destination)
+            visitors[destination].add(vehicle)
+    best = {}
+    for vehicle, own in visited.items():
+        scores = {o: sum(len(visitors[d] & visitors[o]) / (len(visitors[d]) * len(visitors[o])) ** 0.5 for d in own) for o in visitors.keys() - own}
+        ranked = sorted((-round(score, 9), o) for o, score in scores.items() if score)
+        if ranked:
+            best[vehicle] = (ranked[0][1], -ranked[0][0])
+    return best
+
+
+def test_rare_destinations_are_dropped_before_scores_are_added_up(spark):
+    common = ["A", "B", "C", "D", "E"]
+    cells = [(f"v{i}", d) for i in range(60) for n, d in enumerate(common) if (i + n) % 5 or i % 7 == n]
+    cells += [(f"v{i}", f"rare {i}") for i in range(60)] + [("all", d) for d in {d for _, d in cells}]
+    cells += [("one", "rare 3"), ("one", None), (None, "A"), (None, "B"), ("nowhere", None), ("alone", "far")]
+    visits = spark.createDataFrame([(v, d, n) for v, d in cells for n in (1, 2)], "vehicle_id string, destination string, visits bigint")
+    got = {r.vehicle_id: (r.destination, round(r.score, 9)) for r in alike.recommend_alike(visits).collect()}
+    expected = _plainly_alike(cells)
+    assert {v: d for v, (d, _) in got.items()} == {v: d for v, (d, _) in expected.items()}
+    assert all(abs(got[v][1] - score) < 1e-8 for v, (_, score) in expected.items())
+
+    distinct = visits.select("vehicle_id", "destination").distinct()
+    likeness = alike.destination_likeness(distinct).checkpoint()
+    assert alike.promising_pairs(distinct, likeness).count() < distinct.join(likeness, "destination").count() / 2
+
+
 def test_stays_sort_each_slot_once(spark):
     plan = journeys.vehicle_stays(spark.createDataFrame([], CLEAN))._jdf.queryExecution().executedPlan().toString()
     # Both the inner runs and those at the edges of slots; the edges are sorted by vehicle as well.
