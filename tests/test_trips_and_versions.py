@@ -1,5 +1,8 @@
 """Trips, name repairs and published versions on small rows with answers worked out by hand."""
 
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from stopwise.operators.names import name_repairs
@@ -30,6 +33,31 @@ def test_trips_join_stops_across_slots(spark):
     assert destination_flows(spark.createDataFrame([], PINGS)).count() == 0
 
 
+def test_trips_go_on_across_days_for_a_busy_vehicle(spark):
+    rnd = random.Random(5)
+    places = ["A", "B", "C", "u", "", None]
+    rows = [(rnd.choice(["busy", "busy", "a", "b", "", None]), rnd.choice([None, *range(-300_000, 300_000, 7_000)]), rnd.choice(places)) for _ in range(2_000)]
+    rows += rows[:500]
+    stops = defaultdict(set)
+    for vehicle, tick, destination in rows:
+        if tick is not None and destination in ("A", "B", "C"):
+            stops[vehicle].add((tick, destination))
+    found = defaultdict(list)
+    for vehicle, own in stops.items():
+        ordered = sorted(own)
+        for (start, origin), (end, destination) in zip(ordered, ordered[1:]):
+            if origin != destination:
+                found[origin, destination].append((vehicle, end - start))
+    expected = {(*pair, len(made), len({v for v, _ in made}), sum(t for _, t in made) / len(made)) for pair, made in found.items()}
+    assert {tuple(r) for r in destination_flows(spark.createDataFrame(rows, PINGS)).collect()} == expected
+
+
+def test_stops_are_dealt_to_vehicles_once(spark):
+    plan = destination_flows(spark.createDataFrame([], PINGS))._jdf.queryExecution().executedPlan().toString()
+    # The stops, which both the inner trips and those between days read, and the ends of days.
+    assert plan.count("Exchange hashpartitioning(vehicle_id") == 3
+
+
 def test_names_match_but_for_case_spaces_and_encoding(spark):
     names = ["Jard\u00edn Sur", "Mercado Norte", "mercado norte"]
     known = spark.createDataFrame([(n, 1.0) for n in names], "destination string, factor double")
