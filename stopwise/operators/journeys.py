distance_per_vehicle_per_day: shuffle bare positions, by vehicle and day

Symptom: The query wrote and read several times its input in shuffles.
Evidence: Whole pings with their destinations were shuffled first to merge repeated lines, then positions to merge equal ones. Slots of 500 ticks held few positions, so 3.4 of 4.5 million went on to join the slots.
Fix: Positions are merged before they are dealt, so Spark merges lines and positions in one step, without destinations. They are then dealt by vehicle and day, and only the first and last of a day go on to join the days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1670 -> 664 s, shuffle 3.55 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 1145 -> 503 MB; at 6 GB of input CPU 7928 -> 3954 s, shuffle 22.42 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.86 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 742 -> 504 MB; with hot keys, at 1 GB of input CPU 1355 -> 1034 s, shuffle 3.55 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 1145 -> 503 MB.

@@ -70,7 +70,9 @@ def distance_per_day(pings: DataFrame) -> DataFrame:
     the day on which it ends.
     """
     place = ["tick", "latitude", "longitude"]
-    positions = with_slot(pings.select("vehicle_id", *place)).repartition("vehicle_id", "slot").distinct()
+    # Merged before they are dealt: Spark then does so straight from the lines, and destinations stay behind.
+    merged = pings.select("vehicle_id", *place).distinct()
+    positions = with_slot(merged, DAY).repartition("vehicle_id", "slot")
     ends = [F.col(f"{end}.{c}").cast("double") for end in ("before", "after") for c in place[1:]]
     return (
         neighbours(positions, *place)

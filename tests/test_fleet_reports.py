@@ -1,5 +1,7 @@
 """Clean pings, stays, distances, daily reports and shared visits on small rows made up for the tests."""
 
+import math
+import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -63,6 +65,34 @@ def test_legs_count_for_the_day_they_end_on(spark):
     assert got == {("v", -1): (10007.543, 1), ("v", 1): (20015.087, 2)}
 
 
+def test_distances_of_many_positions_a_day(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["busy", "busy", "a", None]), rnd.randrange(-200_000, 200_000, 900), rnd.randrange(-80, 80), rnd.randrange(-170, 170), rnd.choice(["A", None])) for _ in range(1_500)]
+    rows += [(v, t, a, b, "B") for v, t, a, b, _ in rows[:300]]
+    places = defaultdict(set)
+    for vehicle, *place, _ in rows:
+        places[vehicle].add(tuple(place))
+    expected = defaultdict(lambda: [0.0, 0])
+    for vehicle, own in places.items():
+        ordered = sorted(own)
+        for (_, a, b), (tick, c, d) in zip(ordered, ordered[1:]):
+            a, b, c, d = map(math.radians, (a, b, c, d))
+            h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+            expected[vehicle, tick // 86_400][0] += 2 * 6371 * math.asin(math.sqrt(min(1.0, h)))
+            expected[vehicle, tick // 86_400][1] += 1
+    rows = [(v, t, Decimal(a), Decimal(b), d) for v, t, a, b, d in rows]
+    got = {(r.vehicle_id, r.day): [r.km, r.legs] for r in journeys.distance_per_day(spark.createDataFrame(rows, CLEAN)).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == [pytest.approx(km), legs] for k, (km, legs) in expected.items())
+
+
+def test_distances_leave_destinations_behind(spark, known):
+    pings = clean.clean_pings(_pings(spark, ["a;0;0;1;Museo", "a;0;1;2;"]), known)
+    plan = journeys.distance_per_day(pings)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("destination" in line for line in dealt)
+
+
 def test_published_reports_are_not_changed_by_later_lines(spark, tmp_path):
     tables, reports = tmp_path / "tables", str(tmp_path / "reports")
 
