@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.pings import filter_stops, timed_pings
 
-# Ticks in a day: a slot in which a vehicle has many stops, yet no more than one task can sort.
-DAY = 86_400
+# Ticks in an hour.  With a stop a second at most, a slot stays below the 4,096 rows that a window
+# holds without asking for more memory, which the sums above it may have used up.
+HOUR = 3_600
 
 
 def neighbours(rows: DataFrame, *order: str) -> DataFrame:
@@ -38,7 +39,7 @@ def destination_flows(pings: DataFrame) -> DataFrame:
     count once, so lines that were sent again change nothing.  Two neighbours
     with different destinations are a trip.  Stops without a tick are left out.
     """
-    stops = timed_pings(filter_stops(pings), DAY).select("vehicle_id", "slot", "tick", "destination")
+    stops = timed_pings(filter_stops(pings), HOUR).select("vehicle_id", "slot", "tick", "destination")
     # Dealt by slot once and ordered there.  Equal stops then follow each other and make no trip.
     dealt = stops.repartition("vehicle_id", "slot")
     # The difference of two 64-bit ticks may need more than 64 bits.

@@ -54,7 +54,7 @@ def test_trips_go_on_across_days_for_a_busy_vehicle(spark):
 
 def test_stops_are_dealt_to_vehicles_once(spark):
     plan = destination_flows(spark.createDataFrame([], PINGS))._jdf.queryExecution().executedPlan().toString()
-    # The stops, which both the inner trips and those between days read, and the ends of days.
+    # The stops, which both the inner trips and those between slots read, and the ends of slots.
     assert plan.count("Exchange hashpartitioning(vehicle_id") == 3
 
 
